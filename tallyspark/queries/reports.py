@@ -85,6 +85,22 @@ SELECT 100.0 * sum(CASE WHEN quarter = 4 THEN revenue ELSE 0 END) / nullif(sum(r
 FROM c
 """
 
+SALES_REPORT_INSIGHTS_SQL = f"""{_CLEAN},
+r AS (
+  SELECT 100.0 * sum(CASE WHEN customer_segment = 'Loyal' THEN revenue ELSE 0 END) / nullif(sum(revenue), 0)
+           AS loyal_share_pct,
+         100.0 * ((avg(revenue) FILTER (WHERE is_weekend)) / nullif(avg(revenue) FILTER (WHERE NOT is_weekend), 0) - 1)
+           AS weekend_lift_pct,
+         100.0 * sum(CASE WHEN quarter = 4 THEN revenue ELSE 0 END) / nullif(sum(revenue), 0) AS q4_share_pct
+  FROM c)
+SELECT loyal_share_pct, weekend_lift_pct, q4_share_pct,
+       printf('%.1f', loyal_share_pct) || '%' AS loyal_share_label,
+       CASE WHEN weekend_lift_pct >= 0 THEN '+' ELSE '' END || printf('%.1f', weekend_lift_pct) || '%'
+         AS weekend_lift_label,
+       printf('%.1f', q4_share_pct) || '%' AS q4_share_label
+FROM r
+"""
+
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month of the report year (2023), in month order."""

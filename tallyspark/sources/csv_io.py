@@ -3,20 +3,25 @@
 Options are set so that values survive the round trip: quotes inside a value
 are doubled (RFC 4180) rather than backslash-escaped, leading and trailing
 spaces are kept, a null is an empty field and an empty string is ``""``.
+Spark's reader would turn both back into null, so a quoted empty field is read
+as a marker character and mapped back to the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Stands for a quoted empty field while reading; a NUL never occurs in the text.
+_EMPTY_MARK = "\u0000"
+
 _COMMON = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
@@ -30,19 +35,27 @@ def write_csv(df: DataFrame, path: str) -> None:
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("emptyValue", '""')
         .csv(path)
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder with ``schema``; a value that does not fit fails the job."""
-    return (
+    df = (
         spark.read.schema(schema)
         .options(**_COMMON)
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    restore = {
+        f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(restore) if restore else df
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
