@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import calendar_columns
@@ -43,12 +43,17 @@ def normalize_revenue(df: DataFrame, col: str = "revenue") -> DataFrame:
 
 def split_returns(raw: DataFrame) -> DataFrame:
     """Return lines (revenue < 0) with the twelve raw columns, unchanged."""
-    return raw.where(known_revenue() < 0).select(*RAW_COLUMNS)
+    return raw.where(F.col("revenue") < 0).select(*RAW_COLUMNS)
 
 
 def keep_sales(df: DataFrame) -> DataFrame:
-    """Sales lines: revenue >= 0, zero included; missing revenue dropped."""
-    return df.where(known_revenue() >= 0).withColumn("revenue", known_revenue())
+    """Sales lines: revenue >= 0, zero included; missing and NaN revenue dropped.
+
+    The plain comparison is pushed into the Parquet scan; the NaN test runs
+    after it.
+    """
+    rev = F.col("revenue")
+    return df.where((rev >= 0) & ~F.isnan(rev))
 
 
 def fill_city(df: DataFrame, value: str = UNKNOWN_CITY) -> DataFrame:
@@ -60,16 +65,13 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame
     """The first row per ``key`` in ``order_by`` order; null keys form one group.
 
     Rows tie on ``order_by`` only when they are copies, so the result is
-    deterministic. The minimum of a struct led by the order columns is a plain
-    aggregate: each map task combines its rows per key before the shuffle, so
-    a key holding a third of the table costs one row per task.
+    deterministic. ``row_number() == 1`` is planned with a group limit on both
+    sides of the shuffle: each map task keeps one row per key before sending
+    it, so a key holding a third of the table costs one row per task.
     """
-    rest = [c for c in df.columns if c != key and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])
-    first = df.groupBy(key).agg(F.min(packed).alias("_first"))
-    return first.select(key, *[F.col(f"_first.{c}").alias(c) for c in list(order_by) + rest]).select(
-        *df.columns
-    )
+    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in order_by])
+    ranked = df.withColumn("_first_rank", F.row_number().over(w))
+    return ranked.where(F.col("_first_rank") == 1).drop("_first_rank")
 
 
 def narrow_quantity(df: DataFrame) -> DataFrame:
@@ -78,21 +80,47 @@ def narrow_quantity(df: DataFrame) -> DataFrame:
 
 
 def enrich(df: DataFrame, margin_rate: float = MARGIN_RATE) -> DataFrame:
-    """Append year, month, month_name, quarter, day_of_week, is_weekend and margin_est."""
-    cols = calendar_columns("date")
+    """Append year, month, month_name, quarter, day_of_week, is_weekend and margin_est.
+
+    The calendar columns need ``date``; a frame without it gets only the margin.
+    """
+    cols = calendar_columns("date") if "date" in df.columns else {}
     cols["margin_est"] = F.col("revenue") * F.lit(margin_rate)
     return df.withColumns(cols)
 
 
-def dedup_sales(raw: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+CALENDAR_COLUMNS = ("year", "month", "month_name", "quarter", "day_of_week", "is_weekend")
+
+
+def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
+    """Raw columns a clean table restricted to ``columns`` must carry through the dedup.
+
+    The id and revenue are always needed; the date is needed for any calendar
+    column. Copies share their delivery order, so carrying fewer columns does
+    not change which line survives.
+    """
+    if columns is None:
+        return list(RAW_COLUMNS)
+    wanted = set(columns) | {"transaction_id", "revenue"}
+    if wanted & set(CALENDAR_COLUMNS):
+        wanted.add("date")
+    return [c for c in RAW_COLUMNS if c in wanted]
+
+
+def dedup_sales(
+    raw: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER, columns: Sequence[str] = tuple(RAW_COLUMNS)
+) -> DataFrame:
     """Sales before the trim: city filled, first line per transaction id kept.
 
-    Columns: the twelve raw columns (quantity as TINYINT) followed by the
-    ``order_by`` columns.
+    Columns: ``columns`` of the raw table (quantity as TINYINT) followed by
+    the ``order_by`` columns. Passing only the columns a report needs keeps the
+    scan and the dedup shuffle narrow.
     """
-    sales = keep_sales(raw.select(*RAW_COLUMNS, *order_by))
-    first = first_per_key(fill_city(sales), "transaction_id", list(order_by))
-    return narrow_quantity(first)
+    sales = keep_sales(raw.select(*columns, *order_by))
+    if "city" in columns:
+        sales = fill_city(sales)
+    first = first_per_key(sales, "transaction_id", list(order_by))
+    return narrow_quantity(first) if "quantity" in columns else first
 
 
 @dataclass(frozen=True)
@@ -137,7 +165,8 @@ class CleanResult:
     clean: DataFrame
 
     def table(self) -> DataFrame:
-        return self.clean.select(*CLEAN_COLUMNS)
+        """The published clean columns this run carries, in table order."""
+        return self.clean.select(*[c for c in CLEAN_COLUMNS if c in self.clean.columns])
 
     def outliers(self) -> DataFrame:
         """Deduplicated sales outside the bounds, marked 'low' or 'high'."""
@@ -145,15 +174,22 @@ class CleanResult:
 
 
 def clean_transactions(
-    raw: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER, probs: Sequence[float] = TRIM_PROBS
+    raw: DataFrame,
+    order_by: Sequence[str] = DELIVERY_ORDER,
+    probs: Sequence[float] = TRIM_PROBS,
+    columns: Sequence[str] | None = None,
 ) -> CleanResult:
     """Run the cleaning steps over raw lines in delivery order ``order_by``.
 
-    The percentile bounds are computed eagerly (a few Spark jobs over the
-    deduplicated sales) and enter the trim as literals, so the final plan is
+    ``columns`` restricts the clean table to the columns a caller uses (all
+    nineteen by default); the rows are the same either way. The percentile
+    bounds are computed eagerly (a few Spark jobs over the narrow
+    deduplicated revenue) and enter the trim as literals, so the final plan is
     one scan, one shuffle for the dedup and a filter.
     """
-    dedup = dedup_sales(raw, order_by)
-    bounds = trim_bounds(dedup, probs)
+    dedup = dedup_sales(raw, order_by, raw_columns_for(columns))
+    bounds = trim_bounds(dedup_sales(raw, order_by, ["transaction_id", "revenue"]), probs)
     clean = enrich(dedup.where(bounds.keeps()))
+    if columns is not None:
+        clean = clean.select(*[c for c in clean.columns if c in set(columns) | set(order_by)])
     return CleanResult(dedup=dedup, bounds=bounds, clean=clean)

@@ -55,6 +55,27 @@ def null_counts(df: DataFrame, nan_as_null: Sequence[str] = ("revenue",)) -> Dat
     )
 
 
+def raw_profile(df: DataFrame, nan_as_null: Sequence[str] = ("revenue",), col: str = "revenue") -> dict[str, DataFrame]:
+    """Shape, null counts and negative count of ``df`` from a single aggregate pass.
+
+    The pass returns one row of counters; the three small profile tables are
+    built from it.
+    """
+    names = df.columns
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(known_revenue(col) < 0).alias("_neg"),
+        *[F.count_if(_missing(df, c, nan_as_null)).alias(f"_c{i}") for i, c in enumerate(names)],
+    ).first()
+    spark = df.sparkSession
+    shape = spark.createDataFrame([(int(row["_rows"]), len(names))], "row_count bigint, column_count int")
+    nulls = spark.createDataFrame(
+        [(c, i + 1, int(row[f"_c{i}"])) for i, c in enumerate(names)], "column_name string, position int, null_count bigint"
+    )
+    negatives = spark.createDataFrame([(int(row["_neg"]),)], "negative_rows bigint")
+    return {"shape": shape, "nulls": nulls, "negatives": negatives}
+
+
 def negative_count(df: DataFrame, col: str = "revenue") -> DataFrame:
     """One row: ``negative_rows``; null and NaN are not negative."""
     return df.agg(F.count_if(known_revenue(col) < 0).cast("bigint").alias("negative_rows"))

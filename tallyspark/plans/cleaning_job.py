@@ -4,9 +4,14 @@ Outputs under ``out_dir`` (Parquet folders, each replaced on a rerun):
 
 * ``profile/shape``, ``profile/duplicates``, ``profile/nulls``, ``profile/negatives``
 * ``returns``, written before any repair
+* ``stage/dedup``, the deduplicated sales before the trim
 * ``clean``, the nineteen-column clean table
 * ``report/outliers``, ``report/summary``
 
+The deduplicated sales are written once; the percentile bounds (which read
+only the revenue column) and the clean table are computed from that stage
+table, so the dedup shuffle runs once per job.
+
 Every output is a deterministic function of the input, and each write
 replaces its folder through Spark's commit protocol, so a rerun or a restart
 after a stop gives the same tables. Later steps read the written clean table,
@@ -16,13 +21,21 @@ which also cuts the lineage back to the raw scan.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 
 from tallyspark.operators import profiling
-from tallyspark.operators.cleaning import DELIVERY_ORDER, TrimBounds, clean_transactions, split_returns
+from tallyspark.operators.cleaning import (
+    DELIVERY_ORDER,
+    TrimBounds,
+    dedup_sales,
+    enrich,
+    split_returns,
+    trim_bounds,
+)
 from tallyspark.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 
@@ -56,16 +69,24 @@ def run_cleaning(
     def path(*parts: str) -> str:
         return os.path.join(out_dir, *parts)
 
-    write_table(profiling.table_shape(raw), path("profile", "shape"))
-    write_table(profiling.duplicate_count(raw, list(raw_columns)), path("profile", "duplicates"))
-    write_table(profiling.null_counts(raw), path("profile", "nulls"))
-    write_table(profiling.negative_count(raw), path("profile", "negatives"))
-
-    returns = write_table(split_returns(raw), path("returns"))
-
-    result = clean_transactions(raw, order_by)
-    clean = write_table(result.table(), path("clean"))
-
-    write_table(profiling.outlier_count(result), path("report", "outliers"))
-    write_table(profiling.clean_summary(clean.select(*CLEAN_COLUMNS)), path("report", "summary"))
-    return CleaningRun(out_dir=out_dir, returns=returns, clean=clean, bounds=result.bounds)
+    def write_profiles() -> None:
+        for name, table in profiling.raw_profile(raw).items():
+            write_table(table, path("profile", name))
+        write_table(profiling.duplicate_count(raw, list(raw_columns)), path("profile", "duplicates"))
+
+    # The profiles only read the raw lines, so their jobs run alongside the
+    # cleaning chain; the returns are written before the repaired tables.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        profiles = pool.submit(write_profiles)
+        returns = write_table(split_returns(raw), path("returns"))
+        dedup = write_table(dedup_sales(raw, order_by), path("stage", "dedup"))
+        bounds = trim_bounds(dedup)
+        clean = write_table(enrich(dedup.where(bounds.keeps())).select(*CLEAN_COLUMNS), path("clean"))
+        clean_rows = clean.count()
+        spark = raw.sparkSession
+        write_table(
+            spark.createDataFrame([(bounds.n - clean_rows,)], "outliers_removed bigint"), path("report", "outliers")
+        )
+        write_table(profiling.clean_summary(clean), path("report", "summary"))
+        profiles.result()
+    return CleaningRun(out_dir=out_dir, returns=returns, clean=clean, bounds=bounds)

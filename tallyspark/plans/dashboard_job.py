@@ -19,15 +19,12 @@ from tallyspark.schema import ALL
 
 
 def run_dashboard(clean: DataFrame, out_dir: str, category: str = ALL, channel: str = ALL, quarter=ALL) -> DataFrame:
-    """Write the panels of one slice of ``clean`` and return the labelled KPI row."""
-    slice_df = panels.slice_filter(clean, category, channel, quarter)
-    tables = {
-        "monthly_trend_dense": panels.monthly_trend_dense(slice_df),
-        "category_share": panels.category_share(slice_df),
-        "segment_revenue_dense": panels.segment_revenue_dense(slice_df),
-        "heatmap_dense": panels.heatmap_dense(slice_df),
-        "top_products_table": panels.top_products_table(slice_df),
-    }
+    """Write the panels of one slice of ``clean`` and return the labelled KPI row.
+
+    All six tables come from one grouping-set pass over ``clean``.
+    """
+    tables = panels.dashboard_tables(clean, category, channel, quarter)
+    kpis = tables.pop("kpis")
     for name, table in tables.items():
         write_table(table, os.path.join(out_dir, name))
-    return write_table(panels.dashboard_kpis(clean, category, channel, quarter), os.path.join(out_dir, "kpis"))
+    return write_table(kpis, os.path.join(out_dir, "kpis"))

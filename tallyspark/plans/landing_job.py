@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tallyspark.plans.cleaning_job import CleaningRun, run_cleaning, write_table
@@ -26,10 +27,17 @@ class LandingRun:
 
 
 def run_landing_ingest(lines: DataFrame, out_dir: str) -> LandingRun:
-    """Parse and validate every line; write accepted rows and rejected lines."""
-    checked = landing.with_reasons(lines)
-    typed = write_table(landing.typed_rows(checked, keep_landed_at=True), os.path.join(out_dir, "typed"))
-    quarantine = write_table(landing.quarantined(checked), os.path.join(out_dir, "quarantine"))
+    """Parse and validate every line; write accepted rows and rejected lines.
+
+    The validated lines are persisted for the two writes so each line is
+    parsed once; a lost block is recomputed from the lines.
+    """
+    checked = landing.with_reasons(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = write_table(landing.typed_rows(checked, keep_landed_at=True), os.path.join(out_dir, "typed"))
+        quarantine = write_table(landing.quarantined(checked), os.path.join(out_dir, "quarantine"))
+    finally:
+        checked.unpersist()
     return LandingRun(typed=typed, quarantine=quarantine)
 
 

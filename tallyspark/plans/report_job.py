@@ -16,14 +16,12 @@ from tallyspark.plans.cleaning_job import write_table
 
 
 def run_sales_report(clean: DataFrame, out_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
-    """Write the report tables of ``clean`` and return the insights row."""
-    tables = {
-        "monthly_revenue": reports.monthly_revenue(clean, year),
-        "category_revenue": reports.category_revenue(clean),
-        "segment_summary": reports.segment_summary(clean),
-        "weekday_month_pivot": reports.weekday_month_pivot(clean),
-        "top_products": reports.top_products(clean, k),
-    }
+    """Write the report tables of ``clean`` and return the insights row.
+
+    All six tables come from one grouping-set pass over ``clean``.
+    """
+    tables = reports.report_tables(clean, year, k)
+    insights = tables.pop("insights")
     for name, table in tables.items():
         write_table(table, os.path.join(out_dir, name))
-    return write_table(reports.insights(clean), os.path.join(out_dir, "insights"))
+    return write_table(insights, os.path.join(out_dir, "insights"))

@@ -6,6 +6,8 @@ same results in SQL over a view ``txn_raw``; tests compare the two.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,14 +87,18 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_transactions(spark, data_dir)
 
 
-def clean_result(spark: SparkSession, data_dir: str) -> cleaning.CleanResult:
-    """The cleaning stages over the raw lines of ``data_dir`` (bounds computed)."""
-    return cleaning.clean_transactions(_raw(spark, data_dir))
+def clean_result(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> cleaning.CleanResult:
+    """The cleaning stages over the raw lines of ``data_dir`` (bounds computed).
+
+    ``columns`` names the clean columns the caller reads; the scan and the
+    dedup shuffle then carry only those.
+    """
+    return cleaning.clean_transactions(_raw(spark, data_dir), columns=columns)
 
 
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nineteen-column clean table, as a lazy plan."""
-    return clean_result(spark, data_dir).table()
+def clean_table(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean table (all nineteen columns, or ``columns``), as a lazy plan."""
+    return clean_result(spark, data_dir, columns).table()
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +124,13 @@ def dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 1st and 99th revenue percentiles over the deduplicated sales."""
-    bounds = clean_result(spark, data_dir).bounds
+    bounds = clean_result(spark, data_dir, ["revenue"]).bounds
     return spark.createDataFrame([(bounds.lower, bounds.upper, bounds.n)], "lower double, upper double, n bigint")
 
 
 def approx_quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1st and 99th revenue percentiles (rank error about 1e-4) with the exact n."""
-    dedup = cleaning.dedup_sales(_raw(spark, data_dir))
+    dedup = cleaning.dedup_sales(_raw(spark, data_dir), columns=["transaction_id", "revenue"])
     row = approx_quantiles(dedup, "revenue", [0.01, 0.99])
     return row.select(
         F.col("q")[0].alias("lower"), F.col("q")[1].alias("upper"), F.col("n").cast("bigint").alias("n")
@@ -133,10 +139,11 @@ def approx_quantile_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated sales removed by the trim, marked 'low' or 'high'."""
-    return clean_result(spark, data_dir).outliers().select("transaction_id", "ingest_seq", "revenue", "side")
+    result = clean_result(spark, data_dir, ["transaction_id", "revenue"])
+    return result.outliers().select("transaction_id", "ingest_seq", "revenue", "side")
 
 
 def clean_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line accounted for: returns, missing revenue, duplicates, outliers, clean."""
     raw = _raw(spark, data_dir)
-    return profiling.reconciliation(raw, cleaning.clean_transactions(raw))
+    return profiling.reconciliation(raw, cleaning.clean_transactions(raw, columns=["revenue"]))

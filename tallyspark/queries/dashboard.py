@@ -18,6 +18,10 @@ from tallyspark.sources.tables import dashboard_requests
 
 _CLEAN = f"WITH c AS ({CLEAN_TRANSACTIONS_SQL})"
 
+# Clean columns a slice filter reads, and those the dashboard job reads.
+_SLICE_COLUMNS = ["category", "channel", "quarter", "revenue"]
+_DASHBOARD_COLUMNS = [*_SLICE_COLUMNS, "date", "month", "customer_segment", "product_name"]
+
 KPI_SUMMARY_SQL = f"""{_CLEAN}
 SELECT coalesce(sum(revenue), 0) AS total_revenue, count(*) AS orders, avg(revenue) AS aov FROM c
 """
@@ -171,86 +175,86 @@ LEFT JOIN k ON k.category = r.category AND k.channel = r.channel AND k.quarter =
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, orders and AOV of the unfiltered slice."""
-    return panels.kpi_summary(panels.slice_filter(clean_table(spark, data_dir)))
+    return panels.kpi_summary(panels.slice_filter(clean_table(spark, data_dir, _SLICE_COLUMNS)))
 
 
 def monthly_trend_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for each of the twelve months, zero-filled."""
-    return panels.monthly_trend_dense(panels.slice_filter(clean_table(spark, data_dir)))
+    return panels.monthly_trend_dense(panels.slice_filter(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "month"])))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category and its percent of the slice total."""
-    return panels.category_share(panels.slice_filter(clean_table(spark, data_dir)))
+    return panels.category_share(panels.slice_filter(clean_table(spark, data_dir, _SLICE_COLUMNS)))
 
 
 def segment_revenue_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of the four segments in fixed order, zero-filled."""
-    return panels.segment_revenue_dense(panels.slice_filter(clean_table(spark, data_dir)))
+    return panels.segment_revenue_dense(panels.slice_filter(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "customer_segment"])))
 
 
 def heatmap_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday by month revenue in millions, zero in empty cells."""
-    return panels.heatmap_dense(panels.slice_filter(clean_table(spark, data_dir)))
+    return panels.heatmap_dense(panels.slice_filter(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "date", "month"])))
 
 
 def top_products_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten (product, category) groups with orders, AOV and labels."""
-    return panels.top_products_table(panels.slice_filter(clean_table(spark, data_dir)), 10)
+    return panels.top_products_table(panels.slice_filter(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "product_name"])), 10)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dashboard job (five panels written) and return the labelled KPIs."""
-    return run_dashboard(clean_table(spark, data_dir), run_folder(spark, "dashboard"))
+    return run_dashboard(clean_table(spark, data_dir, _DASHBOARD_COLUMNS), run_folder(spark, "dashboard"))
 
 
 def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category filter options."""
-    return panels.category_options(clean_table(spark, data_dir))
+    return panels.category_options(clean_table(spark, data_dir, ["category"]))
 
 
 def channel_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel filter options, in order of first delivery."""
-    return panels.channel_options(clean_result(spark, data_dir).clean, ["ingest_seq"])
+    return panels.channel_options(clean_result(spark, data_dir, ["channel"]).clean, ["ingest_seq"])
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three filter option lists."""
-    return panels.filter_options(clean_result(spark, data_dir).clean, ["ingest_seq"])
+    return panels.filter_options(clean_result(spark, data_dir, ["category", "channel"]).clean, ["ingest_seq"])
 
 
 def dashboard_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI values for every category, channel and quarter combination."""
-    return slices.kpi_all_slices(clean_table(spark, data_dir))
+    return slices.kpi_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS))
 
 
 def monthly_trend_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve-month trend for every filter combination."""
-    return slices.monthly_trend_all_slices(clean_table(spark, data_dir))
+    return slices.monthly_trend_all_slices(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "month"]))
 
 
 def category_share_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category donut for every filter combination."""
-    return slices.category_share_all_slices(clean_table(spark, data_dir))
+    return slices.category_share_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS))
 
 
 def segment_revenue_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment panel for every filter combination."""
-    return slices.segment_revenue_all_slices(clean_table(spark, data_dir))
+    return slices.segment_revenue_all_slices(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "customer_segment"]))
 
 
 def heatmap_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday by month heatmap for every filter combination, as long rows."""
-    return slices.heatmap_all_slices(clean_table(spark, data_dir))
+    return slices.heatmap_all_slices(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "date", "month"]))
 
 
 def top_products_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten products table for every filter combination."""
-    return slices.top_products_all_slices(clean_table(spark, data_dir), 10)
+    return slices.top_products_all_slices(clean_table(spark, data_dir, [*_SLICE_COLUMNS, "product_name"]), 10)
 
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI values of every logged dashboard request."""
-    kpis = slices.kpi_all_slices(clean_table(spark, data_dir))
+    kpis = slices.kpi_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS))
     return slices.replay_requests(dashboard_requests(spark, data_dir), kpis)
 

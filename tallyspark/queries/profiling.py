@@ -118,7 +118,7 @@ def raw_negative_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales rows removed by the percentile trim."""
-    return profiling.outlier_count(clean_result(spark, data_dir))
+    return profiling.outlier_count(clean_result(spark, data_dir, ["revenue"]))
 
 
 def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def clean_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of clean rows per category, one decimal, most frequent first."""
-    return profiling.category_split(clean_table(spark, data_dir))
+    return profiling.category_split(clean_table(spark, data_dir, ["category"]))
 
 
 def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,12 @@ from tallyspark.session import run_folder
 
 REPORT_YEAR = 2023
 
+# Clean columns the report job reads.
+REPORT_COLUMNS = [
+    "transaction_id", "date", "product_name", "category", "revenue", "customer_segment",
+    "year", "month", "quarter", "is_weekend",
+]
+
 _CLEAN = f"WITH c AS ({CLEAN_TRANSACTIONS_SQL})"
 
 MONTHLY_REVENUE_SQL = f"""{_CLEAN}
@@ -104,55 +110,55 @@ FROM r
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month of the report year (2023), in month order."""
-    return reports.monthly_revenue(clean_table(spark, data_dir), REPORT_YEAR)
+    return reports.monthly_revenue(clean_table(spark, data_dir, ["year", "month", "revenue"]), REPORT_YEAR)
 
 
 def monthly_revenue_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders per calendar year and month."""
-    return reports.monthly_revenue_all_years(clean_table(spark, data_dir))
+    return reports.monthly_revenue_all_years(clean_table(spark, data_dir, ["year", "month", "revenue"]))
 
 
 def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month of the report year with the most revenue."""
-    return reports.peak_month(clean_table(spark, data_dir), REPORT_YEAR)
+    return reports.peak_month(clean_table(spark, data_dir, ["year", "month", "revenue"]), REPORT_YEAR)
 
 
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category, smallest first."""
-    return reports.category_revenue(clean_table(spark, data_dir))
+    return reports.category_revenue(clean_table(spark, data_dir, ["category", "revenue"]))
 
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and AOV of the four segments; fails on a missing segment."""
-    return reports.segment_summary(clean_table(spark, data_dir))
+    return reports.segment_summary(clean_table(spark, data_dir, ["transaction_id", "customer_segment", "revenue"]))
 
 
 def weekday_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue in millions by weekday and month; empty cells null."""
-    return reports.weekday_month_pivot(clean_table(spark, data_dir))
+    return reports.weekday_month_pivot(clean_table(spark, data_dir, ["date", "month", "revenue"]))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names with the most revenue."""
-    return reports.top_products(clean_table(spark, data_dir), 10)
+    return reports.top_products(clean_table(spark, data_dir, ["product_name", "revenue"]), 10)
 
 
 def loyal_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of clean revenue from the Loyal segment."""
-    return reports.segment_share(clean_table(spark, data_dir), "Loyal")
+    return reports.segment_share(clean_table(spark, data_dir, ["customer_segment", "revenue"]), "Loyal")
 
 
 def weekend_aov_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend versus weekday average order value."""
-    return reports.weekend_lift(clean_table(spark, data_dir))
+    return reports.weekend_lift(clean_table(spark, data_dir, ["is_weekend", "revenue"]))
 
 
 def q4_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of clean revenue earned in the fourth quarter."""
-    return reports.quarter_share(clean_table(spark, data_dir), 4)
+    return reports.quarter_share(clean_table(spark, data_dir, ["quarter", "revenue"]), 4)
 
 
 def sales_report_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job (five tables written) and return the insights row."""
-    clean = clean_table(spark, data_dir)
+    clean = clean_table(spark, data_dir, REPORT_COLUMNS)
     return run_sales_report(clean, run_folder(spark, "sales_report"), REPORT_YEAR)

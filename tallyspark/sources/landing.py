@@ -95,13 +95,24 @@ def is_iso_date(v: Column) -> Column:
     return F.coalesce(v.rlike(ISO_DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """``lines`` spread over the cores when they arrive in fewer partitions.
+
+    Parsing is CPU-bound; a feed stored as a few large row groups would
+    otherwise parse in a few tasks. Inputs that already have enough
+    partitions are left as they are, so large feeds are not reshuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-skipped data lines with their parsed fields mapped to the header's columns.
 
     Columns: file_path, line_no, line (as stored), landed_at, n_fields, and one
     string column per raw column name.
     """
-    text = lines.select(
+    text = spread(lines).select(
         "file_path", "line_no", "line", "landed_at", drop_trailing_cr(F.col("line")).alias("text")
     )
     headers = text.where(F.col("line_no") == 1).select(
@@ -110,7 +121,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
     headers = headers.select("file_path", "header", parse_fields(F.col("header")).alias("names"))
     body = text.where(F.col("line_no") > 1).join(bounded_broadcast(headers), "file_path", "left")
     body = body.where((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header")))
-    fields = parse_fields(F.col("text"))
+    # The parse is produced by a one-element explode: filters on the parsed
+    # fields cannot be pushed below a generator, so the optimizer does not
+    # inline the parse into every check and each line is parsed once.
+    fields = F.explode(F.array(parse_fields(F.col("text"))))
     body = body.select("file_path", "line_no", "line", "landed_at", "names", fields.alias("fields"))
 
     def value(name: str) -> Column:

@@ -64,3 +64,35 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch_dir):
     csv_io.write_csv(clean, target)
     back = csv_io.read_csv(spark, target, CLEAN_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, clean.collect()), key=repr)
+
+
+def test_job_tables_equal_direct_operators(spark, medium_dir):
+    from tallyspark.operators import panels, reports
+
+    clean = cleaning.clean_transactions(raw_transactions(spark, medium_dir)).table()
+    report = reports.report_tables(clean, 2023, 10)
+    direct = {
+        "monthly_revenue": reports.monthly_revenue(clean, 2023),
+        "category_revenue": reports.category_revenue(clean),
+        "segment_summary": reports.segment_summary(clean),
+        "weekday_month_pivot": reports.weekday_month_pivot(clean),
+        "top_products": reports.top_products(clean, 10),
+        "insights": reports.insights(clean),
+    }
+    for name, df in direct.items():
+        assert sorted(map(tuple, report[name].collect())) == sorted(map(tuple, df.collect())), name
+    for choice in [("All", "All", "All"), ("Beauty", "Email", "3"), ("Toys", "All", "All"), ("All", "Organic", "5")]:
+        dash = panels.dashboard_tables(clean, *choice)
+        slice_df = panels.slice_filter(clean, *choice)
+        direct = {
+            "kpis": panels.dashboard_kpis(clean, *choice),
+            "monthly_trend_dense": panels.monthly_trend_dense(slice_df),
+            "category_share": panels.category_share(slice_df),
+            "segment_revenue_dense": panels.segment_revenue_dense(slice_df),
+            "heatmap_dense": panels.heatmap_dense(slice_df),
+            "top_products_table": panels.top_products_table(slice_df),
+        }
+        for name, df in direct.items():
+            got = sorted(map(tuple, dash[name].collect()), key=repr)
+            want = sorted(map(tuple, df.collect()), key=repr)
+            assert got == want, (choice, name)
