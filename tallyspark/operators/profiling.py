@@ -166,3 +166,39 @@ def reconciliation(raw: DataFrame, result: CleanResult) -> DataFrame:
         "raw_rows bigint, returns bigint, null_revenue bigint, sales bigint, "
         "duplicates bigint, outliers bigint, clean_rows bigint",
     )
+
+
+def returns_summary(raw: DataFrame) -> DataFrame:
+    """Return lines and returned value per category, year and month.
+
+    A line delivered twice (same ``ingest_seq``) is counted once; the copies
+    are combined map-side before the shuffle.
+    """
+    returns = raw.where(F.col("revenue") < 0).dropDuplicates(["ingest_seq"])
+    return returns.groupBy(
+        "category", F.year("date").alias("year"), F.month("date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("return_lines"),
+        F.sum(-F.col("revenue")).alias("returned_value"),
+    )
+
+
+def load_delay_days(loaded_at: str = "loaded_at", date: str = "date") -> Column:
+    """Whole days from the sale date to the UTC day the line was loaded."""
+    load_day = F.floor(F.unix_seconds(F.col(loaded_at)) / F.lit(86400)).cast("int")
+    return load_day - F.datediff(F.col(date), F.lit("1970-01-01").cast("date"))
+
+
+def arrival_delay_profile(raw: DataFrame) -> DataFrame:
+    """Raw lines per day of load delay, with the cumulative share of lines.
+
+    Aggregated first; the running share is a window over one row per delay.
+    """
+    per = raw.groupBy(load_delay_days().alias("delay_days")).agg(F.count(F.lit(1)).alias("lines"))
+    running = Window.orderBy("delay_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("lines").over(Window.partitionBy())
+    return per.select(
+        "delay_days",
+        "lines",
+        (F.lit(100.0) * F.sum("lines").over(running) / total).alias("cum_share_pct"),
+    )

@@ -30,6 +30,30 @@ def monthly_revenue(clean: DataFrame, year: int = 2023) -> DataFrame:
     )
 
 
+def monthly_revenue_yoy(clean: DataFrame, year: int = 2024) -> DataFrame:
+    """Revenue per month of ``year`` beside the year before, with growth in percent.
+
+    Twelve rows; a month without rows in a year has null revenue there, and
+    growth is null unless both years have revenue and the earlier is not 0.
+    """
+    per = (
+        clean.where(F.col("year").isin(year, year - 1))
+        .groupBy("month")
+        .agg(
+            F.sum(F.when(F.col("year") == F.lit(year), F.col("revenue"))).alias("revenue"),
+            F.sum(F.when(F.col("year") == F.lit(year - 1), F.col("revenue"))).alias("prior_revenue"),
+        )
+    )
+    months = clean.sparkSession.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    return months.join(per, "month", "left").select(
+        "month",
+        month_label("month").alias("month_name"),
+        "revenue",
+        "prior_revenue",
+        (F.lit(100.0) * (F.try_divide(F.col("revenue"), F.col("prior_revenue")) - F.lit(1.0))).alias("growth_pct"),
+    )
+
+
 def monthly_revenue_all_years(clean: DataFrame) -> DataFrame:
     """Revenue and row count per (year, month), every year included."""
     return clean.groupBy("year", "month").agg(

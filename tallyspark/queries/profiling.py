@@ -80,6 +80,26 @@ SELECT 100.0 * count(*) FILTER (WHERE revenue < 0) / nullif(count(*), 0) AS retu
 FROM txn_raw WHERE revenue IS NOT NULL AND NOT isnan(revenue)
 """
 
+RETURNS_SUMMARY_SQL = """
+WITH r AS (SELECT ingest_seq, any_value(category) AS category, any_value(date) AS date,
+                  any_value(revenue) AS revenue
+           FROM txn_raw WHERE revenue < 0 AND NOT isnan(revenue) GROUP BY ingest_seq)
+SELECT category, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS return_lines, sum(-revenue) AS returned_value
+FROM r GROUP BY ALL
+"""
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT CAST(floor(epoch(loaded_at) / 86400) AS INTEGER) - (date - DATE '1970-01-01') AS delay_days,
+         count(*) AS lines
+  FROM txn_raw GROUP BY 1)
+SELECT delay_days, lines,
+       100.0 * sum(lines) OVER (ORDER BY delay_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(lines) OVER () AS cum_share_pct
+FROM d
+"""
+
 
 def preview_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw lines in delivery order, all columns, with position 1 to 5."""
@@ -134,3 +154,13 @@ def category_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of raw lines with known revenue that are returns."""
     return profiling.return_rate(raw_transactions(spark, data_dir))
+
+
+def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return lines and returned value per category and month, copies counted once."""
+    return profiling.returns_summary(raw_transactions(spark, data_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines per day of delay between sale and load, with cumulative share."""
+    return profiling.arrival_delay_profile(raw_transactions(spark, data_dir))

@@ -107,6 +107,16 @@ SELECT loyal_share_pct, weekend_lift_pct, q4_share_pct,
 FROM r
 """
 
+MONTHLY_REVENUE_YOY_SQL = f"""{_CLEAN},
+m AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13)),
+g AS (SELECT month, sum(revenue) FILTER (WHERE year = {REPORT_YEAR + 1}) AS revenue,
+             sum(revenue) FILTER (WHERE year = {REPORT_YEAR}) AS prior_revenue
+      FROM c WHERE year IN ({REPORT_YEAR}, {REPORT_YEAR + 1}) GROUP BY month)
+SELECT m.month, strftime(make_date(2000, m.month, 1), '%b') AS month_name, g.revenue, g.prior_revenue,
+       100.0 * (g.revenue / nullif(g.prior_revenue, 0) - 1) AS growth_pct
+FROM m LEFT JOIN g USING (month)
+"""
+
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month of the report year (2023), in month order."""
@@ -162,3 +172,8 @@ def sales_report_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job (five tables written) and return the insights row."""
     clean = clean_table(spark, data_dir, REPORT_COLUMNS)
     return run_sales_report(clean, run_folder(spark, "sales_report"), REPORT_YEAR)
+
+
+def monthly_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month of the year after the report year beside the report year."""
+    return reports.monthly_revenue_yoy(clean_table(spark, data_dir, ["year", "month", "revenue"]), REPORT_YEAR + 1)

@@ -60,6 +60,9 @@ PAIRS = {
     "heatmap_all_slices": (dashboard.heatmap_all_slices, dashboard.HEATMAP_ALL_SLICES_SQL),
     "top_products_all_slices": (dashboard.top_products_all_slices, dashboard.TOP_PRODUCTS_ALL_SLICES_SQL),
     "dashboard_request_replay": (dashboard.dashboard_request_replay, dashboard.DASHBOARD_REQUEST_REPLAY_SQL),
+    "returns_summary": (profiling.returns_summary, profiling.RETURNS_SUMMARY_SQL),
+    "arrival_delay_profile": (profiling.arrival_delay_profile, profiling.ARRIVAL_DELAY_PROFILE_SQL),
+    "monthly_revenue_yoy": (reports.monthly_revenue_yoy, reports.MONTHLY_REVENUE_YOY_SQL),
 }
 
 
