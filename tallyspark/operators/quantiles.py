@@ -4,8 +4,9 @@ Spark's ``percentile`` keeps a map of every distinct value and merges it in a
 single task, which breaks down once a column has billions of distinct values.
 ``exact_quantiles`` instead selects the values at the needed ranks:
 
-1. One pass counts the rows, estimates the distinct values and builds a
-   ``percentile_approx`` sketch (bounded size) for each target probability.
+1. The one column is persisted (memory and disk, rebuilt from lineage when an
+   executor is lost) so the passes below do not recompute the input. One pass
+   counts the rows and estimates the distinct values.
 2. If the distinct count is below ``max_distinct``, a histogram of
    ``(value, rows)`` is ranked with a running sum and the target ranks are read
    from it. The histogram is an aggregate, so a hot value costs one row.
@@ -25,6 +26,7 @@ import math
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,33 +134,40 @@ def exact_quantiles(
 
     Returns None for every probability when there are no values.
     """
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    head = values.agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.02).alias("d")
-    ).first()
-    n, distinct = int(head["n"]), int(head["d"])
-    if n == 0:
-        return QuantileResult([None] * len(probs), 0)
-
-    plan = []
-    for p in probs:
-        r = float(p) * (n - 1)
-        k = int(math.floor(r))
-        frac = r - k
-        plan.append((k, min(k + 1, n - 1), frac))
-
-    found: dict[int, float] = {}
-    # Slack on the distinct estimate keeps the histogram within the bound.
-    if distinct * 1.1 <= max_distinct:
-        ranks = sorted({k for k, k1, _ in plan} | {k1 for _, k1, _ in plan})
-        found.update(_select_from_histogram(values, ranks, None, None, 0))
-    else:
-        for k, k1, _ in plan:
-            if k in found and k1 in found:
-                continue
-            found.update(
-                _locate_ranks(values, sorted({k, k1}), n, distinct, max_distinct, accuracy)
-            )
+    values = (
+        df.select(F.col(col).cast("double").alias("v"))
+        .where(F.col("v").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        head = values.agg(
+            F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.02).alias("d")
+        ).first()
+        n, distinct = int(head["n"]), int(head["d"])
+        if n == 0:
+            return QuantileResult([None] * len(probs), 0)
+
+        plan = []
+        for p in probs:
+            r = float(p) * (n - 1)
+            k = int(math.floor(r))
+            frac = r - k
+            plan.append((k, min(k + 1, n - 1), frac))
+
+        found: dict[int, float] = {}
+        # Slack on the distinct estimate keeps the histogram within the bound.
+        if distinct * 1.1 <= max_distinct:
+            ranks = sorted({k for k, k1, _ in plan} | {k1 for _, k1, _ in plan})
+            found.update(_select_from_histogram(values, ranks, None, None, 0))
+        else:
+            for k, k1, _ in plan:
+                if k in found and k1 in found:
+                    continue
+                found.update(
+                    _locate_ranks(values, sorted({k, k1}), n, distinct, max_distinct, accuracy)
+                )
+    finally:
+        values.unpersist()
 
     out: list[float | None] = []
     for k, k1, frac in plan:
