@@ -11,6 +11,7 @@ from tallyspark.functions.calendar import (
 from tallyspark.functions.hashing import keyed_uniform, weighted_pick
 from tallyspark.functions.labels import fixed_label, grouped_label, money_label, percent_label
 from tallyspark.functions.pricing import line_revenue, seasonal_factor
+from tallyspark.functions.text import iso_date, padded_id
 
 __all__ = [
     "calendar_columns",
@@ -20,9 +21,11 @@ __all__ = [
     "fixed_label",
     "grouped_label",
     "is_weekend",
+    "iso_date",
     "keyed_uniform",
     "line_revenue",
     "money_label",
+    "padded_id",
     "month_label",
     "percent_label",
     "seasonal_factor",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.hashing import keyed_uniform, weighted_pick
 from tallyspark.functions.pricing import line_revenue, seasonal_factor
+from tallyspark.functions.text import padded_id
 from tallyspark.operators.shaping import bounded_broadcast
 from tallyspark.schema import RAW_COLUMNS
 
@@ -79,6 +80,21 @@ def expected_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("expected_revenue", line_revenue("base_price", "quantity", "discount_pct", factor))
 
 
+def catalog_lookup(rows: DataFrame, catalog: DataFrame, draw: str) -> DataFrame:
+    """Attach product_name and base_price from a uniform slot within each row's category.
+
+    ``draw`` is a column of uniform draws in [0, 1); the slot is
+    ``floor(draw * products in the category)``. Two equi-joins with the
+    catalog, each broadcast after a size check: one for the category sizes,
+    one on (category, slot).
+    """
+    sizes = catalog.groupBy("category").agg(F.count(F.lit(1)).cast("int").alias("_slots"))
+    rows = rows.join(bounded_broadcast(sizes), "category", "inner")
+    rows = rows.withColumn("slot", F.floor(F.col(draw) * F.col("_slots")).cast("int"))
+    products = catalog.select("category", F.col("slot").cast("int"), "product_name", "base_price")
+    return rows.join(bounded_broadcast(products), ["category", "slot"], "inner")
+
+
 def generate_transactions(
     spark: SparkSession,
     catalog: DataFrame,
@@ -112,16 +128,10 @@ def generate_transactions(
         weighted_pick(u("city"), *CITIES).alias("city"),
         weighted_pick(u("segment"), *SEGMENT_WEIGHTS).alias("customer_segment"),
         weighted_pick(u("channel"), *CHANNELS).alias("channel"),
-        F.format_string("TXN%05d", i).alias("transaction_id"),
-        F.format_string("CUST%05d", (F.lit(1) + F.floor(u("customer") * F.lit(5000))).cast("bigint")).alias(
-            "customer_id"
-        ),
+        padded_id("TXN", i).alias("transaction_id"),
+        padded_id("CUST", F.lit(1) + F.floor(u("customer") * F.lit(5000))).alias("customer_id"),
     )
-    sizes = catalog.groupBy("category").agg(F.count(F.lit(1)).cast("int").alias("_slots"))
-    rows = rows.join(bounded_broadcast(sizes), "category", "inner")
-    rows = rows.withColumn("slot", F.floor(F.col("_u_slot") * F.col("_slots")).cast("int"))
-    products = catalog.select("category", F.col("slot").cast("int"), "product_name", "base_price")
-    rows = rows.join(bounded_broadcast(products), ["category", "slot"], "inner")
+    rows = catalog_lookup(rows, catalog, "_u_slot")
     priced = expected_revenue(rows).withColumn("revenue", F.col("expected_revenue"))
     dirty = inject_defects(priced, "i", seed=seed)
     return dirty.select(*RAW_COLUMNS)

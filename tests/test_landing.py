@@ -217,3 +217,53 @@ def test_split_fields(spark, text, expected):
 
     got = spark.createDataFrame([(text,)], "t string").select(landing.parse_fields(F.col("t")).alias("f")).first().f
     assert got == expected == py_split(text)
+
+
+def py_clean(typed_with_order):
+    """Cleaning rules in plain Python: typed rows with (landed_at, file_path, line_no) order keys."""
+    import math
+
+    sales = [r for r in typed_with_order if r["revenue"] is not None and r["revenue"] >= 0]
+    first = {}
+    for r in sorted(sales, key=lambda r: (r["landed_at"], r["file_path"], r["line_no"])):
+        first.setdefault(r["transaction_id"], r)
+    rows = list(first.values())
+    values = sorted(r["revenue"] for r in rows)
+
+    def q(p):
+        rank = p * (len(values) - 1)
+        k = math.floor(rank)
+        if rank == k:
+            return values[k]
+        return values[k] + (rank - k) * (values[k + 1] - values[k])
+
+    lo, hi = q(0.01), q(0.99)
+    out = []
+    for r in rows:
+        if lo <= r["revenue"] <= hi:
+            d = r["date"]
+            out.append((
+                r["transaction_id"], d, r["customer_id"], r["product_name"], r["category"], r["quantity"],
+                r["base_price"], r["discount_pct"], r["revenue"], r["city"] if r["city"] is not None else "Unknown",
+                r["customer_segment"], r["channel"], d.year, d.month, d.strftime("%b"), (d.month - 1) // 3 + 1,
+                d.strftime("%A"), d.weekday() >= 5, r["revenue"] * 0.25,
+            ))
+    return out
+
+
+def test_feed_cleaning_matches_python(spark, small_dir, scratch_dir):
+    from tallyspark.plans.landing_job import run_landing_cleaning
+
+    lines_df = landing_lines(spark, small_dir)
+    rows = [r.asDict() for r in lines_df.collect()]
+    landed = {r["file_path"]: r["landed_at"] for r in rows}
+    typed, _ = py_parse(rows)
+    names = [c for c in RAW_COLUMNS]
+    records = []
+    for (path, line_no), values in typed.items():
+        rec = dict(zip(names, values))
+        rec.update(file_path=path, line_no=line_no, landed_at=landed[path])
+        records.append(rec)
+    want = py_clean(records)
+    got = [tuple(r) for r in run_landing_cleaning(lines_df, scratch_dir).clean.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
