@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest row count broadcast without a second thought.
-BROADCAST_MAX_ROWS = 1_000_000
+# Row count up to which a dimension table is broadcast. Dimension rows here
+# (catalog products, export file headers, slice KPIs) are under about 500
+# bytes, so a broadcast stays under about 100 MB.
+BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The count is a Spark job; it is meant for dimension tables. A larger table
-    is left to the planner, which shuffles both sides (and splits skewed
-    partitions under adaptive execution).
+    ``max_rows`` defaults to ``BROADCAST_MAX_ROWS``. The count is a Spark job
+    that stops after ``max_rows + 1`` rows; it is meant for dimension tables.
+    A larger table is left to the planner, which shuffles both sides (and
+    splits skewed partitions under adaptive execution).
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
 
 
 def ordered_domain(
