@@ -1,5 +1,5 @@
 """Named queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder holding the stored tables (``txn_raw.parquet`` and the
-others). Reference SQL beside a query states its result for tests.
+others). SQL beside a query states its expected result for tests.
 """

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows as multisets of values."""
+"""Comparing Spark results with expected rows as multisets of values."""
 
 from __future__ import annotations
 
@@ -42,6 +42,6 @@ def normalise(rows: Iterable[Sequence], digits: int = 12) -> Counter:
 
 
 def diff_rows(spark_rows: Iterable[Sequence], ref_rows: Iterable[Sequence], digits: int = 12) -> tuple[list, list]:
-    """Rows only in Spark's result and rows only in the reference, after rounding floats."""
+    """Rows only in Spark's result and rows only in the expected rows, after rounding floats."""
     a, b = normalise(spark_rows, digits), normalise(ref_rows, digits)
     return sorted((a - b).elements(), key=repr)[:10], sorted((b - a).elements(), key=repr)[:10]

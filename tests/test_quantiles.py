@@ -1,4 +1,4 @@
-"""Exact quantiles against a sort on the driver, on both selection paths."""
+"""Exact quantiles against a plain Python sort, on both selection paths."""
 
 from __future__ import annotations
 

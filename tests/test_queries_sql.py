@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB on the same tables."""
+"""Every query with expected-result SQL gives the same rows in Spark as the SQL in DuckDB."""
 
 from __future__ import annotations
 
