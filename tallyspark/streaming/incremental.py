@@ -18,7 +18,8 @@ Tables (under ``table_dir``):
   whatever its arrival order, and no line is dropped for lateness.
 * ``clean``: a snapshot per refresh, ``version=N``, computed from the current
   deduplicated sales with percentile bounds over all sales seen. The newest
-  complete snapshot is the clean table.
+  complete snapshot is the clean table; reading it refreshes it first when a
+  newer sales batch exists.
 * ``typed`` and ``quarantine`` for the CSV feed, per batch.
 """
 
@@ -61,14 +62,36 @@ def _read_batches(spark: SparkSession, root: str, name: str, schema: StructType)
     return spark.read.schema(schema).parquet(path)
 
 
+def _complete_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """Numbers N of the ``prefix=N`` folders under ``root`` that a finished write left."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith(prefix + "=") and fs.exists(done):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 @dataclass
 class TransactionStreamTables:
-    """The tables one raw-transaction stream maintains under ``table_dir``."""
+    """The tables one raw-transaction stream maintains under ``table_dir``.
+
+    ``refresh_every`` sets how many batches pass between clean snapshots; a
+    snapshot costs a pass over all sales seen, so large deployments refresh
+    less often. Reading the clean table refreshes it first when a newer sales
+    batch exists, so a reader never sees a stale table.
+    """
 
     spark: SparkSession
     table_dir: str
     raw_schema: StructType
     order_by: Sequence[str] = DELIVERY_ORDER
+    refresh_every: int = 1
 
     def _sales_schema(self) -> StructType:
         probe = self.spark.createDataFrame([], self.raw_schema)
@@ -77,13 +100,13 @@ class TransactionStreamTables:
     def _returns_schema(self) -> StructType:
         return split_returns(self.spark.createDataFrame([], self.raw_schema)).schema
 
-    def write_batch(self, batch: DataFrame, batch_id: int, refresh_clean: bool = True) -> None:
-        """Apply one micro-batch: append its returns and sales, then refresh the clean snapshot."""
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one micro-batch: append its returns and sales, then refresh the clean snapshot when due."""
         split_returns(batch).write.mode("overwrite").parquet(_batch_path(self.table_dir, "returns", batch_id))
         dedup_sales(batch, self.order_by).write.mode("overwrite").parquet(
             _batch_path(self.table_dir, "sales", batch_id)
         )
-        if refresh_clean:
+        if (batch_id + 1) % max(self.refresh_every, 1) == 0:
             self.refresh_clean(batch_id)
 
     def returns_table(self) -> DataFrame:
@@ -102,22 +125,17 @@ class TransactionStreamTables:
         clean.write.mode("overwrite").parquet(os.path.join(self.table_dir, "clean", f"version={version}"))
 
     def clean_table(self) -> DataFrame:
-        """The newest complete clean snapshot."""
+        """The clean table as of the newest sales batch (refreshed first if it is behind)."""
         root = os.path.join(self.table_dir, "clean")
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        versions = []
-        if fs.exists(path):
-            for status in fs.listStatus(path):
-                name = status.getPath().getName()
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if name.startswith("version=") and fs.exists(done):
-                    versions.append(int(name.split("=", 1)[1]))
+        versions = _complete_versions(self.spark, root, "version")
+        batches = _complete_versions(self.spark, os.path.join(self.table_dir, "sales"), BATCH_COLUMN)
+        if batches and (not versions or versions[-1] < batches[-1]):
+            self.refresh_clean(batches[-1])
+            versions.append(batches[-1])
         if not versions:
             probe = self.spark.createDataFrame([], self._sales_schema())
             return enrich(probe.where(F.lit(False))).select(*CLEAN_COLUMNS)
-        return self.spark.read.parquet(os.path.join(root, f"version={max(versions)}"))
+        return self.spark.read.parquet(os.path.join(root, f"version={versions[-1]}"))
 
 
 def start_transaction_stream(
@@ -128,9 +146,10 @@ def start_transaction_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    refresh_every: int = 1,
 ) -> tuple[StreamingQuery, TransactionStreamTables]:
     """Start the incremental cleaning stream over Parquet files arriving in ``source_dir``."""
-    tables = TransactionStreamTables(spark, table_dir, source_schema)
+    tables = TransactionStreamTables(spark, table_dir, source_schema, refresh_every=refresh_every)
     stream = (
         spark.readStream.schema(source_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )

@@ -33,7 +33,7 @@ def test_transaction_stream_restart_and_replay(spark, small_dir, scratch_dir):
     for chunk in chunks[:half]:
         _stage(raw, source, chunk)
 
-    query, tables = start_transaction_stream(spark, source + "/*", raw.schema, tables_dir, checkpoint)
+    query, tables = start_transaction_stream(spark, source + "/*", raw.schema, tables_dir, checkpoint, refresh_every=3)
     query.awaitTermination()
     for chunk in chunks[half:]:
         _stage(raw, source, chunk)
