@@ -47,8 +47,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; a cluster job needs a shared folder for its outputs"
         )
+    # The setting is a core configuration that a running session cannot
+    # change, so a local session records its folder on the context instead.
     root = tempfile.mkdtemp(prefix="tallyspark-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
