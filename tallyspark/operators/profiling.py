@@ -202,3 +202,38 @@ def arrival_delay_profile(raw: DataFrame) -> DataFrame:
         "lines",
         (F.lit(100.0) * F.sum("lines").over(running) / total).alias("cum_share_pct"),
     )
+
+
+def segment_drift(raw: DataFrame) -> DataFrame:
+    """Customers whose lines carry more than one customer segment.
+
+    The segment is recorded on each line, so one customer can appear under
+    several segments. Per customer: distinct lines (copies, equal in
+    ``ingest_seq``, counted once), the number of segments, the segments in
+    name order joined by ', ', the main segment (most lines, then first by
+    name) and its percent of the customer's lines.
+
+    Copies collapse and lines are counted per (customer, segment) with
+    map-side partial aggregation, so a customer holding a third of all lines
+    reaches the last step as at most one row per segment.
+    """
+    # Copies are equal in every column, so a distinct over the three columns
+    # (a hash aggregate) keeps one row per line.
+    lines = raw.select("ingest_seq", "customer_id", "customer_segment").distinct()
+    per_segment = lines.groupBy("customer_id", "customer_segment").agg(F.count(F.lit(1)).alias("n"))
+    # Sorting (-n, segment) puts the segment with most lines, then the first name, in front.
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg_n"), F.col("customer_segment").alias("s"))))
+    per_customer = per_segment.groupBy("customer_id").agg(
+        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).cast("int").alias("segments"),
+        F.array_join(F.array_sort(F.collect_list("customer_segment")), ", ").alias("segment_list"),
+        ranked[0].alias("main"),
+    )
+    return per_customer.where(F.col("segments") > 1).select(
+        "customer_id",
+        "lines",
+        "segments",
+        "segment_list",
+        F.col("main.s").alias("main_segment"),
+        (F.lit(100.0) * -F.col("main.neg_n") / F.col("lines")).alias("main_segment_share_pct"),
+    )

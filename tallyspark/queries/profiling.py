@@ -89,6 +89,22 @@ SELECT category, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGE
 FROM r GROUP BY ALL
 """
 
+CUSTOMER_SEGMENT_DRIFT_SQL = """
+WITH l AS (SELECT ingest_seq, any_value(customer_id) AS customer_id,
+                  any_value(customer_segment) AS customer_segment
+           FROM txn_raw GROUP BY ingest_seq),
+s AS (SELECT customer_id, customer_segment, count(*) AS n FROM l GROUP BY ALL),
+c AS (SELECT customer_id, sum(n) AS lines, CAST(count(*) AS INTEGER) AS segments,
+             string_agg(customer_segment, ', ' ORDER BY customer_segment) AS segment_list,
+             arg_max(customer_segment, (n, -rank_in_name)) AS main_segment, max(n) AS main_n
+      FROM (SELECT *, dense_rank() OVER (PARTITION BY customer_id ORDER BY customer_segment) AS rank_in_name
+            FROM s) AS r
+      GROUP BY customer_id)
+SELECT customer_id, lines, segments, segment_list, main_segment,
+       100.0 * main_n / lines AS main_segment_share_pct
+FROM c WHERE segments > 1
+"""
+
 ARRIVAL_DELAY_PROFILE_SQL = """
 WITH d AS (
   SELECT CAST(floor(epoch(loaded_at) / 86400) AS INTEGER) - (date - DATE '1970-01-01') AS delay_days,
@@ -164,3 +180,8 @@ def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines per day of delay between sale and load, with cumulative share."""
     return profiling.arrival_delay_profile(raw_transactions(spark, data_dir))
+
+
+def customer_segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers seen under more than one segment, with their main segment and its share."""
+    return profiling.segment_drift(raw_transactions(spark, data_dir))

@@ -62,6 +62,7 @@ PAIRS = {
     "dashboard_request_replay": (dashboard.dashboard_request_replay, dashboard.DASHBOARD_REQUEST_REPLAY_SQL),
     "returns_summary": (profiling.returns_summary, profiling.RETURNS_SUMMARY_SQL),
     "arrival_delay_profile": (profiling.arrival_delay_profile, profiling.ARRIVAL_DELAY_PROFILE_SQL),
+    "customer_segment_drift": (profiling.customer_segment_drift, profiling.CUSTOMER_SEGMENT_DRIFT_SQL),
     "monthly_revenue_yoy": (reports.monthly_revenue_yoy, reports.MONTHLY_REVENUE_YOY_SQL),
 }
 
