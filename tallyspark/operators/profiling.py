@@ -172,9 +172,10 @@ def returns_summary(raw: DataFrame) -> DataFrame:
     """Return lines and returned value per category, year and month.
 
     A line delivered twice (same ``ingest_seq``) is counted once; the copies
-    are combined map-side before the shuffle.
+    are equal in every column, so a distinct over the columns read combines
+    them map-side with a hash aggregate before the shuffle.
     """
-    returns = raw.where(F.col("revenue") < 0).dropDuplicates(["ingest_seq"])
+    returns = raw.where(F.col("revenue") < 0).select("ingest_seq", "category", "date", "revenue").distinct()
     return returns.groupBy(
         "category", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(

@@ -98,7 +98,7 @@ def weighted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null cities, null revenues and returns injected per distinct ingest_seq."""
-    per_line = raw_transactions(spark, data_dir).select("ingest_seq", "city", "revenue").dropDuplicates(["ingest_seq"])
+    per_line = raw_transactions(spark, data_dir).select("ingest_seq", "city", "revenue").distinct()
     return synth.inject_defects(per_line, "ingest_seq").select("ingest_seq", "city", "revenue")
 
 
