@@ -45,6 +45,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each table to ``out_dir/name`` as its own concurrent Spark job.
+
+    The tables are small outputs of one shared, already computed input, so
+    their jobs are independent; running them side by side fills executor
+    slots that a single small job would leave idle.
+    """
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_table, df, os.path.join(out_dir, name)) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass(frozen=True)
 class CleaningRun:
     """Tables written by one cleaning run, read back from ``out_dir``."""

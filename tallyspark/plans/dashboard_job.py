@@ -9,12 +9,10 @@ dedup or the trim would change which rows survive them. Outputs under
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 
 from tallyspark.operators import panels
-from tallyspark.plans.cleaning_job import write_table
+from tallyspark.plans.cleaning_job import write_tables
 from tallyspark.schema import ALL
 
 
@@ -24,7 +22,4 @@ def run_dashboard(clean: DataFrame, out_dir: str, category: str = ALL, channel:
     All six tables come from one grouping-set pass over ``clean``.
     """
     tables = panels.dashboard_tables(clean, category, channel, quarter)
-    kpis = tables.pop("kpis")
-    for name, table in tables.items():
-        write_table(table, os.path.join(out_dir, name))
-    return write_table(kpis, os.path.join(out_dir, "kpis"))
+    return write_tables(tables, out_dir)["kpis"]

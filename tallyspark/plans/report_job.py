@@ -7,12 +7,10 @@ rows), ``weekday_month_pivot``, ``top_products`` and ``insights``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 
 from tallyspark.operators import reports
-from tallyspark.plans.cleaning_job import write_table
+from tallyspark.plans.cleaning_job import write_tables
 
 
 def run_sales_report(clean: DataFrame, out_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
@@ -21,7 +19,4 @@ def run_sales_report(clean: DataFrame, out_dir: str, year: int = 2023, k: int =
     All six tables come from one grouping-set pass over ``clean``.
     """
     tables = reports.report_tables(clean, year, k)
-    insights = tables.pop("insights")
-    for name, table in tables.items():
-        write_table(table, os.path.join(out_dir, name))
-    return write_table(insights, os.path.join(out_dir, "insights"))
+    return write_tables(tables, out_dir)["insights"]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from fixtures import raw_frame, raw_row
+import pytest
+from fixtures import edge_frame, raw_frame, raw_row
 from tallyspark.operators import cleaning
 from tallyspark.plans.cleaning_job import run_cleaning
 from tallyspark.plans.dashboard_job import run_dashboard
@@ -96,3 +97,12 @@ def test_job_tables_equal_direct_operators(spark, medium_dir):
             got = sorted(map(tuple, dash[name].collect()), key=repr)
             want = sorted(map(tuple, df.collect()), key=repr)
             assert got == want, (choice, name)
+
+
+def test_report_job_fails_when_a_segment_is_missing(spark, scratch_dir):
+    # The edge table has no Occasional sales, so the strict segment summary
+    # fails; the failure reaches the caller although the tables are written
+    # side by side.
+    clean = cleaning.clean_transactions(edge_frame(spark)).table()
+    with pytest.raises(Exception, match="segment has no rows"):
+        run_sales_report(clean, scratch_dir)
