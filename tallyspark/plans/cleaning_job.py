@@ -84,9 +84,9 @@ def run_cleaning(
         return os.path.join(out_dir, *parts)
 
     def write_profiles() -> None:
-        for name, table in profiling.raw_profile(raw).items():
-            write_table(table, path("profile", name))
-        write_table(profiling.duplicate_count(raw, list(raw_columns)), path("profile", "duplicates"))
+        tables = {os.path.join("profile", name): table for name, table in profiling.raw_profile(raw).items()}
+        tables[os.path.join("profile", "duplicates")] = profiling.duplicate_count(raw, list(raw_columns))
+        write_tables(tables, out_dir)
 
     # The profiles only read the raw lines, so their jobs run alongside the
     # cleaning chain; the returns are written before the repaired tables.
@@ -98,9 +98,8 @@ def run_cleaning(
         clean = write_table(enrich(dedup.where(bounds.keeps())).select(*CLEAN_COLUMNS), path("clean"))
         clean_rows = clean.count()
         spark = raw.sparkSession
-        write_table(
-            spark.createDataFrame([(bounds.n - clean_rows,)], "outliers_removed bigint"), path("report", "outliers")
-        )
-        write_table(profiling.clean_summary(clean), path("report", "summary"))
+        outliers = spark.createDataFrame([(bounds.n - clean_rows,)], "outliers_removed bigint")
+        reports = {"outliers": outliers, "summary": profiling.clean_summary(clean)}
+        write_tables({os.path.join("report", name): table for name, table in reports.items()}, out_dir)
         profiles.result()
     return CleaningRun(out_dir=out_dir, returns=returns, clean=clean, bounds=bounds)
