@@ -26,6 +26,7 @@ QUERIES = {
     "catalog_mismatch_rows": audits.catalog_mismatch_rows,
     "revenue_formula_mismatch": audits.revenue_formula_mismatch,
     "raw_duplicate_count": profiling.raw_duplicate_count,
+    "customer_segment_drift": profiling.customer_segment_drift,
     "category_split": profiling.category_split,
     "segment_summary": reports.segment_summary,
     "weekday_month_pivot": reports.weekday_month_pivot,
@@ -70,3 +71,18 @@ def test_dimension_joins_are_broadcast(spark, small_dir):
 def test_feed_parse_runs_once_per_line(spark, small_dir):
     text = plan_text(landing.landing_quarantine(spark, small_dir))
     assert text.count("aggregate(transform(split(text") == 1
+
+
+def test_top_products_per_slice_limits_rows_before_the_shuffle(spark, small_dir):
+    # The all-filters slice holds every product; each map task sends at most
+    # ten rows per slice.
+    text = plan_text(dashboard.top_products_all_slices(spark, small_dir))
+    partial = [line for line in text.splitlines() if "WindowGroupLimit" not in line and "row_number(), 10, Partial" in line]
+    assert partial
+
+
+def test_segment_drift_counts_map_side(spark, small_dir):
+    # A customer holding many lines reaches the shuffle as one row per segment and task.
+    text = plan_text(profiling.customer_segment_drift(spark, small_dir))
+    assert "partial_count(1)" in text
+    assert "SortAggregate" not in text
