@@ -78,49 +78,79 @@ def _select_from_histogram(
     return found
 
 
+@dataclass
+class _Bracket:
+    """Search state for one group of adjacent target ranks."""
+
+    ranks: list[int]
+    lo: float | None
+    hi: float | None
+    below: int
+    inside: int
+    distinct: int
+    margin: float
+    searching: bool = True
+
+
 def _locate_ranks(
     values: DataFrame,
-    ranks: Sequence[int],
+    groups: Sequence[Sequence[int]],
     n: int,
     distinct: int,
     max_distinct: int,
     accuracy: int,
 ) -> dict[int, float]:
-    """Exact values at adjacent 0-based ``ranks`` by bracket refinement."""
-    lo: float | None = None
-    hi: float | None = None
-    below, inside, distinct_inside = 0, n, distinct
-    margin = 2.0 / accuracy
-    while distinct_inside > max_distinct:
-        first, last = ranks[0], ranks[-1]
-        p_lo = max((first - below) / inside - margin, 0.0)
-        p_hi = min((last - below + 1) / inside + margin, 1.0)
-        sketch = (
-            values.where(_bracket_filter(lo, hi))
-            .agg(F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("q"))
-            .first()["q"]
-        )
-        new_lo, new_hi = float(sketch[0]), float(sketch[1])
-        stats = values.agg(
-            F.count_if(F.col("v") < F.lit(new_lo)).alias("below"),
-            F.count_if(F.col("v").between(F.lit(new_lo), F.lit(new_hi))).alias("inside"),
-            F.approx_count_distinct(
-                F.when(F.col("v").between(F.lit(new_lo), F.lit(new_hi)), F.col("v"))
-            ).alias("d"),
-        ).first()
-        new_below, new_inside = int(stats["below"]), int(stats["inside"])
-        if not (new_below <= first and last < new_below + new_inside):
-            # The sketch missed the ranks; widen the margin and try again.
-            margin *= 4
-            if margin > 1.0:
-                break
-            continue
-        if new_lo == new_hi:
-            return {k: new_lo for k in ranks}
-        if new_inside >= inside and (lo, hi) == (new_lo, new_hi):
+    """Exact values at each group of adjacent 0-based ranks by bracket refinement.
+
+    Every round makes two passes over ``values`` whatever the number of
+    groups: one computes a sketch per group over that group's bracket, the
+    next counts the rows below and inside each new bracket.
+    """
+    brackets = [_Bracket(sorted(g), None, None, 0, n, distinct, 2.0 / accuracy) for g in groups]
+    found: dict[int, float] = {}
+    while True:
+        active = [b for b in brackets if b.searching and b.distinct > max_distinct]
+        if not active:
             break
-        lo, hi, below, inside, distinct_inside = new_lo, new_hi, new_below, new_inside, int(stats["d"])
-    return _select_from_histogram(values, ranks, lo, hi, below)
+        sketches = []
+        for i, b in enumerate(active):
+            first, last = b.ranks[0], b.ranks[-1]
+            p_lo = max((first - b.below) / b.inside - b.margin, 0.0)
+            p_hi = min((last - b.below + 1) / b.inside + b.margin, 1.0)
+            in_bracket = F.when(_bracket_filter(b.lo, b.hi), F.col("v"))
+            sketches.append(F.percentile_approx(in_bracket, [p_lo, p_hi], accuracy).alias(f"q{i}"))
+        sketch_row = values.agg(*sketches).first()
+        candidates = [(float(sketch_row[f"q{i}"][0]), float(sketch_row[f"q{i}"][1])) for i in range(len(active))]
+        counts = []
+        for i, (new_lo, new_hi) in enumerate(candidates):
+            inside = F.col("v").between(F.lit(new_lo), F.lit(new_hi))
+            counts += [
+                F.count_if(F.col("v") < F.lit(new_lo)).alias(f"below{i}"),
+                F.count_if(inside).alias(f"inside{i}"),
+                F.approx_count_distinct(F.when(inside, F.col("v"))).alias(f"d{i}"),
+            ]
+        stats = values.agg(*counts).first()
+        for i, b in enumerate(active):
+            new_lo, new_hi = candidates[i]
+            new_below, new_inside = int(stats[f"below{i}"]), int(stats[f"inside{i}"])
+            first, last = b.ranks[0], b.ranks[-1]
+            if not (new_below <= first and last < new_below + new_inside):
+                # The sketch missed the ranks; widen the margin and try again.
+                b.margin *= 4
+                b.searching = b.margin <= 1.0
+                continue
+            if new_lo == new_hi:
+                found.update({k: new_lo for k in b.ranks})
+                b.searching = False
+                continue
+            if new_inside >= b.inside and (b.lo, b.hi) == (new_lo, new_hi):
+                b.searching = False
+                continue
+            b.lo, b.hi, b.below, b.inside, b.distinct = new_lo, new_hi, new_below, new_inside, int(stats[f"d{i}"])
+    for b in brackets:
+        if not all(k in found for k in b.ranks):
+            found.update(_select_from_histogram(values, b.ranks, b.lo, b.hi, b.below))
+    return found
 
 
 def exact_quantiles(
@@ -160,12 +190,8 @@ def exact_quantiles(
             ranks = sorted({k for k, k1, _ in plan} | {k1 for _, k1, _ in plan})
             found.update(_select_from_histogram(values, ranks, None, None, 0))
         else:
-            for k, k1, _ in plan:
-                if k in found and k1 in found:
-                    continue
-                found.update(
-                    _locate_ranks(values, sorted({k, k1}), n, distinct, max_distinct, accuracy)
-                )
+            groups = sorted({tuple(sorted({k, k1})) for k, k1, _ in plan})
+            found.update(_locate_ranks(values, groups, n, distinct, max_distinct, accuracy))
     finally:
         values.unpersist()
 

@@ -58,3 +58,14 @@ def test_approx_rank_error(spark):
         below = sum(1 for x in values if x < v)
         upto = sum(1 for x in values if x <= v)
         assert below / n <= p + 0.001 and upto / n >= p - 0.001
+
+
+def test_many_probabilities_refined_together(spark):
+    # Mostly distinct values with a small bound on the histogram, so every
+    # probability goes through several bracket rounds side by side.
+    rnd = random.Random(3)
+    values = [rnd.uniform(-50.0, 5000.0) for _ in range(4000)] + [12.5] * 300
+    probs = [0.0, 0.01, 0.0101, 0.25, 0.5, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(frame(spark, values), "revenue", probs, max_distinct=30, accuracy=50)
+    assert got.n == len(values)
+    assert got.values == pytest.approx([brute(values, p) for p in probs], rel=0, abs=0)
