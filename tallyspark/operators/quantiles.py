@@ -13,7 +13,8 @@ single task, which breaks down once a column has billions of distinct values.
 3. Otherwise each target rank is bracketed by two sketch values, the bracket is
    verified with exact counts, and the search repeats inside the bracket until
    few enough distinct values remain for step 2. Each round shrinks the
-   candidate set by about the sketch accuracy.
+   candidate set by about the sketch accuracy, and refines the brackets of all
+   target ranks in the same two passes.
 
 The interpolation follows the usual linear rule on 0-based ranks: with values
 sorted as ``v0 .. v(n-1)``, the p-quantile is at rank ``r = p * (n - 1)`` and
