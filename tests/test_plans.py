@@ -86,3 +86,11 @@ def test_segment_drift_counts_map_side(spark, small_dir):
     text = plan_text(profiling.customer_segment_drift(spark, small_dir))
     assert "partial_count(1)" in text
     assert "SortAggregate" not in text
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
+    assert scans == ["ReadSchema: struct<customer_id:string,customer_segment:string,ingest_seq:bigint>"]
+
+
+def test_returns_summary_collapses_copies_with_a_hash_aggregate(spark, small_dir):
+    text = plan_text(profiling.returns_summary(spark, small_dir))
+    assert "SortAggregate" not in text
+    assert "LessThan(revenue,0.0)" in text
