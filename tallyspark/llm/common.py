@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import os
 import shutil
@@ -40,6 +41,16 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of finished plans now.
+
+    Spark deletes them when the driver's JVM collects the plans, which may be
+    much later on a driver with a large heap.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def bucket_count(total: int, per_bucket: int) -> int:
     """How many buckets of about ``per_bucket`` units hold ``total`` units."""
     return max(1, math.ceil(total / per_bucket))

@@ -14,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
+_BYTES_AT_ONCE = 6_000_000
 _PLACE = np.uint64((1 << 31) - 1)
-_COLUMNS = ("symbols", "names", "lengths", "marks", "classes", "docs", "starts")
+_COLUMNS = ("content", "lengths", "marks", "classes", "docs", "starts")
 _SENT = "bucket long, " + ", ".join(f"{name} binary" for name in _COLUMNS)
 _RANGES = "id long, start long, stop long"
 
@@ -47,12 +49,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(31))) * MIX
 
 
+def gram_order(values: np.ndarray) -> np.ndarray:
+    """What decides between the grams of a window, from eight bytes or their hash; the leftmost of equal ones counts."""
+    return mixed(values) & ~_PLACE
+
+
 def spread_out(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``start, start + 1, ...`` of every range, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)]) for base in (_BASE, inverse))
@@ -113,68 +120,80 @@ def _packed(values: np.ndarray) -> bytes:
 
 
 def _unpacked(value: bytes) -> np.ndarray:
-    values = np.frombuffer(zstandard.decompress(value[1:]), value[:1].decode())
-    return values.astype(np.int64) if values.dtype == np.int32 else values
+    return np.frombuffer(zstandard.decompress(value[1:]), value[:1].decode()).astype(np.int64)
+
+
+class Reading(NamedTuple):
+    """Texts as symbols: their hashes or values, the number of each text's, and the bytes of given ranges of them."""
+
+    symbols: np.ndarray
+    sizes: np.ndarray
+    content: Callable[[np.ndarray, np.ndarray], bytes]
 
 
 class Rules(NamedTuple):
     """How an operator reads symbols and judges segments.
 
-    ``read`` turns a batch of texts into symbols and the number of symbols by
-    document; ``grams`` hashes the symbols from each position on. ``combine``
-    gets, for the segments of one part of the input, each occurrence's class and
-    document and the number of classes, and returns a mark for each class and
-    which occurrences are decided already: all their windows go. ``judge`` gets
-    the segments of a bucket and returns the ranges to remove.
+    ``read`` turns texts into symbols and ``restore`` the bytes of a range back
+    into them; ``grams`` hashes the symbols from each position on, and
+    ``hashes`` those of whole ranges. ``combine`` gets, for the segments of one
+    part of the input, each occurrence's class and document and the number of
+    classes, and returns a mark for each class and which occurrences are decided
+    already: all their windows go. ``judge`` gets the segments of a bucket and
+    returns the ranges to remove.
     """
 
     window: int
     part: int
-    read: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    read: Callable[[list[bytes]], Reading]
+    restore: Callable[[bytes], np.ndarray]
     grams: Callable[[np.ndarray], np.ndarray]
+    hashes: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
     combine: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
     judge: Callable[[Segments], pa.Table]
 
 
-def _send(symbols: np.ndarray, stops: np.ndarray, ids: np.ndarray, offsets: np.ndarray, rules: Rules, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the buckets, from one part of the input. ``ids`` and ``offsets`` tell each position's document and place in it."""
+def _send(
+    reading: Reading, at: int, stops: np.ndarray, ids: np.ndarray, offsets: np.ndarray, rules: Rules, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows for the buckets, from one part of the input that begins at symbol ``at``.
+
+    ``stops``, ``ids`` and ``offsets`` tell each position's end of document,
+    document and place in it.
+    """
+    symbols = reading.symbols[at : at + len(ids)]
     first, windows, key = shared_minimisers(rules.grams(symbols), len(symbols), stops, rules.window)
     if not len(first):
         return
     lengths = windows + rules.window - 1
-    hashes = range_hashes(mixed(symbols.astype(np.uint64) + np.uint64(1)), first, first + lengths) + lengths.astype(np.uint64)
+    hashes = rules.hashes(symbols, first, first + lengths) + lengths.astype(np.uint64)
     _, one, classes = np.unique(hashes, return_index=True, return_inverse=True)
     docs, starts = ids[first], offsets[first]
     marks, settled = rules.combine(classes, docs, len(one))
     bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket[one], kind="stable")
+    number = np.empty(len(one), np.int64)
+    number[order] = np.arange(len(one))
+    one, marks = one[order], marks[order]
     where = bucket[one]
-    order = np.argsort(where, kind="stable")
-    renumbered = np.empty(len(one), np.int64)
-    renumbered[order] = np.arange(len(one))
-    one, where, marks = one[order], where[order], marks[order]
-    flat = symbols[spread_out(first[one], lengths[one])]
-    ends = np.r_[0, np.cumsum(lengths[one])]
-    open_at = np.flatnonzero(~settled)
-    open_at = open_at[np.argsort(renumbered[classes[open_at]], kind="stable")]
-    open_class = renumbered[classes[open_at]]
+    still_open = np.flatnonzero(~settled)
+    still_open = still_open[np.argsort(number[classes[still_open]], kind="stable")]
+    owner = number[classes[still_open]]
     edges = np.flatnonzero(np.r_[True, where[1:] != where[:-1], True])
-    owned = np.searchsorted(open_class, edges)
+    owned = np.searchsorted(owner, edges)
     rows = []
     for k in range(len(edges) - 1):
-        a, b = edges[k], edges[k + 1]
-        own = open_at[owned[k] : owned[k + 1]]
-        content, names = flat[ends[a] : ends[b]], np.empty(0, np.uint64)
-        if content.dtype == np.uint64:
-            names, content = np.unique(content, return_inverse=True)
-            content = content.astype(np.uint16 if len(names) <= 1 << 16 else np.uint32)
-        values = content, names, lengths[one[a:b]], marks[a:b], open_class[owned[k] : owned[k + 1]] - a, docs[own], starts[own]
-        rows.append((int(where[a]), *map(_packed, values)))
+        own = one[edges[k] : edges[k + 1]]
+        occurs = slice(owned[k], owned[k + 1])
+        content = zstandard.compress(reading.content(at + first[own], lengths[own]), 3)
+        places = still_open[occurs]
+        values = lengths[own], marks[edges[k] : edges[k + 1]], owner[occurs] - edges[k], docs[places], starts[places]
+        rows.append((int(where[edges[k]]), content, *map(_packed, values)))
     if settled.any():
         done = merged_ranges(docs[settled], starts[settled], (starts + lengths)[settled])
+        doc, start, stop = (done.column(name).to_numpy() for name in ("id", "start", "stop"))
         none = np.empty(0, np.int64)
-        columns = (done.column(name).to_numpy() for name in ("id", "start", "stop"))
-        doc, start, stop = columns
-        rows.append((int(key[0] >> np.uint64(20)) % buckets, *map(_packed, (none.astype(np.uint8), none, none, stop, none, doc, start))))
+        rows.append((int(bucket[0]), b"", *map(_packed, (none, stop, none, doc, start))))
     yield pa.RecordBatch.from_pylist([dict(zip(("bucket", *_COLUMNS), row, strict=True)) for row in rows])
 
 
@@ -187,38 +206,45 @@ def repeated_ranges(docs: DataFrame, rules: Rules, buckets: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols, sizes = rules.read(batch.column("text"))
-            names, ends = batch.column("id").to_numpy(), np.cumsum(sizes)
-            for at in range(0, len(symbols), rules.part):
-                stop = min(at + rules.part + rules.window - 1, len(symbols))
-                low, high = np.searchsorted(ends, [at, stop - 1], side="right")
-                inside = np.diff(np.r_[at, np.minimum(ends[low : high + 1], stop)])
-                doc = np.repeat(np.arange(low, high + 1), inside)
-                yield from _send(symbols[at:stop], ends[doc] - at, names[doc], np.arange(at, stop) - (ends - sizes)[doc], rules, buckets)
+            bytes_before = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // _BYTES_AT_ONCE
+            edges = np.flatnonzero(np.r_[True, bytes_before[1:] != bytes_before[:-1], True]) if len(batch) else [0]
+            for low_row, high_row in zip(edges[:-1], edges[1:], strict=True):
+                rows = batch.slice(low_row, high_row - low_row)
+                reading = rules.read(rows.column("text").to_pylist())
+                names, ends = rows.column("id").to_numpy(), np.cumsum(reading.sizes)
+                for at in range(0, len(reading.symbols), rules.part):
+                    stop = min(at + rules.part + rules.window - 1, len(reading.symbols))
+                    low, high = np.searchsorted(ends, [at, stop - 1], side="right")
+                    inside = np.diff(np.r_[at, np.minimum(ends[low : high + 1], stop)])
+                    doc = np.repeat(np.arange(low, high + 1), inside)
+                    offsets = np.arange(at, stop) - (ends - reading.sizes)[doc]
+                    yield from _send(reading, at, ends[doc] - at, names[doc], offsets, rules, buckets)
 
     def judge(table: pa.Table) -> pa.Table:
         found, settled = [], []
-        for row in zip(*(table.column(name).to_pylist() for name in _COLUMNS), strict=True):
-            symbols, names, lengths, marks, classes, ids, starts = map(_unpacked, row)
+        for content, *values in zip(*(table.column(name) for name in _COLUMNS), strict=True):
+            lengths, marks, classes, ids, starts = (_unpacked(value.as_py()) for value in values)
             if len(lengths):
-                found.append((names[symbols] if len(names) else symbols, lengths, marks, classes, ids, starts))
+                found.append((rules.restore(zstandard.decompress(content.as_py())), lengths, marks, classes, ids, starts))
             else:
                 settled.append((ids, starts, marks))
-        parts = [pa.table(dict(zip(("id", "start", "stop"), map(np.concatenate, zip(*settled, strict=True)), strict=True)))] if settled else []
+        parts = [merged_ranges(*map(np.concatenate, zip(*settled, strict=True)))] if settled else []
         if found:
             shift = np.cumsum([0, *(len(part[1]) for part in found[:-1])])
             found = [(*part[:3], part[3] + more, *part[4:]) for part, more in zip(found, shift, strict=True)]
-            parts.append(rules.judge(Segments(*map(np.concatenate, zip(*found, strict=True)))))
+            segments = Segments(*map(np.concatenate, zip(*found, strict=True)))
+            del found
+            parts.append(rules.judge(segments))
         return pa.concat_tables(parts)
 
     return docs.select("id", "text").mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(judge, _RANGES)
 
 
-def distinct_segments(segments: Segments) -> tuple[Segments, np.ndarray]:
+def distinct_segments(segments: Segments, hashes_of: Callable) -> tuple[Segments, np.ndarray]:
     """Segments from several parts with equal ones united, and each old segment's new number. Marks are left to the caller."""
     firsts = segments.firsts
-    hashes = range_hashes(mixed(segments.symbols.astype(np.uint64) + np.uint64(1)), firsts, firsts + segments.lengths)
-    _, one, number = np.unique(hashes + segments.lengths.astype(np.uint64), return_index=True, return_inverse=True)
+    hashes = hashes_of(segments.symbols, firsts, firsts + segments.lengths) + segments.lengths.astype(np.uint64)
+    _, one, number = np.unique(hashes, return_index=True, return_inverse=True)
     symbols = segments.symbols[spread_out(firsts[one], segments.lengths[one])]
     united = Segments(symbols, segments.lengths[one], segments.marks[one], number[segments.classes], segments.docs, segments.starts)
     return united, number

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, ship_package, stage
+from tallyspark.llm.common import bucket_count, release_shuffles, ship_package, stage
 from tallyspark.llm.segments import (
+    Reading,
     Rules,
     Segments,
     covered,
     distinct_segments,
     flagged_ranges,
+    gram_order,
     mixed,
     repeated_ranges,
     spread_out,
@@ -24,22 +27,29 @@ from tallyspark.llm.segments import (
 from tallyspark.sources.tables import read_table
 
 _GRAM = 8
-_BYTES_PER_BUCKET = 6_000_000
+_BYTES_PER_BUCKET = 2_500_000
 
 
-def _read_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts and the number of each text's, without a copy."""
-    _, ends, data = texts.buffers()
-    ends = np.frombuffer(ends, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data else np.empty(0, np.uint8), np.diff(ends)
+def _read_bytes(texts: list[bytes]) -> Reading:
+    symbols = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    return Reading(symbols, sizes, lambda first, lengths: symbols[spread_out(first, lengths)].tobytes())
 
 
 def _eights(symbols: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, as one number."""
+    """The eight bytes from each position on, as one number; a view that copies nothing."""
     if len(symbols) < _GRAM:
         return np.empty(0, np.uint64)
-    symbols = np.ascontiguousarray(symbols)
-    return np.ndarray(len(symbols) - _GRAM + 1, ">u8", symbols, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(symbols) - _GRAM + 1, "<u8", np.ascontiguousarray(symbols), strides=(1,))
+
+
+def _string_hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in each range, taken eight at a time."""
+    grams, total = _eights(symbols), np.zeros(len(starts), np.uint64)
+    for k in range(0, int((stops - starts).max(initial=0)), _GRAM):
+        inside = starts + k < stops
+        total = np.where(inside, mixed(total + grams[np.minimum(starts + k, stops - _GRAM)]), total)
+    return total
 
 
 def _combine(classes: np.ndarray, docs: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,37 +101,31 @@ def _worth_sorting(segments: Segments, window: int) -> np.ndarray:
     """
     grams = _eights(segments.symbols)
     firsts, counts = segments.firsts, segments.lengths - window + 1
-    hashes = mixed(grams) & ~np.uint64((1 << 31) - 1)
     reach = window - _GRAM + 1
     # All windows of a segment have one minimiser: the leftmost least hash of its first window.
     least = np.full(len(firsts), np.iinfo(np.uint64).max)
     anchor = np.zeros(len(firsts), np.int64)
     for k in range(reach):
-        here = hashes[firsts + k]
+        here = gram_order(grams[firsts + k])
         better = here < least
         least[better], anchor[better] = here[better], k
     after = (window + _GRAM + 1) // 2
     before = window - after + 1
     at = firsts + anchor
 
-    def stretch(begin: np.ndarray, size: int) -> np.ndarray:
-        total = np.zeros(len(begin), np.uint64)
-        for k in [*range(0, size - _GRAM, _GRAM), size - _GRAM]:
-            total = mixed(total + grams[begin + k])
-        return total
-
     worth = np.zeros(len(firsts), bool)
     for some, shift, size in (
         (np.flatnonzero(anchor + after <= segments.lengths), 0, after),
         (np.flatnonzero(anchor >= before), -before, before + _GRAM),
     ):
-        _, number, count = np.unique(stretch(at[some] + shift, size), return_inverse=True, return_counts=True)
+        begin = at[some] + shift
+        _, number, count = np.unique(_string_hashes(segments.symbols, begin, begin + size), return_inverse=True, return_counts=True)
         worth[some[count[number] > 1]] = True
     return worth | (counts > reach)
 
 
 def _judge(segments: Segments, window: int) -> pa.Table:
-    united, number = distinct_segments(segments)
+    united, number = distinct_segments(segments, _string_hashes)
     first_doc = np.full(len(united.lengths), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, number, segments.marks)
     counts = united.lengths - window + 1
@@ -151,10 +155,20 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     rows without an id are left out.
     """
     ship_package(docs.sparkSession)
-    rules = Rules(length, 4_000_000, _read_bytes, lambda symbols: mixed(_eights(symbols)), _combine, lambda segments: _judge(segments, length))
+    rules = Rules(
+        length,
+        4_000_000,
+        _read_bytes,
+        lambda content: np.frombuffer(content, np.uint8),
+        lambda symbols: mixed(_eights(symbols)),
+        _string_hashes,
+        _combine,
+        partial(_judge, window=length),
+    )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter("id is not null")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = stage(repeated_ranges(texts, rules, bucket_count(size, _BYTES_PER_BUCKET)), "suffix_dedup")
+    release_shuffles(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, ship_package, stage
+from tallyspark.llm.common import bucket_count, release_shuffles, ship_package, stage
 from tallyspark.llm.segments import (
+    Reading,
     Rules,
     Segments,
     covered,
@@ -26,15 +28,26 @@ from tallyspark.llm.segments import (
 from tallyspark.sources.tables import read_table
 
 _GRAM = 3
-_BYTES_PER_BUCKET = 6_000_000
+_BYTES_PER_BUCKET = 4_000_000
 
 
-def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and the number of words of each text."""
-    split = [text.as_py().split() for text in texts]
-    sizes = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = (xxhash.xxh64_intdigest(word) for words in split for word in words)
-    return np.fromiter(hashes, np.uint64, int(sizes.sum())), sizes
+def _hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _read_words(texts: list[bytes]) -> Reading:
+    """All words of the texts as 64-bit hashes; a range of them travels as its words joined by spaces."""
+    split = [text.split() for text in texts]
+    words = [word for text in split for word in text]
+    joined = b" ".join(words)
+    edges = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+
+    def content(first: np.ndarray, lengths: np.ndarray) -> bytes:
+        stops = edges[first + lengths - 1] - 1
+        starts = np.where(first > 0, edges[first - 1], 0)
+        return b" ".join([joined[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)])
+
+    return Reading(_hashed(words), np.fromiter(map(len, split), np.int64, len(split)), content)
 
 
 def _word_grams(words: np.ndarray) -> np.ndarray:
@@ -77,10 +90,13 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
     rows without an id are left out.
     """
     ship_package(docs.sparkSession)
-    rules = Rules(window, 1_000_000, _read_words, _word_grams, _combine, lambda segments: _judge(segments, window))
+    rules = Rules(
+        window, 1_000_000, _read_words, lambda content: _hashed(content.split()), _word_grams, range_hashes, _combine, partial(_judge, window=window)
+    )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter("id is not null")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = stage(repeated_ranges(texts, rules, bucket_count(size, _BYTES_PER_BUCKET)), "window_dedup")
+    release_shuffles(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +116,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
 
 
 def _judge(segments: Segments, window: int) -> pa.Table:
-    united, number = distinct_segments(segments)
+    united, number = distinct_segments(segments, range_hashes)
     copies = np.bincount(number, weights=segments.marks, minlength=len(united.lengths))
     return flagged_ranges(united, copies[united.classes] > 1, repeated_windows(united, window), window)
 
