@@ -7,6 +7,7 @@ import math
 import os
 import shutil
 import tempfile
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,10 +46,13 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let executors delete the shuffle files of finished plans now.
 
     Spark deletes them when the driver's JVM collects the plans, which may be
-    much later on a driver with a large heap.
+    much later on a driver with a large heap. The first collection frees the
+    plans, the second one the shuffles that only they held.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.7)
 
 
 def bucket_count(total: int, per_bucket: int) -> int:
