@@ -33,5 +33,5 @@ def line_revenue(
     Evaluated in double precision from left to right; the rounding goes half
     to even on the exact double value (``rint``).
     """
-    amount = _col(base_price) * _col(quantity) * (F.lit(1.0) - _col(discount_pct)) * factor
+    amount = _col(base_price).cast("double") * _col(quantity) * (F.lit(1.0) - _col(discount_pct)) * factor
     return F.lit(unit) * F.rint(amount / F.lit(unit))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.calendar import calendar_columns
 from tallyspark.operators.quantiles import exact_quantiles
 from tallyspark.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from tallyspark.session import stage
 
 UNKNOWN_CITY = "Unknown"
 MARGIN_RATE = 0.25
@@ -184,11 +185,12 @@ def clean_transactions(
     ``columns`` restricts the clean table to the columns a caller uses (all
     nineteen by default); the rows are the same either way. The percentile
     bounds are computed eagerly (a few Spark jobs over the narrow
-    deduplicated revenue) and enter the trim as literals, so the final plan is
-    one scan, one shuffle for the dedup and a filter.
+    deduplicated revenue) and enter the trim as literals. The narrow dedup is
+    written once to the shared folder; the bounds and the result both read it,
+    so the raw lines are scanned and shuffled by id only once.
     """
-    dedup = dedup_sales(raw, order_by, raw_columns_for(columns))
-    bounds = trim_bounds(dedup_sales(raw, order_by, ["transaction_id", "revenue"]), probs)
+    dedup = stage(dedup_sales(raw, order_by, raw_columns_for(columns)), "dedup")
+    bounds = trim_bounds(dedup, probs)
     clean = enrich(dedup.where(bounds.keeps()))
     if columns is not None:
         clean = clean.select(*[c for c in clean.columns if c in set(columns) | set(order_by)])

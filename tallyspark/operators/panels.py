@@ -25,6 +25,7 @@ from tallyspark.operators.shaping import (
 )
 from tallyspark.schema import ALL, MONTHS, QUARTER_VALUES, SEGMENTS, WEEKDAY_ABBR
 from tallyspark.session import checkpoint_root
+from tallyspark.session import stage
 
 
 def quarter_number(value) -> int | None:
@@ -176,13 +177,17 @@ def panel_aggregates(clean: DataFrame, category: str = ALL, channel: str = ALL,
         "customer_segment",
         "product_name",
     )
-    sets = list(_PANEL_SETS.values())
-    grouped = rows.groupingSets([[F.col(c) for c in g] for g in sets], *[F.col(c) for c in _PANEL_KEYS])
-    agg = grouped.agg(
+    sums = rows.groupBy(*_PANEL_KEYS).agg(
         F.sum(F.when(F.col("_in"), F.col("revenue"))).alias("_s"),
         F.count_if(F.col("_in")).alias("_n"),
         F.count_if(F.col("revenue") < 0).alias("_neg"),
         F.count(F.lit(1)).alias("_all"),
+    )
+    # The grouping sets copy each row once per set, so they work on the sums.
+    grouped = sums.groupingSets([[F.col(c) for c in g] for g in _PANEL_SETS.values()], *[F.col(c) for c in _PANEL_KEYS])
+    agg = grouped.agg(
+        F.sum("_s").alias("_s"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_neg", "_all")],
         F.grouping_id(*[F.col(c) for c in _PANEL_KEYS]).alias("_gid"),
     )
     names = F.lit(None).cast("string")
@@ -312,7 +317,13 @@ def quarter_options(spark) -> DataFrame:
 
 
 def filter_options(clean: DataFrame, order_by: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """The three option lists in one table, tagged by ``filter``."""
+    """The three option lists in one table, tagged by ``filter``.
+
+    Both data-driven lists come from one small aggregate of the clean table:
+    each category and channel pair with its first appearance.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in order_by])).alias("_first")
+    clean = stage(clean.groupBy("category", "channel").agg(first), "filter_options").select("category", "channel", "_first.*")
     parts = [
         category_options(clean).withColumn("filter", F.lit("category")),
         channel_options(clean, order_by).withColumn("filter", F.lit("channel")),

@@ -93,6 +93,28 @@ class _Bracket:
     searching: bool = True
 
 
+def _halve_bracket(values: DataFrame, b: _Bracket) -> dict[int, float]:
+    """Values at the adjacent ranks of a bracket that sketches cannot narrow further.
+
+    Each pass counts the rows up to the middle of the bracket and moves one end
+    to the nearest value on the side that holds the ranks, so nothing is ever
+    ranked in one task.
+    """
+    lo, hi = values.where(_bracket_filter(b.lo, b.hi)).agg(F.min("v"), F.max("v")).first()
+    while lo < hi:
+        middle = lo + (hi - lo) / 2
+        middle = middle if middle < hi else lo
+        low = F.col("v") <= F.lit(middle)
+        count, left, right = values.agg(F.count_if(low), F.max(F.when(low, F.col("v"))), F.min(F.when(~low, F.col("v")))).first()
+        if count <= b.ranks[0]:
+            lo = right
+        elif count > b.ranks[-1]:
+            hi = left
+        else:
+            return {k: left if k < count else right for k in b.ranks}
+    return {k: lo for k in b.ranks}
+
+
 def _locate_ranks(
     values: DataFrame,
     groups: Sequence[Sequence[int]],
@@ -150,6 +172,9 @@ def _locate_ranks(
             b.lo, b.hi, b.below, b.inside, b.distinct = new_lo, new_hi, new_below, new_inside, int(stats[f"d{i}"])
     for b in brackets:
         if not all(k in found for k in b.ranks):
+            if b.distinct > max_distinct:
+                found.update(_halve_bracket(values, b))
+                continue
             found.update(_select_from_histogram(values, b.ranks, b.lo, b.hi, b.below))
     return found
 

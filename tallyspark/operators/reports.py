@@ -88,14 +88,9 @@ def segment_summary(clean: DataFrame, segments: Sequence[str] = tuple(SEGMENTS))
     domain = ordered_domain(spark, "customer_segment", list(segments))
     joined = domain.join(per, "customer_segment", "left")
     missing = F.raise_error(F.concat(F.lit("segment has no rows: "), F.col("customer_segment")))
-    checked = F.when(F.col("_rows").isNull(), missing)
-    return joined.select(
-        "customer_segment",
-        "position",
-        F.coalesce(checked.cast("bigint"), F.col("orders")).alias("orders"),
-        "revenue",
-        "aov",
-    )
+    # In a filter the check runs whichever columns a caller selects.
+    complete = F.when(F.col("_rows").isNull(), missing.cast("boolean")).otherwise(F.lit(True))
+    return joined.where(complete).select("customer_segment", "position", "orders", "revenue", "aov")
 
 
 def _month_cells(value: Column, scale: float) -> list[Column]:
@@ -198,13 +193,15 @@ def report_aggregates(clean: DataFrame) -> DataFrame:
         "revenue", "transaction_id", "year", "month", day_position("date").alias("day_position"),
         "category", "customer_segment", "product_name",
     )
-    grouped = rows.groupingSets(
+    sums = rows.groupBy(*_REPORT_KEYS).agg(
+        F.sum("revenue").alias("_s"), F.count(F.lit(1)).alias("_n"), F.count("transaction_id").alias("_ids")
+    )
+    # The grouping sets copy each row once per set, so they work on the sums.
+    grouped = sums.groupingSets(
         [[F.col(c) for c in g] for g in _REPORT_SETS.values()], *[F.col(c) for c in _REPORT_KEYS]
     )
     agg = grouped.agg(
-        F.sum("revenue").alias("_s"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count("transaction_id").alias("_ids"),
+        *[F.sum(c).alias(c) for c in ("_s", "_n", "_ids")],
         F.grouping_id(*[F.col(c) for c in _REPORT_KEYS]).alias("_gid"),
     )
     names = F.lit(None).cast("string")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.calendar import day_position, month_label
 from tallyspark.operators.shaping import bounded_broadcast
 from tallyspark.schema import ALL, QUARTER_VALUES, SEGMENTS, WEEKDAY_ABBR
+from tallyspark.session import stage
 
 SLICE_KEYS = ["category", "channel", "quarter"]
 _SOURCE = ["_cat", "_ch", "_q"]
@@ -46,8 +47,12 @@ def _expand(pre: DataFrame) -> DataFrame:
 
 
 def pre_aggregate(clean: DataFrame, keys: Sequence[Column | str], measures: Sequence[Column]) -> DataFrame:
-    """Step 1: aggregate by the slice sources and ``keys``."""
-    return _with_slice_sources(clean).groupBy(*_SOURCE, *keys).agg(*measures)
+    """Step 1: aggregate by the slice sources and ``keys``.
+
+    The small result is written to the shared folder, since both the slices'
+    sums and their domain read it.
+    """
+    return stage(_with_slice_sources(clean).groupBy(*_SOURCE, *keys).agg(*measures), "slices")
 
 
 def slice_domain(pre: DataFrame) -> DataFrame:
@@ -59,8 +64,8 @@ def slice_domain(pre: DataFrame) -> DataFrame:
     lists = pre.agg(
         F.array_sort(F.collect_set("_cat")).alias("cats"), F.array_sort(F.collect_set("_ch")).alias("chans")
     )
-    dom = lists.select(F.explode(F.concat(F.array(F.lit(ALL)), F.col("cats"))).alias("category"), "chans")
-    dom = dom.select("category", F.explode(F.concat(F.array(F.lit(ALL)), F.col("chans"))).alias("channel"))
+    dom = lists.select(F.explode(F.array_distinct(F.concat(F.array(F.lit(ALL)), F.col("cats")))).alias("category"), "chans")
+    dom = dom.select("category", F.explode(F.array_distinct(F.concat(F.array(F.lit(ALL)), F.col("chans")))).alias("channel"))
     quarters = F.array(*[F.lit(q) for q in [ALL] + QUARTER_VALUES])
     return dom.select("category", "channel", F.explode(quarters).alias("quarter"))
 

@@ -13,7 +13,7 @@ from tallyspark.operators import panels, slices
 from tallyspark.plans.dashboard_job import run_dashboard
 from tallyspark.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_result, clean_table
 from tallyspark.schema import MONTHS
-from tallyspark.session import run_folder
+from tallyspark.session import run_folder, stage
 from tallyspark.sources.tables import dashboard_requests
 
 _CLEAN = f"WITH c AS ({CLEAN_TRANSACTIONS_SQL})"
@@ -255,6 +255,6 @@ def top_products_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI values of every logged dashboard request."""
-    kpis = slices.kpi_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS))
+    kpis = stage(slices.kpi_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS)), "slice_kpis")
     return slices.replay_requests(dashboard_requests(spark, data_dir), kpis)
 

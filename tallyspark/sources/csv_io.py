@@ -4,12 +4,14 @@ Options are set so that values survive the round trip: quotes inside a value
 are doubled (RFC 4180) rather than backslash-escaped, leading and trailing
 spaces are kept, a null is an empty field and an empty string is ``""``.
 Spark's reader would turn both back into null, so a quoted empty field is read
-as a marker character and mapped back to the empty string.
+as a marker character and mapped back to the empty string. Line breaks are
+written as ``\\n`` and ``\\r`` and backslashes doubled, so that every record is
+one line and large files can be read in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,10 +30,27 @@ _COMMON = {
 }
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _one_line(text: Column) -> Column:
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
+
+
+def _all_lines(text: Column) -> Column:
+    parts = F.split(text, r"\\\\", -1)  # at doubled backslashes
+    parts = F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder at ``path``, replacing what was there."""
     (
-        df.write.mode("overwrite")
+        df.withColumns({name: _one_line(F.col(name)) for name in _text_columns(df)})
+        .write.mode("overwrite")
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -50,14 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("enforceSchema", "false")
         .csv(path)
     )
-    restore = {
-        f.name: F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
-        for f in schema.fields
-        if isinstance(f.dataType, T.StringType)
-    }
-    return df.withColumns(restore) if restore else df
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV folder, letting Spark infer column types (one extra pass)."""
-    return spark.read.options(**_COMMON).option("inferSchema", "true").csv(path)
+    empty = F.lit(_EMPTY_MARK)
+    return df.withColumns(
+        {name: F.when(F.col(name) == empty, F.lit("")).otherwise(_all_lines(F.col(name))) for name in _text_columns(df)}
+    )

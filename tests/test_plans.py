@@ -7,7 +7,11 @@ import io
 
 import pytest
 
+from tallyspark.operators import cleaning as operators
+from tallyspark.operators import panels
+from tallyspark.operators import reports as reports_operators
 from tallyspark.queries import audits, cleaning, dashboard, landing, profiling, reports, synth
+from tallyspark.sources.tables import raw_transactions
 
 QUERIES = {
     "dedup_sales": cleaning.dedup_sales,
@@ -51,13 +55,28 @@ def test_plan_has_no_python_or_pair_joins(spark, small_dir, name):
         assert op not in text, (name, op)
 
 
-def test_top_products_scan_is_pruned_and_filtered(spark, small_dir):
-    text = plan_text(dashboard.top_products_table(spark, small_dir))
+def test_narrow_dedup_scan_is_pruned_and_filtered(spark, small_dir):
+    raw = raw_transactions(spark, small_dir)
+    text = plan_text(operators.dedup_sales(raw, ("ingest_seq",), ["transaction_id", "revenue", "product_name"]))
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema:")]
     assert scans and all("customer_id" not in s and "discount_pct" not in s for s in scans)
     assert "GreaterThanOrEqual(revenue,0.0)" in text
 
 
+@pytest.mark.parametrize("name", ["top_products_table", "dashboard_all_slices", "heatmap_all_slices", "channel_options"])
+def test_clean_table_is_not_deduplicated_again(spark, small_dir, name):
+    text = plan_text(QUERIES[name](spark, small_dir))
+    assert "WindowGroupLimit" not in text and "hashpartitioning(transaction_id" not in text
+
+
+@pytest.mark.parametrize("aggregates", [panels.panel_aggregates, reports_operators.report_aggregates])
+def test_grouping_sets_copy_aggregated_rows_only(spark, small_dir, aggregates):
+    lines = plan_text(aggregates(cleaning.clean_table(spark, small_dir))).splitlines()
+    tree = lines[: next(i for i, line in enumerate(lines) if line.startswith("(1)"))]
+    expand = next(i for i, line in enumerate(tree) if "Expand" in line)
+    assert any("HashAggregate" in line for line in tree[expand:])
+
+
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
     text = plan_text(cleaning.dedup_sales(spark, small_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
