@@ -12,18 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import stage
 from tallyspark.llm.language_id import UNDETERMINED, predict_languages, train_language_model
 from tallyspark.llm.mixing import mix_documents
 from tallyspark.llm.packing import pack_documents
 from tallyspark.llm.secrets import find_secrets, redact
 from tallyspark.llm.simhash import near_duplicates
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents written in a language, and fill in a missing ``lang``."""
-    known = predict_languages(docs, train_language_model(docs), keep=docs.columns).filter(F.col("lang_pred") != UNDETERMINED)
+    """Keep the documents written in a language, which excludes those without letters, and fill in a missing ``lang``."""
+    found = predict_languages(docs, train_language_model(docs), keep=docs.columns)
+    known = found.filter((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import column_values, ship_package, stage
+from tallyspark.llm.common import column_values, ship_package
 from tallyspark.llm.vectors import directions, matrix, usable
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _ROWS_PER_SLICE = 4000

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, runs, ship_package, stage
+from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, runs, ship_package
 from tallyspark.llm.vectors import directions, matrix, usable
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _ROWS_PER_BUCKET = 20_000

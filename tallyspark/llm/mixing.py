@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, stage
+from tallyspark.llm.common import bucket_count
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"

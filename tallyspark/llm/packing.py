@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, column_values, ship_package, stage
+from tallyspark.llm.common import bucket_count, column_values, ship_package
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 #: How the vocabulary's byte-pair merges see a text: contractions, words, numbers, other signs and spaces.

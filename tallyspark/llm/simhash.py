@@ -11,7 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, runs, ship_package, stage
+from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, runs, ship_package
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))

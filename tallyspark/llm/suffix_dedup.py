@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, release_shuffles, ship_package, stage
+from tallyspark.llm.common import bucket_count, release_shuffles, ship_package
 from tallyspark.llm.segments import (
     Reading,
     Rules,
@@ -24,6 +24,7 @@ from tallyspark.llm.segments import (
     spread_out,
     with_ranges,
 )
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _GRAM = 8
