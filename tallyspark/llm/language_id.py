@@ -30,7 +30,6 @@ FAMILIES = {
 
 _WIDTH = 4096
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -141,7 +140,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
         for batch in batches:
             lang, score = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
             texts = batch.column(0).to_pylist()
-            known = [k for k, text in enumerate(texts) if text and _LETTER.search(text) and model.families[0]]
+            known = [k for k, text in enumerate(texts) if text and any(map(str.isalpha, text)) and model.families[0]]
             for at in range(0, len(known), 500):
                 some = known[at : at + 500]
                 lang[some], score[some] = classify([texts[k] for k in some])

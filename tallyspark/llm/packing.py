@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,30 @@ from tallyspark.sources.tables import read_table
 #: How the vocabulary's byte-pair merges see a text: contractions, words, numbers, other signs and spaces.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
+#: Runs of white space so long that matching the split rule would run out of stack.
+_LONG_GAP = regex.compile(r"(?<!\p{White_Space})\p{White_Space}{500000,}+")
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _TOKENS_PER_MERGE = 4_000_000
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(ranks_path: str) -> tiktoken.Encoding:
-    """Byte-level BPE tokenizer from a file of base64 tokens and their ids."""
+def load_tokenizer(ranks_path: str) -> Callable[[str], list[int]]:
+    """Byte-level BPE tokenizer, from text to ids, from a file of base64 tokens and their ids."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
+    special = {_END_OF_TEXT: len(ranks)}
+    split = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    whole = tiktoken.Encoding("gap", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text) if len(text) >= 500_000 else ():
+            end = gap.end() - (gap.end() < len(text))  # the last space belongs to the word after it
+            ids += split.encode(text[at : gap.start()], allowed_special="all") + whole.encode(text[gap.start() : end])
+            at = end
+        return ids + split.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 class _Windows:
@@ -118,14 +133,14 @@ def pack_documents(
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(ranks_path)
+        encode = load_tokenizer(ranks_path)
         windows = _Windows(capacity, most_open, slack, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 done = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    ids = tokenizer.encode(text.as_py() or "", allowed_special="all")
+                    ids = encode(text.as_py() or "")
                     ids.append(end_id)
                     for window in windows.put(doc_id, np.array(ids, np.uint32)):
                         done += window

@@ -15,7 +15,7 @@ import corpus_pipeline
 from tallyspark.llm.chat import escape, format_conversations, read_back, unescape
 from tallyspark.llm.language_id import predict_languages, train_language_model
 from tallyspark.llm.mixing import mix_documents
-from tallyspark.llm.packing import pack_documents
+from tallyspark.llm.packing import load_tokenizer, pack_documents
 from tallyspark.llm.secrets import KINDS, find_secrets, redact
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -26,7 +26,7 @@ def test_languages_of_held_out_texts(spark):
     endings = {"en": "the ing tion with", "de": "der ung keit nicht", "fr": "les eaux ment dans", "es": "los ción dad para"}
     rng = random.Random(4)
     rows = [(k, " ".join(rng.choice("abcdelmnorst") + rng.choice(endings[lang].split()) for _ in range(40)), lang) for k, lang in enumerate(list(endings) * 60)]
-    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 34 !", "de"), (902, "", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 34 !", "de"), (902, "", None), (903, "½ ² ③", None)], "doc_id long, text string, lang string")
     model = train_language_model(docs.filter("doc_id % 3 <> 1"))
     got = predict_languages(docs, model, keep=["doc_id", "lang"]).collect()
     held_out = [row.lang == row.lang_pred for row in got if row.doc_id < 900 and row.doc_id % 3 == 1]
@@ -50,6 +50,12 @@ def test_packing_is_an_exact_round_trip(corpus, no_documents):
     assert pack_documents(no_documents, RANKS).count() == 0
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_100_000 + "b", "é" + "\n" * 600_000 + "\t" * 600_000, " " * 500_000 + "x " + " " * 499_999 + "y"])
+def test_long_white_space_is_tokenised_exactly(text):
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert load_tokenizer(RANKS)(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_comes_near_its_targets(corpus, no_documents):
     rows = mix_documents(corpus).toPandas().merge(corpus.select("doc_id", "source").toPandas(), on="doc_id")
     assert (rows.taken <= 2 * rows["size"]).all() and rows.taken.sum() == pytest.approx(1.5 * rows["size"].sum(), rel=0.3)
