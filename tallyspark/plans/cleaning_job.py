@@ -7,6 +7,8 @@ Outputs under ``out_dir`` (Parquet folders, each replaced on a rerun):
 * ``stage/dedup``, the deduplicated sales before the trim
 * ``clean``, the nineteen-column clean table
 * ``report/outliers``, ``report/summary``
+* ``filter_options``, the choices of the dashboard's filters. They are the same
+  for every choice, and only here is the order of delivery known that sorts them
 
 The deduplicated sales are written once; the percentile bounds (which read
 only the revenue column) and the clean table are computed from that stage
@@ -25,9 +27,9 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import profiling
+from tallyspark.operators import panels, profiling
 from tallyspark.operators.cleaning import (
     DELIVERY_ORDER,
     TrimBounds,
@@ -37,6 +39,8 @@ from tallyspark.operators.cleaning import (
     trim_bounds,
 )
 from tallyspark.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from tallyspark.sources.csv_io import write_csv
+from tallyspark.sources.raw_csv import LINE_ORDER, read_csv_export
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -100,6 +104,23 @@ def run_cleaning(
         spark = raw.sparkSession
         outliers = spark.createDataFrame([(bounds.n - clean_rows,)], "outliers_removed bigint")
         reports = {"outliers": outliers, "summary": profiling.clean_summary(clean)}
-        write_tables({os.path.join("report", name): table for name, table in reports.items()}, out_dir)
+        tables = {os.path.join("report", name): table for name, table in reports.items()}
+        tables["filter_options"] = panels.filter_options(dedup.where(bounds.keeps()), order_by)
+        write_tables(tables, out_dir)
         profiles.result()
     return CleaningRun(out_dir=out_dir, returns=returns, clean=clean, bounds=bounds)
+
+
+def run_csv_cleaning(spark: SparkSession, csv_path: str, out_dir: str, multi_line: bool = False) -> CleaningRun:
+    """Clean plain CSV files: the first line of an id, in file order, survives.
+
+    The typed lines are written to ``stage/raw`` first, so the text is parsed once.
+    """
+    raw = write_table(read_csv_export(spark, csv_path, multi_line), os.path.join(out_dir, "stage", "raw"))
+    return run_cleaning(raw, out_dir, order_by=LINE_ORDER)
+
+
+def export_csv(run: CleaningRun) -> None:
+    """Write the returns and the clean table as headed CSV folders too: ``csv/returns`` and ``csv/clean``."""
+    write_csv(run.returns, os.path.join(run.out_dir, "csv", "returns"))
+    write_csv(run.clean, os.path.join(run.out_dir, "csv", "clean"))

@@ -22,6 +22,9 @@ from tallyspark.sources.csv_io import read_csv
 from tallyspark.sources.landing import is_number
 from tallyspark.schema import RAW_COLUMNS
 
+#: Columns that order the lines of plain CSV files as they stand there.
+LINE_ORDER = ("file_path", "file_start", "file_row")
+
 
 def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -50,3 +53,29 @@ def read_raw_csv(spark: SparkSession, path: str, extra_columns: tuple[tuple[str,
     text = read_csv(spark, path, text_schema(names))
     typed = type_raw_text(text)
     return typed.withColumns({name: F.col(name).cast(kind) for name, kind in extra_columns})
+
+
+def read_csv_export(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read raw lines from plain headed CSV files and type them, with their place in the files.
+
+    The header names the raw columns in any order, the same in all files;
+    further columns are ignored and an empty field is missing, quoted or not.
+    The ``LINE_ORDER`` columns tell the order of delivery: files by name, and
+    lines as they stand. A large file is read in parts; rows are numbered in
+    order within a part, and parts are ordered by where they start.
+    ``multi_line`` accepts line breaks inside quotes, but reads each file in
+    one task.
+    """
+    text = (
+        spark.read.option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("encoding", "UTF-8")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
+        .option("multiLine", str(multi_line).lower())
+        .csv(path)
+    )
+    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return type_raw_text(text.select(*RAW_COLUMNS, *[col.alias(name) for col, name in zip(place, LINE_ORDER, strict=True)]))

@@ -6,19 +6,21 @@ folder. Exactly-once output rests on two properties of Structured Streaming:
 the offsets of batch N are logged in the checkpoint before the batch runs, so
 a restart replays batch N with the same files; and every write of batch N goes
 to its own ``batch_id=N`` folder in overwrite mode, so a replay replaces its
-earlier attempt instead of adding to it.
+earlier attempt instead of adding to it. Bases and snapshots get a new folder
+each, which readers see once it is complete.
 
 Tables (under ``table_dir``):
 
 * ``returns``: every arriving return line, appended per batch.
 * ``sales``: each batch's sales, reduced to the first line per transaction
-  id within the batch. The deduplicated table is read through
-  ``dedup_table``, which keeps the first line per id across all batches (an
-  upsert resolved on read), so a late line with a smaller ingest_seq wins
-  whatever its arrival order, and no line is dropped for lateness.
-* ``clean``: a snapshot per refresh, ``version=N``, computed from the current
-  deduplicated sales with percentile bounds over all sales seen. The newest
-  complete snapshot is the clean table; reading it refreshes it first when a
+  id within the batch.
+* ``base``: the first line per id over all batches up to a number. A new base
+  is written when as many batches came since as the last one covers, so the
+  work stays in proportion to the arriving lines. ``dedup_table`` resolves the
+  base and the batches after it on read: a late line with a smaller ingest_seq
+  wins whatever its arrival order, and no line is dropped for lateness.
+* ``clean``: snapshots with percentile bounds over all sales seen, written on
+  request or on a schedule. Reading the clean table refreshes it first when a
   newer sales batch exists.
 * ``typed`` and ``quarantine`` for the CSV feed, per batch.
 """
@@ -26,11 +28,11 @@ Tables (under ``table_dir``):
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -45,11 +47,9 @@ from tallyspark.operators.cleaning import (
 from tallyspark.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from tallyspark.sources import landing
 
-BATCH_COLUMN = "batch_id"
-
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
-    return os.path.join(root, name, f"{BATCH_COLUMN}={batch_id}")
+    return os.path.join(root, name, f"batch_id={batch_id}")
 
 
 def _read_batches(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
@@ -62,36 +62,40 @@ def _read_batches(spark: SparkSession, root: str, name: str, schema: StructType)
     return spark.read.schema(schema).parquet(path)
 
 
-def _complete_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers N of the ``prefix=N`` folders under ``root`` that a finished write left."""
+def _complete_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folders ``name=N`` or ``name=N.run`` under ``root`` that a finished write left, by N."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
+    found = {}
     if fs.exists(path):
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith(prefix + "=") and fs.exists(done):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+            if "=" in name and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found[int(name.split("=", 1)[1].split(".")[0])] = os.path.join(root, name)
+    return found
 
 
 @dataclass
 class TransactionStreamTables:
     """The tables one raw-transaction stream maintains under ``table_dir``.
 
-    ``refresh_every`` sets how many batches pass between clean snapshots; a
-    snapshot costs a pass over all sales seen, so large deployments refresh
-    less often. Reading the clean table refreshes it first when a newer sales
-    batch exists, so a reader never sees a stale table.
+    ``refresh_every`` sets how many batches pass between clean snapshots; with
+    0 the stream writes none and ``clean_table`` makes one when it is read. A
+    snapshot costs a pass over all sales seen. ``compact_after`` is the least
+    number of batches between two bases. Of the bases and snapshots that this
+    object wrote, the newest ``keep_versions`` stay: a table that was read
+    remains valid until that many newer ones are written.
     """
 
     spark: SparkSession
     table_dir: str
     raw_schema: StructType
     order_by: Sequence[str] = DELIVERY_ORDER
-    refresh_every: int = 1
+    refresh_every: int = 0
+    compact_after: int = 8
+    keep_versions: int = 2
+    _written: dict[str, list[str]] = field(default_factory=dict, repr=False)
 
     def _sales_schema(self) -> StructType:
         probe = self.spark.createDataFrame([], self.raw_schema)
@@ -100,13 +104,30 @@ class TransactionStreamTables:
     def _returns_schema(self) -> StructType:
         return split_returns(self.spark.createDataFrame([], self.raw_schema)).schema
 
+    def _folders(self, name: str) -> dict[int, str]:
+        return _complete_folders(self.spark, os.path.join(self.table_dir, name))
+
+    def _publish(self, df: DataFrame, name: str, version: int) -> DataFrame:
+        """Write ``df`` to a new folder of table ``name`` and remove the oldest one written here beyond ``keep_versions``."""
+        path = os.path.join(self.table_dir, name, f"version={version}.{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        written = self._written.setdefault(name, [])
+        written.append(path)
+        if len(written) > self.keep_versions:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch: append its returns and sales, then refresh the clean snapshot when due."""
+        """Apply one micro-batch: write its returns and sales, then a new base or clean snapshot when due."""
         split_returns(batch).write.mode("overwrite").parquet(_batch_path(self.table_dir, "returns", batch_id))
         dedup_sales(batch, self.order_by).write.mode("overwrite").parquet(
             _batch_path(self.table_dir, "sales", batch_id)
         )
-        if (batch_id + 1) % max(self.refresh_every, 1) == 0:
+        covered = max(self._folders("base"), default=-1) + 1
+        if batch_id + 1 - covered >= max(self.compact_after, covered):
+            self.compact(batch_id)
+        if self.refresh_every and (batch_id + 1) % self.refresh_every == 0:
             self.refresh_clean(batch_id)
 
     def returns_table(self) -> DataFrame:
@@ -114,28 +135,38 @@ class TransactionStreamTables:
 
     def dedup_table(self) -> DataFrame:
         """One sales row per transaction id: the first delivered across all batches."""
-        sales = _read_batches(self.spark, self.table_dir, "sales", self._sales_schema())
-        return first_per_key(sales, "transaction_id", list(self.order_by))
-
-    def refresh_clean(self, version: int) -> None:
-        """Write clean snapshot ``version`` from the current deduplicated sales."""
-        dedup = self.dedup_table()
-        bounds = trim_bounds(dedup)
-        clean = enrich(dedup.where(bounds.keeps())).select(*CLEAN_COLUMNS)
-        clean.write.mode("overwrite").parquet(os.path.join(self.table_dir, "clean", f"version={version}"))
+        return self._first_sales(max(self._folders("sales"), default=-1))
+
+    def _first_sales(self, last: int) -> DataFrame:
+        """The first line per id of all batches up to number ``last``."""
+        bases = {n: path for n, path in self._folders("base").items() if n <= last}
+        covered = max(bases, default=-1)
+        newer = [path for n, path in self._folders("sales").items() if covered < n <= last]
+        paths = newer + ([bases[covered]] if bases else [])
+        if not paths:
+            return self.spark.createDataFrame([], self._sales_schema())
+        sales = self.spark.read.schema(self._sales_schema()).parquet(*paths)
+        return first_per_key(sales, "transaction_id", list(self.order_by)) if newer else sales
+
+    def compact(self, last: int) -> DataFrame:
+        """Write the first line per id of all batches up to ``last`` as the new base, unless it exists."""
+        sales = self._first_sales(last)
+        return sales if last in self._folders("base") else self._publish(sales, "base", last)
+
+    def refresh_clean(self, last: int) -> DataFrame:
+        """Write and return a clean snapshot of all batches up to ``last``."""
+        dedup = self.compact(last)
+        clean = enrich(dedup.where(trim_bounds(dedup).keeps())).select(*CLEAN_COLUMNS)
+        return self._publish(clean, "clean", last)
 
     def clean_table(self) -> DataFrame:
         """The clean table as of the newest sales batch (refreshed first if it is behind)."""
-        root = os.path.join(self.table_dir, "clean")
-        versions = _complete_versions(self.spark, root, "version")
-        batches = _complete_versions(self.spark, os.path.join(self.table_dir, "sales"), BATCH_COLUMN)
-        if batches and (not versions or versions[-1] < batches[-1]):
-            self.refresh_clean(batches[-1])
-            versions.append(batches[-1])
-        if not versions:
-            probe = self.spark.createDataFrame([], self._sales_schema())
-            return enrich(probe.where(F.lit(False))).select(*CLEAN_COLUMNS)
-        return self.spark.read.parquet(os.path.join(root, f"version={versions[-1]}"))
+        last, snapshots = max(self._folders("sales"), default=-1), self._folders("clean")
+        if last < 0:
+            return enrich(self._first_sales(last)).select(*CLEAN_COLUMNS)
+        if max(snapshots, default=-1) < last:
+            return self.refresh_clean(last)
+        return self.spark.read.parquet(snapshots[max(snapshots)])
 
 
 def start_transaction_stream(
@@ -146,7 +177,7 @@ def start_transaction_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    refresh_every: int = 1,
+    refresh_every: int = 0,
 ) -> tuple[StreamingQuery, TransactionStreamTables]:
     """Start the incremental cleaning stream over Parquet files arriving in ``source_dir``."""
     tables = TransactionStreamTables(spark, table_dir, source_schema, refresh_every=refresh_every)

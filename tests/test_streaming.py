@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
+from fixtures import raw_frame, raw_row
 from pyspark.sql import functions as F
 
 from tallyspark.operators import cleaning
 from tallyspark.schema import CLEAN_COLUMNS, LOADED_RAW_SCHEMA, RAW_COLUMNS
 from tallyspark.sources import landing
 from tallyspark.sources.tables import landing_lines, raw_transactions
-from tallyspark.streaming.incremental import start_landing_stream, start_transaction_stream
+from tallyspark.streaming.incremental import TransactionStreamTables, start_landing_stream, start_transaction_stream
 
 
 def _same(a, b):
@@ -68,3 +69,24 @@ def test_landing_stream_whole_files(spark, small_dir, scratch_dir):
     typed, quarantine = landing.ingest(lines.select(*schema.fieldNames()))
     assert _same(tables.typed_table(), typed)
     assert _same(tables.quarantine_table(), quarantine)
+
+
+def test_base_follows_the_batches_and_old_snapshots_go(spark, scratch_dir):
+    empty = raw_frame(spark, [])
+    tables = TransactionStreamTables(spark, scratch_dir, empty.schema, compact_after=2)
+    assert tables.clean_table().count() == tables.dedup_table().count() == 0
+    for batch in range(5):
+        # T0 comes with every batch, each time as an earlier delivery than before.
+        rows = [raw_row(100 - batch, "T0", "2023-01-02", 1000.0 * batch), raw_row(200 + batch, f"T{batch + 1}", "2023-01-03", 5000.0)]
+        tables.write_batch(raw_frame(spark, rows), batch)
+        assert not os.path.exists(os.path.join(scratch_dir, "clean"))
+        first = {row.transaction_id: row.ingest_seq for row in tables.dedup_table().collect()}
+        assert first == {"T0": 100 - batch} | {f"T{k + 1}": 200 + k for k in range(batch + 1)}
+    bases = sorted(name.split(".")[0] for name in os.listdir(os.path.join(scratch_dir, "base")))
+    assert bases == ["version=1", "version=3"]
+    tables.write_batch(raw_frame(spark, rows), 4)  # the last batch again, as after a restart
+    for batch in range(5, 8):
+        assert tables.clean_table().count() == tables.clean_table().count() > 0
+        tables.write_batch(raw_frame(spark, [raw_row(300 + batch, f"T{batch + 1}", "2023-01-04", 5000.0)]), batch)
+    assert tables.clean_table().where("transaction_id = 'T8'").count() == 1
+    assert len(os.listdir(os.path.join(scratch_dir, "clean"))) == 2
