@@ -179,6 +179,43 @@ def _locate_ranks(
     return found
 
 
+def _persisted(df: DataFrame, col: str) -> DataFrame:
+    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    return values.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _count_values(values: DataFrame) -> tuple[int, int]:
+    """Exact number of rows and estimated number of distinct values."""
+    head = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.02).alias("d")).first()
+    return int(head["n"]), int(head["d"])
+
+
+def _find_ranks(
+    values: DataFrame, groups: Sequence[Sequence[int]], n: int, distinct: int, max_distinct: int, accuracy: int
+) -> dict[int, float]:
+    """Exact values at each group of adjacent 0-based ranks."""
+    # Slack on the distinct estimate keeps the histogram within the bound.
+    if distinct * 1.1 <= max_distinct:
+        return _select_from_histogram(values, sorted({k for group in groups for k in group}), None, None, 0)
+    return _locate_ranks(values, sorted({tuple(sorted(set(group))) for group in groups}), n, distinct, max_distinct, accuracy)
+
+
+def values_at_ranks(
+    df: DataFrame,
+    col: str,
+    ranks: Sequence[int],
+    max_distinct: int = DEFAULT_MAX_DISTINCT,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> list[float]:
+    """Exact non-null values of ``col`` at 0-based ``ranks`` in ascending order."""
+    values = _persisted(df, col)
+    try:
+        found = _find_ranks(values, [(k,) for k in ranks], *_count_values(values), max_distinct, accuracy) if ranks else {}
+    finally:
+        values.unpersist()
+    return [found[k] for k in ranks]
+
+
 def exact_quantiles(
     df: DataFrame,
     col: str,
@@ -190,16 +227,9 @@ def exact_quantiles(
 
     Returns None for every probability when there are no values.
     """
-    values = (
-        df.select(F.col(col).cast("double").alias("v"))
-        .where(F.col("v").isNotNull())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    values = _persisted(df, col)
     try:
-        head = values.agg(
-            F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.02).alias("d")
-        ).first()
-        n, distinct = int(head["n"]), int(head["d"])
+        n, distinct = _count_values(values)
         if n == 0:
             return QuantileResult([None] * len(probs), 0)
 
@@ -209,15 +239,7 @@ def exact_quantiles(
             k = int(math.floor(r))
             frac = r - k
             plan.append((k, min(k + 1, n - 1), frac))
-
-        found: dict[int, float] = {}
-        # Slack on the distinct estimate keeps the histogram within the bound.
-        if distinct * 1.1 <= max_distinct:
-            ranks = sorted({k for k, k1, _ in plan} | {k1 for _, k1, _ in plan})
-            found.update(_select_from_histogram(values, ranks, None, None, 0))
-        else:
-            groups = sorted({tuple(sorted({k, k1})) for k, k1, _ in plan})
-            found.update(_locate_ranks(values, groups, n, distinct, max_distinct, accuracy))
+        found = _find_ranks(values, [(k, k1) for k, k1, _ in plan], n, distinct, max_distinct, accuracy)
     finally:
         values.unpersist()
 

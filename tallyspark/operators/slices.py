@@ -16,12 +16,14 @@ Each panel is computed in three steps:
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import day_position, month_label
+from tallyspark.functions.labels import grouped_label, money_label, percent_label
 from tallyspark.operators.shaping import bounded_broadcast
 from tallyspark.schema import ALL, QUARTER_VALUES, SEGMENTS, WEEKDAY_ABBR
 from tallyspark.session import stage
@@ -70,11 +72,15 @@ def slice_domain(pre: DataFrame) -> DataFrame:
     return dom.select("category", "channel", F.explode(quarters).alias("quarter"))
 
 
-def kpi_all_slices(clean: DataFrame) -> DataFrame:
-    """Total revenue, orders and AOV for every slice, empty ones included."""
+def kpi_all_slices(clean: DataFrame, domain: DataFrame | None = None) -> DataFrame:
+    """Total revenue, orders and AOV for every slice, empty ones included.
+
+    ``domain`` names other slices to answer than those the table's values give;
+    the monthly, segment and heatmap tables take it too.
+    """
     pre = pre_aggregate(clean, [], [F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_n")])
     per = _expand(pre).groupBy(*SLICE_KEYS).agg(F.sum("_rev").alias("_rev"), F.sum("_n").alias("_n"))
-    joined = slice_domain(pre).join(per, SLICE_KEYS, "left")
+    joined = (domain or slice_domain(pre)).join(per, SLICE_KEYS, "left")
     return joined.select(
         *SLICE_KEYS,
         F.coalesce(F.col("_rev"), F.lit(0.0)).alias("total_revenue"),
@@ -83,11 +89,11 @@ def kpi_all_slices(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend_all_slices(clean: DataFrame) -> DataFrame:
+def monthly_trend_all_slices(clean: DataFrame, domain: DataFrame | None = None) -> DataFrame:
     """Twelve months per slice, years pooled, zero where empty."""
     pre = pre_aggregate(clean, ["month"], [F.sum("revenue").alias("_rev")])
     per = _expand(pre).groupBy(*SLICE_KEYS, "month").agg(F.sum("_rev").alias("_rev"))
-    dom = slice_domain(pre).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    dom = (domain or slice_domain(pre)).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     joined = dom.join(per, [*SLICE_KEYS, "month"], "left")
     return joined.select(
         *SLICE_KEYS,
@@ -111,12 +117,14 @@ def category_share_all_slices(clean: DataFrame) -> DataFrame:
     )
 
 
-def segment_revenue_all_slices(clean: DataFrame, segments: Sequence[str] = tuple(SEGMENTS)) -> DataFrame:
+def segment_revenue_all_slices(
+    clean: DataFrame, segments: Sequence[str] = tuple(SEGMENTS), domain: DataFrame | None = None
+) -> DataFrame:
     """Four segment rows per slice in fixed order, zero-filled."""
     pre = pre_aggregate(clean, ["customer_segment"], [F.sum("revenue").alias("_rev")])
     per = _expand(pre).groupBy(*SLICE_KEYS, "customer_segment").agg(F.sum("_rev").alias("_rev"))
     seg = F.array(*[F.struct(F.lit(s).alias("customer_segment"), F.lit(i + 1).alias("position")) for i, s in enumerate(segments)])
-    dom = slice_domain(pre).select(*SLICE_KEYS, F.inline(seg))
+    dom = (domain or slice_domain(pre)).select(*SLICE_KEYS, F.inline(seg))
     joined = dom.join(per, [*SLICE_KEYS, "customer_segment"], "left")
     return joined.select(
         *SLICE_KEYS,
@@ -126,14 +134,14 @@ def segment_revenue_all_slices(clean: DataFrame, segments: Sequence[str] = tuple
     )
 
 
-def heatmap_all_slices(clean: DataFrame, scale: float = 1_000_000.0) -> DataFrame:
+def heatmap_all_slices(clean: DataFrame, scale: float = 1_000_000.0, domain: DataFrame | None = None) -> DataFrame:
     """84 long rows per slice: weekday by month revenue in millions, zero where empty."""
     pre = pre_aggregate(
         clean, [day_position("date").alias("day_position"), "month"], [F.sum("revenue").alias("_rev")]
     )
     per = _expand(pre).groupBy(*SLICE_KEYS, "day_position", "month").agg(F.sum("_rev").alias("_rev"))
     days = F.array(*[F.struct(F.lit(a).alias("day_abbr"), F.lit(i + 1).alias("day_position")) for i, a in enumerate(WEEKDAY_ABBR)])
-    dom = slice_domain(pre).select(*SLICE_KEYS, F.inline(days))
+    dom = (domain or slice_domain(pre)).select(*SLICE_KEYS, F.inline(days))
     dom = dom.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     joined = dom.join(per, [*SLICE_KEYS, "day_position", "month"], "left")
     return joined.select(
@@ -174,6 +182,10 @@ def top_products_all_slices(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _known_quarter() -> Column:
+    return F.coalesce(F.col("quarter").isin(ALL, *QUARTER_VALUES), F.lit(False))
+
+
 def replay_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
     """KPI values for each logged request from the precomputed slice table.
 
@@ -182,8 +194,7 @@ def replay_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
     The slice table has one row per slice, so it is small next to a request
     log; a log dominated by one filter choice is not shuffled by that key.
     """
-    valid = F.col("quarter").isin(ALL, *QUARTER_VALUES) & F.col("quarter").isNotNull()
-    reqs = requests.select("request_id", "category", "channel", "quarter", F.coalesce(valid, F.lit(False)).alias("is_valid"))
+    reqs = requests.select("request_id", "category", "channel", "quarter", _known_quarter().alias("is_valid"))
     joined = reqs.join(bounded_broadcast(kpis), SLICE_KEYS, "left")
     ok = F.col("is_valid")
     return joined.select(
@@ -193,3 +204,74 @@ def replay_requests(requests: DataFrame, kpis: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")).alias("orders"),
         F.when(ok, F.col("aov")).alias("aov"),
     )
+
+
+def _cells(
+    table: DataFrame, panel: str, position: Column, item: Column, measures: dict, product_category: Column | None = None, month: Column | None = None
+) -> DataFrame:
+    """One row per slice, table row and measure; ``measures`` maps names to (value, label).
+
+    A table with its months in rows names the measure by its ``month``.
+    """
+    none = F.lit(None).cast("string")
+    cells = [
+        F.struct((F.lit(name) if month is None else month).alias("measure"), F.col(value).cast("double").alias("value"), (none if label is None else label).alias("label"))
+        for name, (value, label) in measures.items()
+    ]
+    return table.select(
+        *SLICE_KEYS,
+        F.lit(panel).alias("panel"),
+        position.cast("int").alias("position"),
+        item.cast("string").alias("item"),
+        (none if product_category is None else product_category).alias("product_category"),
+        F.inline(F.array(*cells)),
+    )
+
+
+def answer_requests(clean: DataFrame, requests: DataFrame) -> DataFrame:
+    """The labelled KPIs and five panels of each logged request, one row per value.
+
+    Every distinct filter choice in the log is answered once, also one naming
+    values absent from the table, and the answers are then joined to the
+    requests. A request with an unknown quarter gets no rows.
+    """
+    valid = requests.where(_known_quarter()).select("request_id", *SLICE_KEYS)
+    wanted = stage(valid.select(*SLICE_KEYS).distinct(), "wanted_slices")
+    # The return rate is that of the whole table, whatever the filters.
+    rate = F.try_divide(F.lit(100.0) * F.count_if(F.col("revenue") < 0), F.count(F.lit(1)))
+    return_rate = F.lit(clean.agg(rate).first()[0]).cast("double")
+
+    kpis = kpi_all_slices(clean, wanted).withColumn("return_rate_pct", return_rate)
+    share_place = F.row_number().over(Window.partitionBy(*SLICE_KEYS).orderBy("part_category"))
+    heatmap = heatmap_all_slices(clean, domain=wanted)
+    nothing = F.lit(None)
+    parts = [
+        _cells(kpis, "dashboard_kpis", F.lit(1), nothing, {
+            "total_revenue": ("total_revenue", money_label("total_revenue", 1e9, 2, "B")),
+            "orders": ("orders", grouped_label("orders")),
+            "aov": ("aov", money_label("aov", 1e3, 0, "K")),
+            "return_rate_pct": ("return_rate_pct", percent_label("return_rate_pct")),
+        }),
+        _cells(monthly_trend_all_slices(clean, wanted), "monthly_trend_dense", F.col("month"), F.col("month_label"), {"revenue": ("revenue", None)}),
+        _cells(
+            category_share_all_slices(clean).withColumn("place", share_place), "category_share", F.col("place"), F.col("part_category"),
+            {"revenue": ("revenue", None), "share_pct": ("share_pct", None)},
+        ),
+        _cells(
+            segment_revenue_all_slices(clean, domain=wanted), "segment_revenue_dense", F.col("position"), F.col("customer_segment"),
+            {"revenue": ("revenue", None)},
+        ),
+        _cells(heatmap, "heatmap_dense", F.col("day_position"), F.col("day_abbr"), {"revenue_m": ("revenue_m", None)}, month=month_label("month")),
+        _cells(
+            top_products_all_slices(clean), "top_products_table", F.col("rank"), F.col("product_name"),
+            {
+                "orders": ("orders", None),
+                "revenue": ("revenue", money_label("revenue", 1e6, 1, "M")),
+                "aov": ("aov", money_label("aov", 1e3, 0, "K")),
+            },
+            F.col("part_category"),
+        ),
+    ]
+    answers = stage(reduce(DataFrame.unionByName, parts), "request_answers")
+    found = valid.join(bounded_broadcast(answers), SLICE_KEYS)
+    return found.select("request_id", "panel", "position", "item", "product_category", "measure", "value", "label")

@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import panels, profiling
 from tallyspark.operators.cleaning import (
@@ -38,9 +39,10 @@ from tallyspark.operators.cleaning import (
     split_returns,
     trim_bounds,
 )
-from tallyspark.schema import CLEAN_COLUMNS, RAW_COLUMNS
-from tallyspark.sources.csv_io import write_csv
-from tallyspark.sources.raw_csv import LINE_ORDER, read_csv_export
+from tallyspark.operators.synth import SEED, generate_transactions
+from tallyspark.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
+from tallyspark.sources.csv_io import read_csv, write_csv
+from tallyspark.sources.raw_csv import LINE_ORDER, read_csv_export, read_raw_csv
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -120,7 +122,24 @@ def run_csv_cleaning(spark: SparkSession, csv_path: str, out_dir: str, multi_lin
     return run_cleaning(raw, out_dir, order_by=LINE_ORDER)
 
 
-def export_csv(run: CleaningRun) -> None:
-    """Write the returns and the clean table as headed CSV folders too: ``csv/returns`` and ``csv/clean``."""
+def export_csv(run: CleaningRun) -> DataFrame:
+    """Write the returns and the clean table as headed CSV folders too: ``csv/returns`` and ``csv/clean``.
+
+    Returns the clean table as read back from its CSV folder.
+    """
     write_csv(run.returns, os.path.join(run.out_dir, "csv", "returns"))
-    write_csv(run.clean, os.path.join(run.out_dir, "csv", "clean"))
+    clean = os.path.join(run.out_dir, "csv", "clean")
+    write_csv(run.clean, clean)
+    return read_csv(run.clean.sparkSession, clean, CLEAN_SCHEMA)
+
+
+def build_demo(spark: SparkSession, catalog: DataFrame, out_dir: str, n: int = 15_000, seed: int = SEED) -> CleaningRun:
+    """Set up a fresh installation: ``n`` generated raw lines as CSV in ``csv/raw``, read back and cleaned.
+
+    The number in a generated transaction id is its place in the delivery.
+    """
+    source = os.path.join(out_dir, "csv", "raw")
+    write_csv(generate_transactions(spark, catalog, n, seed), source)
+    number = F.regexp_extract("transaction_id", r"(\d+)$", 1).cast("bigint")
+    raw = write_table(read_raw_csv(spark, source).withColumn("line_number", number), os.path.join(out_dir, "stage", "raw"))
+    return run_cleaning(raw, out_dir, order_by=("line_number",))

@@ -8,9 +8,11 @@ choice. ``*_SQL`` constants state the same results over a view ``txn_raw``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import panels, slices
 from tallyspark.plans.dashboard_job import run_dashboard
+from tallyspark.plans.publish_job import publish_dashboard
 from tallyspark.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_result, clean_table
 from tallyspark.schema import MONTHS
 from tallyspark.session import run_folder, stage
@@ -258,3 +260,16 @@ def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     kpis = stage(slices.kpi_all_slices(clean_table(spark, data_dir, _SLICE_COLUMNS)), "slice_kpis")
     return slices.replay_requests(dashboard_requests(spark, data_dir), kpis)
 
+
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the filter options and every panel for all filter choices as one set; one row per table."""
+    clean = clean_result(spark, data_dir, _DASHBOARD_COLUMNS).clean
+    return publish_dashboard(clean, run_folder(spark, "dashboard_publish"))
+
+
+def dashboard_kpis_for_request(spark: SparkSession, data_dir: str, request_id: int | None = None) -> DataFrame:
+    """KPIs and panels of one logged request, or of all, one row per value."""
+    requests = dashboard_requests(spark, data_dir)
+    if request_id is not None:
+        requests = requests.where(F.col("request_id") == request_id)
+    return slices.answer_requests(clean_table(spark, data_dir, _DASHBOARD_COLUMNS), requests)

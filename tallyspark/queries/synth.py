@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import synth
+from tallyspark.plans.cleaning_job import build_demo, export_csv
+from tallyspark.queries.cleaning import CLEAN_TRANSACTIONS_SQL
+from tallyspark.session import run_folder
 from tallyspark.sources.tables import product_catalog, raw_transactions
 
 
@@ -89,6 +92,12 @@ SELECT transaction_id, date, customer_id, product_name, category, quantity, base
 FROM x
 """
 
+DEMO_DATA_BUILD_SQL = f"""
+WITH txn_raw AS (SELECT *, CAST(regexp_extract(transaction_id, '[0-9]+$') AS BIGINT) AS ingest_seq
+                 FROM ({GENERATE_TRANSACTIONS_SQL}) AS g)
+SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) AS c
+"""
+
 
 def weighted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible channel label per distinct ingest_seq, equal weights."""
@@ -105,3 +114,9 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """15,000 reproducible raw lines drawn from the product catalog."""
     return synth.generate_transactions(spark, product_catalog(spark, data_dir), n=15_000)
+
+
+def demo_data_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate 15,000 raw lines, clean them and return the clean sales; every step goes through CSV files."""
+    run = build_demo(spark, product_catalog(spark, data_dir), run_folder(spark, "demo_data"))
+    return export_csv(run)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from rowcompare import diff_rows, duckdb_rows
-from tallyspark.queries import audits, cleaning, dashboard, landing, profiling, reports, synth
+from tallyspark.queries import audits, cleaning, customers, dashboard, landing, profiling, reports, synth
 
 PAIRS = {
     "clean_transactions": (cleaning.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
@@ -64,6 +64,11 @@ PAIRS = {
     "arrival_delay_profile": (profiling.arrival_delay_profile, profiling.ARRIVAL_DELAY_PROFILE_SQL),
     "customer_segment_drift": (profiling.customer_segment_drift, profiling.CUSTOMER_SEGMENT_DRIFT_SQL),
     "monthly_revenue_yoy": (reports.monthly_revenue_yoy, reports.MONTHLY_REVENUE_YOY_SQL),
+    "demo_data_build": (synth.demo_data_build, synth.DEMO_DATA_BUILD_SQL),
+    "transaction_ledger": (customers.transaction_ledger, customers.TRANSACTION_LEDGER_SQL),
+    "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
+    "customer_cohort_retention": (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "product_affinity": (customers.product_affinity, customers.PRODUCT_AFFINITY_SQL),
 }
 
 
