@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from tallyspark.functions.calendar import day_position, month_label
 from tallyspark.functions.labels import grouped_label, money_label, percent_label
 from tallyspark.operators.shaping import (
+    mean_revenue,
     month_domain,
+    order_count,
     ordered_domain,
     positions,
+    sales_sums,
     share_pct,
     zero_if_null,
 )
 from tallyspark.schema import ALL, MONTHS, QUARTER_VALUES, SEGMENTS, WEEKDAY_ABBR
-from tallyspark.session import checkpoint_root
 from tallyspark.session import stage
 
 
@@ -56,8 +58,8 @@ def kpi_summary(slice_df: DataFrame) -> DataFrame:
     """One row: ``total_revenue`` (0 when empty), ``orders`` and ``aov`` (null when empty)."""
     return slice_df.agg(
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("revenue").alias("aov"),
+        order_count(slice_df).alias("orders"),
+        mean_revenue(slice_df).alias("aov"),
     )
 
 
@@ -103,7 +105,7 @@ def top_products_table(slice_df: DataFrame, k: int = 10) -> DataFrame:
     per = (
         slice_df.where(F.col("category").isNotNull())
         .groupBy("product_name", "category")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"), F.avg("revenue").alias("aov"))
+        .agg(order_count(slice_df).alias("orders"), F.sum("revenue").alias("revenue"), mean_revenue(slice_df).alias("aov"))
     )
     order = [F.desc("revenue"), F.asc("product_name"), F.asc("category")]
     top = positions(per.orderBy(*order).limit(k), order, name="rank")
@@ -119,6 +121,11 @@ def top_products_table(slice_df: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def return_rate_pct(clean: DataFrame) -> Column:
+    """Aggregate for the percent of sales with negative revenue; null without sales."""
+    return F.try_divide(F.lit(100.0) * order_count(clean, F.col("revenue") < 0), order_count(clean).cast("double"))
+
+
 def dashboard_kpis(clean: DataFrame, category: str = ALL, channel: str = ALL, quarter=ALL) -> DataFrame:
     """The four labelled KPI values of one slice, in a single pass over the clean table.
 
@@ -129,11 +136,9 @@ def dashboard_kpis(clean: DataFrame, category: str = ALL, channel: str = ALL, qu
     in_slice = slice_predicate(category, channel, quarter)
     row = clean.agg(
         F.coalesce(F.sum(F.when(in_slice, F.col("revenue"))), F.lit(0.0)).alias("total_revenue"),
-        F.count_if(in_slice).cast("bigint").alias("orders"),
-        F.avg(F.when(in_slice, F.col("revenue"))).alias("aov"),
-        F.try_divide(
-            F.lit(100.0) * F.count_if(F.col("revenue") < 0).cast("double"), F.count(F.lit(1)).cast("double")
-        ).alias("return_rate_pct"),
+        order_count(clean, in_slice).alias("orders"),
+        mean_revenue(clean, in_slice).alias("aov"),
+        return_rate_pct(clean).alias("return_rate_pct"),
     )
     return row.select(
         "total_revenue",
@@ -147,141 +152,17 @@ def dashboard_kpis(clean: DataFrame, category: str = ALL, channel: str = ALL, qu
     )
 
 
-_PANEL_SETS = {
-    "total": [],
-    "month": ["month"],
-    "grid": ["day_position", "month"],
-    "category": ["category"],
-    "segment": ["customer_segment"],
-    "product": ["product_name", "category"],
-}
-_PANEL_KEYS = ["month", "day_position", "category", "customer_segment", "product_name"]
-
-
-def panel_aggregates(clean: DataFrame, category: str = ALL, channel: str = ALL, quarter=ALL) -> DataFrame:
-    """Every panel's sums in one pass over the clean table, as grouping sets.
-
-    Slice membership is a condition inside the measures (``_s`` revenue and
-    ``_n`` rows of the slice), so the unfiltered counts the return rate needs
-    (``_neg``, ``_all``) come from the same pass. ``_set`` names the grouping
-    set of a row. The result has one row per month, grid cell, category,
-    segment and (product, category), and no more.
-    """
-    in_slice = slice_predicate(category, channel, quarter)
-    rows = clean.select(
-        in_slice.alias("_in"),
-        "revenue",
-        "month",
-        day_position("date").alias("day_position"),
-        "category",
-        "customer_segment",
-        "product_name",
-    )
-    sums = rows.groupBy(*_PANEL_KEYS).agg(
-        F.sum(F.when(F.col("_in"), F.col("revenue"))).alias("_s"),
-        F.count_if(F.col("_in")).alias("_n"),
-        F.count_if(F.col("revenue") < 0).alias("_neg"),
-        F.count(F.lit(1)).alias("_all"),
-    )
-    # The grouping sets copy each row once per set, so they work on the sums.
-    grouped = sums.groupingSets([[F.col(c) for c in g] for g in _PANEL_SETS.values()], *[F.col(c) for c in _PANEL_KEYS])
-    agg = grouped.agg(
-        F.sum("_s").alias("_s"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_neg", "_all")],
-        F.grouping_id(*[F.col(c) for c in _PANEL_KEYS]).alias("_gid"),
-    )
-    names = F.lit(None).cast("string")
-    for name, keys in _PANEL_SETS.items():
-        gid = sum(1 << (len(_PANEL_KEYS) - 1 - i) for i, c in enumerate(_PANEL_KEYS) if c not in keys)
-        names = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(names)
-    return agg.withColumn("_set", names).drop("_gid")
-
-
 def dashboard_tables(clean: DataFrame, category: str = ALL, channel: str = ALL, quarter=ALL) -> dict[str, DataFrame]:
-    """The KPI row and the five panels of one slice, from a single pass over ``clean``.
-
-    The grouping-set aggregate is checkpointed (it is small), so each panel
-    reads it instead of recomputing the clean table.
-    """
-    spark = clean.sparkSession
-    checkpoint_root(spark)
-    cube = panel_aggregates(clean, category, channel, quarter).checkpoint(eager=True)
-
-    def part(name: str) -> DataFrame:
-        return cube.where(F.col("_set") == name)
-
-    total = part("total").select(
-        F.coalesce(F.col("_s"), F.lit(0.0)).alias("total_revenue"),
-        F.col("_n").cast("bigint").alias("orders"),
-        F.try_divide(F.col("_s"), F.col("_n").cast("double")).alias("aov"),
-        F.try_divide(F.lit(100.0) * F.col("_neg").cast("double"), F.col("_all").cast("double")).alias(
-            "return_rate_pct"
-        ),
-    )
-    kpis = total.select(
-        "total_revenue",
-        "orders",
-        "aov",
-        "return_rate_pct",
-        money_label("total_revenue", 1e9, 2, "B").alias("total_revenue_label"),
-        grouped_label("orders").alias("orders_label"),
-        money_label("aov", 1e3, 0, "K").alias("aov_label"),
-        percent_label("return_rate_pct").alias("return_rate_label"),
-    )
-    months = part("month").where(F.col("_n") > 0).select("month", F.col("_s").alias("revenue"))
-    trend = (
-        month_domain(spark)
-        .join(months, "month", "left")
-        .select("month", month_label("month").alias("month_label"), zero_if_null("revenue").alias("revenue"))
-    )
-    cats = part("category").where((F.col("_n") > 0) & F.col("category").isNotNull())
-    share = cats.select("category", F.col("_s").alias("revenue")).select(
-        "category", "revenue", share_pct("revenue").alias("share_pct")
-    )
-    segs = part("segment").where(F.col("_n") > 0).select("customer_segment", F.col("_s").alias("revenue"))
-    segment = (
-        ordered_domain(spark, "customer_segment", list(SEGMENTS))
-        .join(segs, "customer_segment", "left")
-        .select("customer_segment", "position", zero_if_null("revenue").alias("revenue"))
-    )
-    cells = part("grid").where(F.col("_n") > 0)
-    grid = cells.groupBy(F.col("day_position").alias("position")).agg(
-        *[
-            (F.coalesce(F.max(F.when(F.col("month") == F.lit(i + 1), F.col("_s"))), F.lit(0.0)) / F.lit(1e6)).alias(m)
-            for i, m in enumerate(MONTHS)
-        ]
-    )
-    heatmap = (
-        ordered_domain(spark, "day_abbr", WEEKDAY_ABBR)
-        .join(grid, "position", "left")
-        .select("day_abbr", "position", *[zero_if_null(m).alias(m) for m in MONTHS])
-    )
-    prods = part("product").where((F.col("_n") > 0) & F.col("category").isNotNull())
-    per = prods.select(
-        "product_name",
-        "category",
-        F.col("_n").cast("bigint").alias("orders"),
-        F.col("_s").alias("revenue"),
-        (F.col("_s") / F.col("_n").cast("double")).alias("aov"),
-    )
-    order = [F.desc("revenue"), F.asc("product_name"), F.asc("category")]
-    top = positions(per.orderBy(*order).limit(10), order, name="rank").select(
-        "rank",
-        "product_name",
-        "category",
-        "orders",
-        "revenue",
-        "aov",
-        money_label("revenue", 1e6, 1, "M").alias("revenue_label"),
-        money_label("aov", 1e3, 0, "K").alias("aov_label"),
-    )
+    """The KPI row and the five panels of one slice, from a single pass over ``clean``."""
+    sums = sales_sums(clean)
+    piece = slice_filter(sums, category, channel, quarter)
     return {
-        "kpis": kpis,
-        "monthly_trend_dense": trend,
-        "category_share": share,
-        "segment_revenue_dense": segment,
-        "heatmap_dense": heatmap,
-        "top_products_table": top,
+        "kpis": dashboard_kpis(sums, category, channel, quarter),
+        "monthly_trend_dense": monthly_trend_dense(piece),
+        "category_share": category_share(piece),
+        "segment_revenue_dense": segment_revenue_dense(piece),
+        "heatmap_dense": heatmap_dense(piece),
+        "top_products_table": top_products_table(piece),
     }
 
 

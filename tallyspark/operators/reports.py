@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import day_position, month_label
 from tallyspark.functions.labels import percent_label
-from tallyspark.operators.shaping import ordered_domain, positions
+from tallyspark.operators.shaping import mean_revenue, order_count, ordered_domain, positions, sales_sums
 from tallyspark.schema import MONTHS, SEGMENTS, WEEKDAYS
-from tallyspark.session import checkpoint_root
 
 
 def monthly_revenue(clean: DataFrame, year: int = 2023) -> DataFrame:
@@ -80,9 +79,9 @@ def segment_summary(clean: DataFrame, segments: Sequence[str] = tuple(SEGMENTS))
     """
     spark = clean.sparkSession
     per = clean.groupBy("customer_segment").agg(
-        F.count("transaction_id").alias("orders"),
+        order_count(clean, F.col("transaction_id").isNotNull()).alias("orders"),
         F.sum("revenue").alias("revenue"),
-        F.avg("revenue").alias("aov"),
+        mean_revenue(clean).alias("aov"),
         F.count(F.lit(1)).alias("_rows"),
     )
     domain = ordered_domain(spark, "customer_segment", list(segments))
@@ -145,8 +144,7 @@ def quarter_share(clean: DataFrame, quarter: int = 4) -> DataFrame:
 
 def weekend_lift(clean: DataFrame) -> DataFrame:
     """Weekend AOV, weekday AOV and ``100 * (weekend / weekday - 1)``, in one pass."""
-    weekend = F.avg(F.when(F.col("is_weekend"), F.col("revenue")))
-    weekday = F.avg(F.when(~F.col("is_weekend"), F.col("revenue")))
+    weekend, weekday = mean_revenue(clean, F.col("is_weekend")), mean_revenue(clean, ~F.col("is_weekend"))
     return clean.agg(weekend.alias("weekend_aov"), weekday.alias("weekday_aov")).select(
         "weekend_aov",
         "weekday_aov",
@@ -156,8 +154,7 @@ def weekend_lift(clean: DataFrame) -> DataFrame:
 
 def insights(clean: DataFrame, segment: str = "Loyal", quarter: int = 4) -> DataFrame:
     """The three insight ratios and their labels, in a single aggregate pass."""
-    weekend = F.avg(F.when(F.col("is_weekend"), F.col("revenue")))
-    weekday = F.avg(F.when(~F.col("is_weekend"), F.col("revenue")))
+    weekend, weekday = mean_revenue(clean, F.col("is_weekend")), mean_revenue(clean, ~F.col("is_weekend"))
     row = clean.agg(
         segment_share_expr(segment).alias("loyal_share_pct"),
         (F.lit(100.0) * (F.try_divide(weekend, weekday) - F.lit(1.0))).alias("weekend_lift_pct"),
@@ -173,116 +170,16 @@ def insights(clean: DataFrame, segment: str = "Loyal", quarter: int = 4) -> Data
     )
 
 
-_REPORT_SETS = {
-    "month": ["year", "month"],
-    "category": ["category"],
-    "segment": ["customer_segment"],
-    "grid": ["day_position", "month"],
-    "product": ["product_name"],
-}
-_REPORT_KEYS = ["year", "month", "day_position", "category", "customer_segment", "product_name"]
-
-
-def report_aggregates(clean: DataFrame) -> DataFrame:
-    """The sums behind every report table in one pass, as grouping sets.
-
-    Measures: ``_s`` revenue, ``_n`` rows and ``_ids`` rows with a transaction
-    id; ``_set`` names the grouping set of a row.
-    """
-    rows = clean.select(
-        "revenue", "transaction_id", "year", "month", day_position("date").alias("day_position"),
-        "category", "customer_segment", "product_name",
-    )
-    sums = rows.groupBy(*_REPORT_KEYS).agg(
-        F.sum("revenue").alias("_s"), F.count(F.lit(1)).alias("_n"), F.count("transaction_id").alias("_ids")
-    )
-    # The grouping sets copy each row once per set, so they work on the sums.
-    grouped = sums.groupingSets(
-        [[F.col(c) for c in g] for g in _REPORT_SETS.values()], *[F.col(c) for c in _REPORT_KEYS]
-    )
-    agg = grouped.agg(
-        *[F.sum(c).alias(c) for c in ("_s", "_n", "_ids")],
-        F.grouping_id(*[F.col(c) for c in _REPORT_KEYS]).alias("_gid"),
-    )
-    names = F.lit(None).cast("string")
-    for name, keys in _REPORT_SETS.items():
-        gid = sum(1 << (len(_REPORT_KEYS) - 1 - i) for i, c in enumerate(_REPORT_KEYS) if c not in keys)
-        names = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(names)
-    return agg.withColumn("_set", names).drop("_gid")
-
-
 def report_tables(
     clean: DataFrame, year: int = 2023, k: int = 10, segments: Sequence[str] = tuple(SEGMENTS)
 ) -> dict[str, DataFrame]:
-    """The five report tables and the insights row from a single pass over ``clean``.
-
-    The grouping-set aggregate is small and checkpointed; every table is
-    derived from it. Shares and the weekend lift use sums and row counts, so
-    they equal the direct computations.
-    """
-    spark = clean.sparkSession
-    checkpoint_root(spark)
-    cube = report_aggregates(clean).checkpoint(eager=True)
-
-    def part(name: str) -> DataFrame:
-        return cube.where(F.col("_set") == name)
-
-    monthly = part("month").where(F.col("year") == F.lit(year)).select(
-        F.col("year").cast("int"), F.col("month").cast("int"), month_label("month").alias("month_name"),
-        F.col("_s").alias("revenue"),
-    )
-    cats = part("category").where(F.col("category").isNotNull()).select("category", F.col("_s").alias("revenue"))
-    category = positions(cats, [F.asc("revenue"), F.asc("category")])
-    per_seg = part("segment").select(
-        "customer_segment", F.col("_ids").alias("orders"), F.col("_s").alias("revenue"),
-        (F.col("_s") / F.col("_n").cast("double")).alias("aov"), F.col("_n").alias("_rows"),
-    )
-    joined = ordered_domain(spark, "customer_segment", list(segments)).join(per_seg, "customer_segment", "left")
-    missing = F.raise_error(F.concat(F.lit("segment has no rows: "), F.col("customer_segment")))
-    segment = joined.select(
-        "customer_segment", "position",
-        F.coalesce(F.when(F.col("_rows").isNull(), missing).cast("bigint"), F.col("orders")).alias("orders"),
-        "revenue", "aov",
-    )
-    grid_rows = part("grid").groupBy(F.col("day_position").alias("position")).agg(
-        *[(F.max(F.when(F.col("month") == F.lit(i + 1), F.col("_s"))) / F.lit(1e6)).alias(m) for i, m in enumerate(MONTHS)]
-    )
-    pivot = ordered_domain(spark, "day_of_week", WEEKDAYS).join(grid_rows, "position", "left").select(
-        "day_of_week", "position", *MONTHS
-    )
-    prods = part("product").select("product_name", F.col("_s").alias("revenue"))
-    top = prods.orderBy(F.desc("revenue"), F.asc("product_name")).limit(k)
-    top = positions(top, [F.desc("revenue"), F.asc("product_name")], name="rank").select("rank", "product_name", "revenue")
-
-    in_set = F.col("_set")
-    weekend = F.col("day_position") >= 6
-    ratios = cube.agg(
-        F.sum(F.when((in_set == "segment") & (F.col("customer_segment") == F.lit("Loyal")), F.col("_s")).otherwise(F.lit(0.0))).alias("_loyal"),
-        F.sum(F.when(in_set == "segment", F.col("_s"))).alias("_total"),
-        F.sum(F.when((in_set == "month") & (F.ceil(F.col("month") / F.lit(3)) == F.lit(4)), F.col("_s")).otherwise(F.lit(0.0))).alias("_q4"),
-        F.sum(F.when((in_set == "grid") & weekend, F.col("_s"))).alias("_we_s"),
-        F.sum(F.when((in_set == "grid") & weekend, F.col("_n"))).alias("_we_n"),
-        F.sum(F.when((in_set == "grid") & ~weekend, F.col("_s"))).alias("_wd_s"),
-        F.sum(F.when((in_set == "grid") & ~weekend, F.col("_n"))).alias("_wd_n"),
-    )
-    we_aov = F.try_divide(F.col("_we_s"), F.col("_we_n").cast("double"))
-    wd_aov = F.try_divide(F.col("_wd_s"), F.col("_wd_n").cast("double"))
-    row = ratios.select(
-        F.try_divide(F.lit(100.0) * F.col("_loyal"), F.col("_total")).alias("loyal_share_pct"),
-        (F.lit(100.0) * (F.try_divide(we_aov, wd_aov) - F.lit(1.0))).alias("weekend_lift_pct"),
-        F.try_divide(F.lit(100.0) * F.col("_q4"), F.col("_total")).alias("q4_share_pct"),
-    )
-    insights_row = row.select(
-        "loyal_share_pct", "weekend_lift_pct", "q4_share_pct",
-        percent_label("loyal_share_pct").alias("loyal_share_label"),
-        percent_label("weekend_lift_pct", signed=True).alias("weekend_lift_label"),
-        percent_label("q4_share_pct").alias("q4_share_label"),
-    )
+    """The five report tables and the insights row from a single pass over ``clean``."""
+    sums = sales_sums(clean)
     return {
-        "monthly_revenue": monthly,
-        "category_revenue": category,
-        "segment_summary": segment,
-        "weekday_month_pivot": pivot,
-        "top_products": top,
-        "insights": insights_row,
+        "monthly_revenue": monthly_revenue(sums, year),
+        "category_revenue": category_revenue(sums),
+        "segment_summary": segment_summary(sums, segments),
+        "weekday_month_pivot": weekday_month_pivot(sums),
+        "top_products": top_products(sums, k),
+        "insights": insights(sums),
     }

@@ -8,6 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.calendar import day_position
+from tallyspark.session import stage
+
+# Everything that reports and panels group by, besides the weekday.
+_SUM_KEYS = ("category", "channel", "customer_segment", "product_name", "year", "quarter", "month", "is_weekend")
+
 # Row count up to which a dimension table is broadcast. Dimension rows here
 # (catalog products, export file headers, slice KPIs) are under about 500
 # bytes, so a broadcast stays under about 100 MB.
@@ -28,6 +34,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
+def sales_sums(clean: DataFrame) -> DataFrame:
+    """Clean sales summed by all that reports and panels group by, written once to the shared folder.
+
+    The columns keep their names, so reports and panels take these rows in
+    place of the sales, and several tables cost one pass over them. ``orders``
+    counts the sales of a row, ``date`` is one of their dates, which share the
+    weekday, and ``transaction_id`` is null for those without an id.
+    """
+    keys = [F.col(c) for c in _SUM_KEYS if c in clean.columns]
+    keys += [day_position("date").alias("_weekday"), (F.col("revenue") < 0).alias("_negative")]
+    if "transaction_id" in clean.columns:
+        keys.append(F.when(F.col("transaction_id").isNotNull(), F.lit("")).alias("transaction_id"))
+    sums = clean.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.min("date").alias("date"))
+    return stage(sums.drop("_weekday", "_negative"), "sales_sums")
+
+
+def order_count(sales: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate that counts sales, one a row or as ``sales_sums`` counted them, optionally only some."""
+    each = F.col("orders") if "orders" in sales.columns else F.lit(1)
+    return F.coalesce(F.sum(each if where is None else F.when(where, each)), F.lit(0)).cast("bigint")
+
+
+def mean_revenue(sales: DataFrame, where: Column | None = None) -> Column:
+    """Aggregate for the average order value; null without sales."""
+    revenue = F.col("revenue") if where is None else F.when(where, F.col("revenue"))
+    return F.try_divide(F.sum(revenue), order_count(sales, where).cast("double"))
+
+
 def ordered_domain(
     spark: SparkSession, name: str, values: Sequence[str], position: str = "position", start: int = 1
 ) -> DataFrame:

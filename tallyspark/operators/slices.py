@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.calendar import day_position, month_label
 from tallyspark.functions.labels import grouped_label, money_label, percent_label
-from tallyspark.operators.shaping import bounded_broadcast
+from tallyspark.operators.panels import return_rate_pct
+from tallyspark.operators.shaping import bounded_broadcast, order_count, sales_sums
 from tallyspark.schema import ALL, QUARTER_VALUES, SEGMENTS, WEEKDAY_ABBR
 from tallyspark.session import stage
 
@@ -78,7 +79,7 @@ def kpi_all_slices(clean: DataFrame, domain: DataFrame | None = None) -> DataFra
     ``domain`` names other slices to answer than those the table's values give;
     the monthly, segment and heatmap tables take it too.
     """
-    pre = pre_aggregate(clean, [], [F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_n")])
+    pre = pre_aggregate(clean, [], [F.sum("revenue").alias("_rev"), order_count(clean).alias("_n")])
     per = _expand(pre).groupBy(*SLICE_KEYS).agg(F.sum("_rev").alias("_rev"), F.sum("_n").alias("_n"))
     joined = (domain or slice_domain(pre)).join(per, SLICE_KEYS, "left")
     return joined.select(
@@ -162,7 +163,7 @@ def top_products_all_slices(clean: DataFrame, k: int = 10) -> DataFrame:
     pre = pre_aggregate(
         clean.where(F.col("category").isNotNull()),
         ["product_name"],
-        [F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_n")],
+        [F.sum("revenue").alias("_rev"), order_count(clean).alias("_n")],
     )
     per = (
         _expand(pre.withColumn("part_category", F.col("_cat")))
@@ -237,10 +238,9 @@ def answer_requests(clean: DataFrame, requests: DataFrame) -> DataFrame:
     """
     valid = requests.where(_known_quarter()).select("request_id", *SLICE_KEYS)
     wanted = stage(valid.select(*SLICE_KEYS).distinct(), "wanted_slices")
+    clean = sales_sums(clean)
     # The return rate is that of the whole table, whatever the filters.
-    rate = F.try_divide(F.lit(100.0) * F.count_if(F.col("revenue") < 0), F.count(F.lit(1)))
-    return_rate = F.lit(clean.agg(rate).first()[0]).cast("double")
-
+    return_rate = F.lit(clean.agg(return_rate_pct(clean)).first()[0]).cast("double")
     kpis = kpi_all_slices(clean, wanted).withColumn("return_rate_pct", return_rate)
     share_place = F.row_number().over(Window.partitionBy(*SLICE_KEYS).orderBy("part_category"))
     heatmap = heatmap_all_slices(clean, domain=wanted)

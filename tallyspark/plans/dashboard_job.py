@@ -19,7 +19,7 @@ from tallyspark.schema import ALL
 def run_dashboard(clean: DataFrame, out_dir: str, category: str = ALL, channel: str = ALL, quarter=ALL) -> DataFrame:
     """Write the panels of one slice of ``clean`` and return the labelled KPI row.
 
-    All six tables come from one grouping-set pass over ``clean``.
+    All six tables come from one pass over ``clean``.
     """
     tables = panels.dashboard_tables(clean, category, channel, quarter)
     return write_tables(tables, out_dir)["kpis"]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import panels, slices
 from tallyspark.operators.cleaning import DELIVERY_ORDER
+from tallyspark.operators.shaping import sales_sums
 from tallyspark.plans.cleaning_job import write_tables
 from tallyspark.schema import ALL
 
@@ -45,14 +46,15 @@ def publish_dashboard(clean: DataFrame, out_dir: str, order_by: Sequence[str] =
     """
     spark = clean.sparkSession
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    sums = sales_sums(clean)
     tables = {
         "filter_options": panels.filter_options(clean, order_by),
-        "dashboard_all_slices": slices.kpi_all_slices(clean),
-        "monthly_trend_all_slices": slices.monthly_trend_all_slices(clean),
-        "category_share_all_slices": slices.category_share_all_slices(clean),
-        "segment_revenue_all_slices": slices.segment_revenue_all_slices(clean),
-        "heatmap_all_slices": slices.heatmap_all_slices(clean),
-        "top_products_all_slices": slices.top_products_all_slices(clean),
+        "dashboard_all_slices": slices.kpi_all_slices(sums),
+        "monthly_trend_all_slices": slices.monthly_trend_all_slices(sums),
+        "category_share_all_slices": slices.category_share_all_slices(sums),
+        "segment_revenue_all_slices": slices.segment_revenue_all_slices(sums),
+        "heatmap_all_slices": slices.heatmap_all_slices(sums),
+        "top_products_all_slices": slices.top_products_all_slices(sums),
     }
     written = write_tables(tables, os.path.join(out_dir, "sets", name))
     rows = [

@@ -16,7 +16,7 @@ from tallyspark.plans.cleaning_job import write_tables
 def run_sales_report(clean: DataFrame, out_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
     """Write the report tables of ``clean`` and return the insights row.
 
-    All six tables come from one grouping-set pass over ``clean``.
+    All six tables come from one pass over ``clean``.
     """
     tables = reports.report_tables(clean, year, k)
     return write_tables(tables, out_dir)["insights"]

@@ -69,12 +69,12 @@ def test_clean_table_is_not_deduplicated_again(spark, small_dir, name):
     assert "WindowGroupLimit" not in text and "hashpartitioning(transaction_id" not in text
 
 
-@pytest.mark.parametrize("aggregates", [panels.panel_aggregates, reports_operators.report_aggregates])
-def test_grouping_sets_copy_aggregated_rows_only(spark, small_dir, aggregates):
-    lines = plan_text(aggregates(cleaning.clean_table(spark, small_dir))).splitlines()
-    tree = lines[: next(i for i, line in enumerate(lines) if line.startswith("(1)"))]
-    expand = next(i for i, line in enumerate(tree) if "Expand" in line)
-    assert any("HashAggregate" in line for line in tree[expand:])
+@pytest.mark.parametrize("tables", [panels.dashboard_tables, reports_operators.report_tables])
+def test_job_tables_read_the_sums_not_the_sales(spark, small_dir, tables):
+    for name, df in tables(cleaning.clean_table(spark, small_dir)).items():
+        text = plan_text(df)
+        scans = [line for line in text.splitlines() if line.startswith("Location:")]
+        assert scans and all("/sales_sums/" in line for line in scans) and "Expand" not in text, name
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
