@@ -20,6 +20,8 @@ from tallyspark.llm.simhash import near_duplicates
 from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
+ROW_KEY = "row key"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in a language, which excludes those without letters, and fill in a missing ``lang``."""
@@ -28,24 +30,35 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own each, since ids may be missing or repeated. Written, so that every reader sees the same keys."""
+    return stage(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "pipeline_rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    first = near_duplicates(docs, shingle_words=4, max_bits=4).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document, that with the smallest id, of each group of near copies; missing ids come last."""
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows, shingle_words=4, max_bits=4, id_col=ROW_KEY).withColumnRenamed("doc_id", ROW_KEY)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_KEY)
+    first = groups.join(rows.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first")[ROW_KEY].alias(ROW_KEY)), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
-    found = find_secrets(docs).filter(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("secret spans"))
+    rows = with_row_keys(docs)
+    found = find_secrets(rows, id_col=ROW_KEY).filter(F.size("spans") > 0)
+    found = found.select(F.col("doc_id").alias(ROW_KEY), F.col("spans").alias("secret spans"))
     text = F.when(F.col("secret spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("secret spans")))
-    cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
+    cleaned = rows.join(found, ROW_KEY, "left").withColumn("text", text)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes near its share of the mix."""
-    copies = mix_documents(docs).groupBy("doc_id").agg(F.max("copies").alias("copies to take")).filter(F.col("copies to take") > 0)
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies to take"))))
+    rows = with_row_keys(docs)
+    copies = mix_documents(rows, row_col=ROW_KEY).select(ROW_KEY, F.col("copies").alias("copies to take")).filter(F.col("copies to take") > 0)
+    taken = rows.join(copies, ROW_KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies to take"))))
     return taken.select(docs.columns)
 
 

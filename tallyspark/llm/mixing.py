@@ -109,6 +109,7 @@ def mix_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How many copies of each document the mix takes, so that every source comes near its target.
 
@@ -120,11 +121,16 @@ def mix_documents(
     one that comes closest. Which of several equally long documents get the
     extra copy depends on a hash of the id only. A null source is a source of
     its own; texts that are null or hold no words count 0 and are not taken.
+    ``row_col`` names a unique long column that tells rows apart whose ids are
+    missing or repeated; it is returned as well.
     """
-    sized = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    row_key = [row_col] if row_col else []
+    sized = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *row_key
+    )
     sized = stage(sized, "mixing")
     slices = bucket_count(sized.count(), _ROWS_PER_SLICE)
-    sized = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices)))
+    sized = sized.withColumn("slice", F.pmod(F.xxhash64(F.coalesce("doc_id", *row_key)), F.lit(slices)))
     classes = stage(sized.groupBy("source", "size", "slice").agg(F.count("*").alias("n")), "mixing")
     sizes = classes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     targets = stage(source_targets(sizes, weights, growth, most_copies), "mixing")
@@ -144,10 +150,11 @@ def mix_documents(
     miss = F.abs(F.col("words") - F.col("target"))
     placed = _with_matches(placed, tried.groupBy("source").agg(F.min_by("shift", F.struct(miss, "shift")).alias("shift")), "source")
 
-    turn = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy(F.xxhash64("doc_id", F.lit(7)), "doc_id"))
+    shuffled = F.xxhash64(F.coalesce("doc_id", *row_key), F.lit(7))
+    turn = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy(shuffled, "doc_id", *row_key))
     copies = F.when(F.col("size") > 0, copies_up_to(F.col("turn")) - copies_up_to(F.col("turn") - 1)).otherwise(0)
     counted = _with_matches(sized.withColumn("turn", turn), placed, "source", "size", "slice").withColumn("copies", copies.cast("int"))
-    return counted.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return counted.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *row_key)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,7 @@ def pack_documents(
         group = int(column_values(table, "merge_group")[0])
         ids, filled, number, pieces = table.column("ids").to_pylist(), 0, (1 << 62) + (group << 36), []
         names = ("doc_id", "start", "doc_tokens", "sequence_id", "offset")
-        doc_id, start, total, sequence, offset = (column_values(table, name).tolist() for name in names)
+        doc_id, start, total, sequence, offset = (table.column(name).to_pylist() for name in names)
         for k in sorted(range(len(ids)), key=lambda k: (sequence[k], offset[k])):
             tokens, at = np.frombuffer(ids[k], "<u4"), 0
             while at < len(tokens):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from llm.conftest import prose
 from tallyspark.llm.chat import escape, format_conversations, read_back, unescape
 from tallyspark.llm.language_id import predict_languages, train_language_model
 from tallyspark.llm.mixing import mix_documents
@@ -113,3 +115,23 @@ def test_pipeline_keeps_columns_and_packs(spark, corpus):
     ids = {row.doc_id for row in docs.select("doc_id").collect()}
     assert 40 in ids and not ids & {41, 42, 47, 48, 49}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0
+
+
+def test_pipeline_steps_treat_every_row_whatever_its_id(spark):
+    """Rows without an id, delivered twice, or sharing an id. The texts and the credential are made up for the test."""
+    a, b, c, d = (prose(seed, 80) for seed in (21, 22, 23, 24))
+    secret = 'password = "hunter2hunter2"'
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (None, f"{secret} {prose(25, 60)}")]
+    docs = spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    steps = dict(corpus_pipeline.STAGES)
+
+    kept = steps["simhash_dedup"](spark, docs, "")
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter({(1, a), (None, b), (2, c), (2, d), rows[-1]})
+    clean = steps["secret_scan"](spark, kept, "").collect()
+    assert len(clean) == 5 and not any("hunter2" in row.text for row in clean)
+
+    sized = spark.createDataFrame([(k % 3 or None, prose(k, 5 + k), "en", "s", 1) for k in range(30)], docs.schema)
+    mixed = Counter(len(row.text.split()) for row in steps["source_mix"](spark, sized, "").collect())
+    assert mixed == Counter({row["size"]: row.copies for row in mix_documents(sized).collect() if row.copies})
+    packed = steps["packing"](spark, kept, "")
+    assert packed.filter("doc_id is null and start = 0").count() == 2
