@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, runs, ship_package
+from tallyspark.llm.common import bucket_count, column_values, connected_components, linked_roots, ship_package
 from tallyspark.llm.vectors import directions, matrix, usable
 from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _ROWS_PER_BUCKET = 20_000
-_BLOCK = 4096
+_TILE = 512
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,7 +66,34 @@ def lattice_cells(units: np.ndarray, tables: int, probes: int, scale: float) ->
     return np.stack(keys, axis=1)
 
 
-def _links(vectors: DataFrame, threshold: float, tables: int, probes: int, scale: float, buckets: int) -> DataFrame:
+def block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out ``rows`` so that all with an equal ``key`` meet, without any task holding a large group whole.
+
+    A group of more than ``_ROWS_PER_BUCKET`` rows is cut into blocks by a hash
+    of ``id``, and each row goes to every pair of blocks that has its own. Adds
+    ``block``, the pair ``i`` <= ``j``, and ``bucket``, which holds whole pairs.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("n"))
+    large = sizes.filter(F.col("n") > _ROWS_PER_BUCKET).withColumn("blocks", F.ceil(F.col("n") / _ROWS_PER_BUCKET).cast("int"))
+    large = stage(large, "lattice_dedup")
+    total = rows.count() + (large.agg(F.sum(F.col("n") * (F.col("blocks") - 1))).first()[0] or 0)
+    placed = rows.join(large.drop("n"), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    sent = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sent = sent.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("blocks", "other")
+    return sent.withColumn("bucket", F.pmod(F.xxhash64(key, "i", "j"), F.lit(bucket_count(total, _ROWS_PER_BUCKET))))
+
+
+def _pairs_in_order(table: pa.Table, key: str) -> tuple[pa.Table, list[tuple[int, int, int]]]:
+    """Rows sorted by pair of blocks, block and id; and start, middle and end of each pair, the middle being the end for a block with itself."""
+    table = table.sort_by([(name, "ascending") for name in (key, "i", "j", "block", "id")])
+    group = np.stack([column_values(table, name) for name in (key, "i", "j")])
+    edges = np.flatnonzero(np.r_[True, (group[:, 1:] != group[:, :-1]).any(axis=0), True]).tolist()
+    first = np.r_[0, np.cumsum(column_values(table, "block") == group[1])]
+    return table, [(start, start + int(first[end] - first[start]), end) for start, end in zip(edges[:-1], edges[1:], strict=True)]
+
+
+def _links(vectors: DataFrame, threshold: float, tables: int, probes: int, scale: float) -> DataFrame:
     """Links between vectors that share a lattice cell and pass the cosine check."""
     width = tables * (probes + 1)
 
@@ -78,80 +105,52 @@ def _links(vectors: DataFrame, threshold: float, tables: int, probes: int, scale
                 keys = lattice_cells(directions(matrix(part, "vector")), tables, probes, scale)
                 keys = ((keys ^ (label[:, None] * _MIX)) * _MIX).ravel()
                 rows = pa.array(np.repeat(np.arange(len(part)), width))
-                bucket = (keys >> np.uint64(33)) % np.uint64(buckets)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket.view(np.int64)), pa.array(keys.view(np.int64)), *(part.column(x).take(rows) for x in ("id", "label", "vector"))],
-                    ["bucket", "cell", "id", "label", "vector"],
+                    [pa.array(keys.view(np.int64)), *(part.column(x).take(rows) for x in ("id", "vector"))], ["cell", "id", "vector"]
                 )
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a @ b.T >= threshold).any(axis=0)
 
     def compare(table: pa.Table) -> pa.Table:
-        cell, ids = column_values(table, "cell"), column_values(table, "id")
-        order = np.lexsort((ids, cell))
-        cell, ids, units = cell[order], ids[order], directions(matrix(table, "vector"))[order]
+        table, pairs = _pairs_in_order(table, "cell")
+        ids, units = column_values(table, "id"), directions(matrix(table, "vector"))
         found = [np.empty((2, 0), np.int64)]
-        for start, end in runs(cell):
-            group = units[start:end]
+        for start, middle, end in pairs:
+            group, names = units[start:end], ids[start:end]
             if end - start <= 512 and np.count_nonzero(group @ group.T >= threshold) <= end - start:
                 continue
-            names = ids[start:end]
-            found.append(np.stack([names, names[linked_roots(group, near)]]))
+            own = np.arange(end - start)
+            if middle < end:  # each block's own links come from its pair with itself; here its first members stand for the others
+                split = middle - start
+                own = np.r_[linked_roots(group[:split], near), split + linked_roots(group[split:], near)]
+            found.append(np.unique(np.stack([names[own], names[linked_roots(group, near)]]), axis=1))
         links = np.unique(np.concatenate(found, axis=1), axis=1)
         links = links[:, links[0] != links[1]]
         return pa.table({"a": links[0], "b": links[1]})
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    sent = vectors.select("id", "label", "vector").mapInArrow(
-        cells, f"bucket long, cell long, id long, label long, vector {kind}"
-    )
-    return sent.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    sent = vectors.select("id", "label", "vector").mapInArrow(cells, f"cell long, id long, vector {kind}")
+    return block_pairs(sent, "cell").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 
 def _partner_counts(grouped: DataFrame, threshold: float) -> DataFrame:
-    """For each ``id``, how many vectors of its component it links with, itself included.
-
-    A large component is cut into blocks that are compared block against block
-    in separate tasks, and only counts leave a task.
-    """
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = grouped.join(sizes, "component").withColumn("block", block)
-    rivals = F.sequence(F.lit(0), F.col("blocks") - 1)
-    pairs = F.flatten(
-        F.transform(
-            rivals,
-            lambda other: F.array(
-                F.struct(F.col("block").alias("i"), other.alias("j"), F.lit(True).alias("counts")),
-                F.struct(other.alias("i"), F.col("block").alias("j"), F.lit(False).alias("counts")),
-            ),
-        )
-    )
-    sent = placed.select("component", "id", "copies", "vector", F.explode(pairs).alias("pair")).select(
-        "component", "id", "copies", "vector", "pair.*"
-    )
-    buckets = bucket_count(grouped.count() * 2, _ROWS_PER_BUCKET)
-    sent = sent.withColumn("bucket", F.pmod(F.xxhash64("component", "i", "j"), F.lit(buckets)))
+    """For each ``id``, how many vectors of its component it links with, itself included. Only counts leave a task."""
 
     def count(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in ("component", "i", "j", "counts")])
-        group = np.stack([column_values(table, name) for name in ("component", "i", "j")])
-        new = (group[:, 1:] != group[:, :-1]).any(axis=0)
-        ids, copies = column_values(table, "id"), column_values(table, "copies")
-        counted, units = column_values(table, "counts").astype(bool), directions(matrix(table, "vector"))
-        names, totals = [], []
-        for start, end in runs(np.r_[0, np.cumsum(new)]):
-            split = start + np.count_nonzero(~counted[start:end])
-            names.append(ids[split:end])
-            totals.append((units[split:end] @ units[start:split].T >= threshold) @ copies[start:split])
-        if not names:
-            return pa.table({"id": pa.array([], pa.int64()), "partners": pa.array([], pa.int64())})
-        return pa.table({"id": np.concatenate(names), "partners": np.concatenate(totals)})
-
-    return sent.groupBy("bucket").applyInArrow(count, "id long, partners long").groupBy("id").agg(
-        F.sum("partners").alias("partners")
-    )
+        table, pairs = _pairs_in_order(table, "component")
+        copies, units = column_values(table, "copies"), directions(matrix(table, "vector"))
+        totals = np.zeros(len(units), np.int64)
+        for start, middle, end in pairs:
+            sides = [(start, middle, middle, end), (middle, end, start, middle)] if middle < end else [(start, end, start, end)]
+            for low, high, first, last in sides:
+                for at in range(low, high, _TILE):
+                    to = min(at + _TILE, high)
+                    totals[at:to] = (units[at:to] @ units[first:last].T >= threshold) @ copies[first:last]
+        return pa.table({"id": column_values(table, "id"), "partners": totals})
+
+    sent = block_pairs(grouped.select("component", "id", "copies", "vector"), "component")
+    return sent.groupBy("bucket").applyInArrow(count, "id long, partners long").groupBy("id").agg(F.sum("partners").alias("partners"))
 
 
 def near_duplicate_vectors(
@@ -187,8 +186,7 @@ def near_duplicate_vectors(
     classes = stage(classes, "lattice_dedup")
     members = comparable.join(classes.withColumnRenamed("id", "first_id"), ["label", "vector"]).select("id", "first_id", "copies")
 
-    buckets = bucket_count(classes.count() * tables * (probes + 1), _ROWS_PER_BUCKET)
-    parts = stage(connected_components(_links(classes, threshold, tables, probes, scale, buckets)), "lattice_dedup")
+    parts = stage(connected_components(_links(classes, threshold, tables, probes, scale)), "lattice_dedup")
     grouped = classes.join(parts.withColumnRenamed("node", "id"), "id")
     counts = _partner_counts(grouped, threshold)
     found = parts.join(counts.withColumnRenamed("id", "node"), "node")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.llm import lattice_dedup
 from tallyspark.llm.common import connected_components
 from tallyspark.llm.cross_polytope import nearest_neighbours
 from tallyspark.llm.lattice_dedup import near_duplicate_vectors, nearest_e8
@@ -25,7 +26,9 @@ def vectors(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(3), points, np.array([row[2] for row in rows[:300]])
 
 
-def test_near_duplicate_vectors_match_brute_force(vectors):
+@pytest.mark.parametrize("rows_per_bucket", [20_000, 16])
+def test_near_duplicate_vectors_match_brute_force(vectors, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(lattice_dedup, "_ROWS_PER_BUCKET", rows_per_bucket)
     df, points, labels = vectors
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     near = (units @ units.T >= 0.93) & (labels[:, None] == labels)
@@ -39,6 +42,15 @@ def test_near_duplicate_vectors_match_brute_force(vectors):
     assert all(got[k].n_links == 0 and got[k].kept for k in (1000, 1001, 1002, 1003, 1004, 2000))
 
 
+def test_a_large_group_is_cut_and_all_its_pairs_meet(spark, monkeypatch):
+    monkeypatch.setattr(lattice_dedup, "_ROWS_PER_BUCKET", 50)
+    rows = spark.range(400).select("id", F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("cell"))
+    sent = lattice_dedup.block_pairs(rows, "cell").toPandas()
+    pairs = [set(own.id) for _, own in sent.groupby(["cell", "i", "j"])]
+    assert max(map(len, pairs)) < 200
+    assert len({(a, b) for own in pairs for a in own for b in own if a < b}) == 300 * 299 // 2
+
+
 def test_nearest_neighbours_match_brute_force_for_vectors_of_unequal_length(vectors):
     df, points, _ = vectors
     found = nearest_neighbours(df, F.col("vec_id") % 20 == 0, top=20).orderBy("query_id", "rank").collect()
