@@ -8,11 +8,13 @@ import os
 import shutil
 import tempfile
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import tallyspark
@@ -107,3 +109,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``place``, each row's number from 0 within its ``group``, and ``size``, the group's number of rows.
+
+    Rows are dealt by ranges of group and order, numbered within each range and
+    moved on by what earlier ranges of the group hold, so that a group of any
+    size is spread over many tasks. Rows that are equal in ``order`` should be
+    equal altogether, or their numbers may change between runs.
+    """
+    dealt = stage(rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id()), "numbered")
+    whole = Window.partitionBy(*group)
+    before = F.sum("count").over(whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    held = dealt.groupBy(*group, "range").count().select(
+        *(F.col(name).alias(f"{name} held") for name in group),
+        F.col("range").alias("range held"),
+        F.coalesce(before, F.lit(0)).alias("before"),
+        F.sum("count").over(whole).alias("size"),
+    )
+    same = [F.col(name).eqNullSafe(F.col(f"{name} held")) for name in group]
+    own = F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order))
+    placed = dealt.withColumn("own", own).join(held, reduce(and_, same, F.col("range") == F.col("range held")))
+    return placed.withColumn("place", F.col("before") + F.col("own") - 1).select(*rows.columns, "place", "size")
