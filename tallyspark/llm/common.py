@@ -132,3 +132,28 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Dat
     own = F.row_number().over(Window.partitionBy(*group, "range").orderBy(*order))
     placed = dealt.withColumn("own", own).join(held, reduce(and_, same, F.col("range") == F.col("range held")))
     return placed.withColumn("place", F.col("before") + F.col("own") - 1).select(*rows.columns, "place", "size")
+
+
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame | None]:
+    """Texts as bytes under a key of their own, ``id`` and ``text``, and the ids that the keys stand for (``id``, ``doc_id``).
+
+    The keys are the ids themselves, and no second table is returned, if every
+    row has its own. Otherwise rows are numbered in the order of their ids,
+    missing ones last, and written with their numbers; of rows with equal ids,
+    that with the smaller digest of its text comes first.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
+    if not texts.groupBy("id").count().filter("id is null or count > 1").limit(1).count():
+        return texts, None
+    rows = stage(texts.withColumn("row", F.monotonically_increasing_id()), "rows")
+    order = numbered(rows.select(F.col("id").isNull().alias("missing"), "id", F.sha2("text", 256).alias("digest"), "row"), [], ["missing", "id", "digest", "row"])
+    order = stage(order.select("row", F.col("place").alias("key"), F.col("id").alias("doc_id")), "rows")
+    keyed = rows.select("row", "text").join(order.select("row", "key"), "row").select(F.col("key").alias("id"), "text")
+    return stage(keyed, "rows"), order.select(F.col("key").alias("id"), "doc_id")
+
+
+def under_own_ids(found: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Results of ``keyed_texts``, whose column ``doc_id`` holds keys, with the ids that these stand for."""
+    if names is None:
+        return found
+    return found.withColumnRenamed("doc_id", "id").join(names, "id").select(*found.columns)

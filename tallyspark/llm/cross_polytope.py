@@ -61,7 +61,8 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller ``vec_id``. Null, zero and non-finite vectors and rows
-    without an id take no part.
+    without an id take no part; components that a shorter vector lacks count as
+    zero.
     Large cells are searched in slices by several tasks.
     """
     ship_package(vectors.sparkSession)

@@ -174,8 +174,10 @@ def near_duplicate_vectors(
     Returns one row per input row: ``vec_id``, ``n_links`` (others linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (whether
     it is that smallest id). A row without a label, or whose vector is null,
-    zero or not finite, links with nothing, and so does a row without an id. Equal vectors are collapsed first
-    and counted as many times as they occur.
+    zero or not finite, links with nothing, and so does a row without an id.
+    Components that a shorter vector lacks count as zero. Equal vectors are
+    collapsed first and counted as many times as they occur; rows that share an
+    id count each.
     """
     ship_package(embeddings.sparkSession)
     source = embeddings.select(

@@ -97,6 +97,8 @@ def balance_rates(classes: DataFrame, targets: DataFrame, most_copies: int = 2,
         tilts = stage(tilts, "mixing")
         if not tilts.filter(F.col("error") > tolerance).limit(1).count():
             break
+    else:
+        raise RuntimeError(f"the rates still miss their targets after {_MOST_ROUNDS * _STEPS_PER_ROUND} steps")
     found = classes.join(tilts.select("name", "tilt", "unit"), F.col("source").eqNullSafe(F.col("name")), "left")
     return found.select("source", "size", "n", F.coalesce(F.round(rate, 6), F.lit(0.0)).alias("rate"))
 

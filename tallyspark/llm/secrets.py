@@ -126,26 +126,37 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``start`` and ``stop`` (code points, ``stop`` exclusive), ``kind`` (a
     position in ``KINDS``) and ``value``, by start. Known formats are always
     reported; strings of another form are added when they pass as random. A
-    null or empty text has no spans.
+    null or empty text has no spans. Every row is scanned for itself, whatever
+    its id.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.concat(*(_matches(text, kind, pattern, group, least) for kind, (_, pattern, group, least) in enumerate(KNOWN_FORMATS)))
     scanned = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), known.alias("known"), _matches(text, len(KNOWN_FORMATS), _CANDIDATE).alias("candidates")
+        F.col(id_col).cast("long").alias("doc_id"),
+        F.monotonically_increasing_id().alias("row"),  # written with the spans, since ids may be missing or repeated
+        known.alias("known"),
+        _matches(text, len(KNOWN_FORMATS), _CANDIDATE).alias("candidates"),
     )
     scanned = stage(scanned, "secrets")
-    candidates = scanned.filter(F.size("candidates") > 0).select("doc_id", F.explode("candidates").alias("span"))
+    candidates = scanned.filter(F.size("candidates") > 0).select("row", F.explode("candidates").alias("span"))
     accepted = random_strings(candidates.select("span.value").distinct())
-    chosen = candidates.join(accepted, F.col("span.value") == F.col("value")).groupBy("doc_id").agg(F.collect_set("value").alias("random"))
+    chosen = candidates.join(accepted, F.col("span.value") == F.col("value")).groupBy("row").agg(F.collect_set("value").alias("random"))
     added = F.filter("candidates", lambda span: F.array_contains("random", span["value"]))
     spans = F.array_sort(F.concat("known", F.when(F.col("random").isNotNull(), added).otherwise(F.array().cast(_SPANS))))
-    return scanned.join(chosen, "doc_id", "left").select("doc_id", spans.alias("spans"))
+    return scanned.join(chosen, "row", "left").select("doc_id", spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every found value replaced by ``mark``, longer values first."""
-    values = F.array_distinct(F.transform(spans, lambda span: F.struct((-F.length(span["value"])).alias("order"), span["value"].alias("value"))))
-    return F.aggregate(F.array_sort(values), text, lambda rest, item: F.replace(rest, item["value"], F.lit(mark)))
+    """``text`` with ``mark`` in place of every stretch that the spans cover; overlapping and touching spans are one stretch."""
+
+    def cut(state: Column, span: Column) -> Column:
+        apart = span["start"] > state["at"]
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        marked = F.when(apart | (state["at"] == 0), F.concat(state["done"], F.when(apart, gap).otherwise(""), F.lit(mark))).otherwise(state["done"])
+        return F.struct(marked.alias("done"), F.greatest(state["at"], span["stop"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    return F.aggregate(F.array_sort(spans), start, cut, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, release_shuffles, ship_package
+from tallyspark.llm.common import bucket_count, keyed_texts, release_shuffles, ship_package, under_own_ids
 from tallyspark.llm.segments import (
     Reading,
     Rules,
@@ -152,8 +152,9 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
     to hold a string keeps it, however often; strings are judged on the input.
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept``, the remaining bytes, which may cut a character. A null
-    text is empty. Rows with equal ids are taken as copies of one document, and
-    rows without an id are left out.
+    text is empty. Every row is a document of its own: rows without an id come
+    after all others, and rows with equal ids follow each other by a digest of
+    their text.
     """
     ship_package(docs.sparkSession)
     rules = Rules(
@@ -166,7 +167,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
         _combine,
         partial(_judge, window=length),
     )
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter("id is not null")
+    texts, names = keyed_texts(docs, id_col, text_col)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = stage(repeated_ranges(texts, rules, bucket_count(size, _BYTES_PER_BUCKET)), "suffix_dedup")
     release_shuffles(docs.sparkSession)
@@ -187,7 +188,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50, id_col: str = "doc
             arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *arrays], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return with_ranges(texts, ranges).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return under_own_ids(with_ranges(texts, ranges).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"), names)
 
 
 def document_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 def usable(df: DataFrame, vector_col: str) -> DataFrame:
     """Rows whose vector has a direction: not null, not all zero, every component finite.
 
-    Vectors of another length than most rows' cannot be compared and are left out.
+    Where lengths differ, components that a shorter vector lacks count as zero.
     """
     vector = F.col(vector_col)
     finite = df.filter(
         F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(vector, lambda x: x != 0)
     )
-    length = finite.select(F.mode(F.size(vector_col), True)).first()[0]
-    return finite.filter(F.size(vector_col) == F.lit(length))
+    shortest, longest = finite.select(F.size(vector_col).alias("n")).agg(F.min("n"), F.max("n")).first()
+    if shortest == longest:
+        return finite
+    zeros = F.array_repeat(F.lit(0).cast(df.schema[vector_col].dataType.elementType), F.lit(longest) - F.size(vector))
+    return finite.withColumn(vector_col, F.concat(vector, zeros))
 
 
 def matrix(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bucket_count, release_shuffles, ship_package
+from tallyspark.llm.common import bucket_count, keyed_texts, release_shuffles, ship_package, under_own_ids
 from tallyspark.llm.segments import (
     Reading,
     Rules,
@@ -87,14 +87,14 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
     windows are judged on the input. Returns ``doc_id``, ``n_words``,
     ``n_removed`` and ``kept``, the remaining words joined by single spaces
     (UTF-8 bytes). A null or empty text has no words, and a text shorter than a
-    window loses none. Rows with equal ids are taken as copies of one document;
-    rows without an id are left out.
+    window loses none. Every row is a document of its own, also without an id or
+    with that of another.
     """
     ship_package(docs.sparkSession)
     rules = Rules(
         window, 1_000_000, _read_words, lambda content: _hashed(content.split()), _word_grams, range_hashes, _combine, partial(_judge, window=window)
     )
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text")).filter("id is not null")
+    texts, names = keyed_texts(docs, id_col, text_col)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = stage(repeated_ranges(texts, rules, bucket_count(size, _BYTES_PER_BUCKET)), "window_dedup")
     release_shuffles(docs.sparkSession)
@@ -113,7 +113,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
                 ["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return with_ranges(texts, ranges).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
+    return under_own_ids(with_ranges(texts, ranges).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary"), names)
 
 
 def _judge(segments: Segments, window: int) -> pa.Table:

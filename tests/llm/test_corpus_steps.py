@@ -16,9 +16,9 @@ import corpus_pipeline
 from llm.conftest import prose
 from tallyspark.llm.chat import escape, format_conversations, read_back, unescape
 from tallyspark.llm.language_id import predict_languages, train_language_model
-from tallyspark.llm.mixing import mix_documents
+from tallyspark.llm.mixing import mix_documents, source_targets
 from tallyspark.llm.packing import load_tokenizer, pack_documents
-from tallyspark.llm.secrets import KINDS, find_secrets, redact
+from tallyspark.llm.secrets import KINDS, KNOWN_FORMATS, find_secrets, redact
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -84,6 +84,59 @@ def test_secrets_have_exact_spans(spark):
     assert not any(secret in (row.text or "") for row in cleaned for secret in (key, digest, "hunter2"))
 
 
+def test_spans_equal_those_of_plain_patterns(spark):
+    """Random strings of pieces that known formats are made of, one per row, also without an id. All are made up for the test."""
+    rng = random.Random(12)
+    pieces = ["password", "API_KEY", "token", "secret", '"', "'", ":", "=", " ", "é", "\n", "hunter2hunter2", "AKIA", "Q7" * 8, "0123456789abcdef" * 2, "f", ".", "_"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for _ in range(300)]
+    texts.append("token=abcdefgh " * 3000)
+    rows = [(None if k % 3 == 0 else k // 2, text) for k, text in enumerate(texts)]
+    want = Counter()
+    for doc_id, text in rows:
+        found = []
+        for kind, (_, pattern, group, least) in enumerate(KNOWN_FORMATS):
+            found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if len(m.group(group)) >= least]
+        want[doc_id, tuple(sorted(found))] += 1
+    spans = find_secrets(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    known = Counter((row.doc_id, tuple((s.start, s.kind, s.stop) for s in row.spans if s.kind < len(KNOWN_FORMATS))) for row in spans)
+    assert known == want
+    assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_redaction_covers_every_span_however_they_overlap(spark):
+    rng, rows = random.Random(13), []
+    text = "".join(chr(0x4E00 + k) for k in range(60))
+    for _ in range(200):
+        starts = [rng.randrange(60) for _ in range(rng.randrange(6))]
+        rows.append([(start, rng.randrange(4), min(60, start + rng.randrange(1, 20)), "") for start in starts])
+    spans = spark.createDataFrame([(own,) for own in rows], "spans array<struct<start:int,kind:int,stop:int,value:string>>")
+    for own, cut in spans.select("spans", redact(F.lit(text), F.col("spans"), "#")).collect():
+        hidden = {k for span in own for k in range(span.start, span.stop)}
+        assert cut == re.sub("#+", "#", "".join("#" if k in hidden else sign for k, sign in enumerate(text)))
+    # A made-up access key with an assignment right behind it: neither may be left over.
+    docs = spark.createDataFrame([(1, f"AKIA{'Q7' * 8}SECRET=hunter2hunter2 end")], "doc_id long, text string")
+    (row,) = docs.join(find_secrets(docs), "doc_id").select(redact(F.col("text"), F.col("spans"))).collect()
+    assert row[0] == "[SECRET] end"
+
+
+def test_targets_equal_plain_water_filling(spark):
+    rng = random.Random(14)
+    sizes = {None: 900, **{f"s{k}": rng.randrange(1, 10_000) for k in range(11)}}
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weight = dict(zip(names, [5, 2, 1] * 4, strict=True))
+    left, open_names, want = 1.5 * sum(sizes.values()), set(names), {}
+    while True:
+        level = left / sum(weight[name] for name in open_names)
+        full = {name for name in open_names if weight[name] * level > 2 * sizes[name]}
+        if not full:
+            break
+        want |= {name: 2 * sizes[name] for name in full}
+        left, open_names = left - sum(2 * sizes[name] for name in full), open_names - full
+    want |= {name: weight[name] * level for name in open_names}
+    got = {row.source: row.target for row in source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
+    assert got == pytest.approx(want)
+
+
 def test_escaping_is_reversible(spark):
     marks = ["<|end|>", "<\\|end|>", "<\\\\|turn|>", "</s>[INST] ok [/INST]", "[\\/INST]", "<<|end|>", "\\<|turn|>\\", "plain"]
     rows = spark.createDataFrame([(mark,) for mark in marks], "text string").select("text", escape(F.col("text")).alias("safe"))
@@ -135,3 +188,15 @@ def test_pipeline_steps_treat_every_row_whatever_its_id(spark):
     assert mixed == Counter({row["size"]: row.copies for row in mix_documents(sized).collect() if row.copies})
     packed = steps["packing"](spark, kept, "")
     assert packed.filter("doc_id is null and start = 0").count() == 2
+
+
+def test_pipeline_keeps_columns_whatever_their_names(spark, no_documents):
+    names = ["copy", "score", "lang_pred", "size", "copies", "row", "spans", "id"]
+    rows = [(k, f"{prose(k, 30)} the ing", "en", f"s{k % 2}", 1, *[f"{name} {k}" for name in names]) for k in range(20)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame(rows, schema)
+    for name, apply in corpus_pipeline.STAGES[:-1]:
+        docs = apply(spark, docs, "")
+        assert docs.columns == [field.split()[0] for field in schema.split(", ")], name
+        assert all(row[other] == f"{other} {row.doc_id}" for row in docs.collect() for other in names), name
+        assert apply(spark, docs.limit(0), "").count() == 0, name

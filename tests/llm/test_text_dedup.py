@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from llm.conftest import prose
 from tallyspark.llm.simhash import near_duplicates, simhash
 from tallyspark.llm.suffix_dedup import remove_earlier_strings, suffix_buckets
 from tallyspark.llm.window_dedup import remove_repeated_windows
@@ -64,6 +65,16 @@ def test_near_duplicates_match_brute_force(corpus):
     assert got[41] == got[42] == 40 and got[48] == got[49] == 47  # copies, and texts without words
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_documents_of_their_own(spark):
+    one, two, three = (prose(seed, 60) for seed in (31, 32, 33))
+    rows = [(4, one), (None, one), (4, two), (None, f"{two} {three}"), (7, three), (None, None), (4, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((row.doc_id, row.n_words, row.n_removed) for row in remove_repeated_windows(docs).collect())
+    assert got == Counter([(4, 60, 60), (None, 60, 60), (4, 60, 60), (None, 120, 120), (7, 60, 60), (None, 0, 0), (4, 1, 0)])
+    kept = Counter((row.doc_id, bytes(row.kept).decode()) for row in remove_earlier_strings(docs).collect())
+    assert kept == Counter([(4, one), (None, ""), (4, two), (None, " "), (7, three), (None, ""), (4, "short")])
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_windows, remove_earlier_strings, near_duplicates])
 def test_empty_table_gives_no_rows(no_documents, operator):
     assert operator(no_documents).count() == 0

@@ -70,6 +70,21 @@ def test_few_vectors_give_all_others(spark):
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
 
 
+def test_shorter_vectors_are_compared_too(spark):
+    rng = np.random.default_rng(6)
+    points = [rng.normal(size=16 if k % 3 else 8) for k in range(90)]
+    points += [points[0] * 2, np.r_[points[3], np.zeros(8)], points[1]]
+    rows = spark.createDataFrame([(k, point.tolist(), 0, "x") for k, point in enumerate(points)], SCHEMA)
+    padded = np.array([np.r_[point, np.zeros(16 - len(point))] for point in points])
+    units = padded / np.linalg.norm(padded, axis=1, keepdims=True)
+    got = {row.vec_id: row.n_links for row in near_duplicate_vectors(rows).collect()}
+    assert got == dict(enumerate(((units @ units.T >= 0.93).sum(axis=1) - 1).tolist()))
+    best = nearest_neighbours(rows, F.col("vec_id") == 3, top=1).first()
+    scores = padded @ padded[3]
+    scores[3] = -np.inf
+    assert best.vec_id == scores.argmax() and best.score == pytest.approx(scores.max())
+
+
 def test_nearest_lattice_point_beats_its_neighbours():
     points = np.random.default_rng(1).normal(size=(500, 8)) * 3
     own = nearest_e8(points)
