@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.common import ship_package
 from tallyspark.llm.segments import mixed
+from tallyspark.session import stage
 from tallyspark.sources.tables import read_table
 
 _BITS = 18
@@ -137,7 +138,7 @@ def train_quality_model(labelled: DataFrame, per_label: int = 3000, cost: float
     """
     spark = labelled.sparkSession
     ship_package(spark)
-    rows = labelled.select(F.col("label").cast("int").alias("label"), "text").filter(F.col("label").isin(0, 1))
+    rows = stage(labelled.select(F.col("label").cast("int").alias("label"), "text").filter(F.col("label").isin(0, 1)), "quality")
     held, texts = count_ngrams(rows)
     if not texts.all():
         return QualityModel(np.zeros(_WIDTH), np.zeros(_WIDTH), 1.0, float(np.log((texts[1] + 0.5) / (texts[0] + 0.5))))
@@ -194,6 +195,8 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
         return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
     marked = labels.filter(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    model = train_quality_model(docs.select("doc_id", "text").join(marked, "doc_id").select("text", "label"))
+    # Labels grow with the documents, so both are shuffled instead of broadcasting what happens to be small.
+    labelled = docs.select("doc_id", "text").join(marked.hint("merge"), "doc_id")
+    model = train_quality_model(labelled.select("text", "label"))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", predicted)
