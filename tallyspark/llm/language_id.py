@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ FAMILIES = {
 }
 
 _WIDTH = 4096
+_CLASSIFIERS = pa.schema([("family", pa.string()), ("classes", pa.list_(pa.string())), ("weights", pa.binary())])
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -74,54 +75,71 @@ def _vote(rows: np.ndarray, classes: list[str], weights: np.ndarray) -> tuple[np
     return best, margin[np.arange(len(rows)), best]
 
 
+def _fit(labels: np.ndarray, matrix: np.ndarray, families: dict[str, tuple[str, ...]]) -> list[tuple[str | None, list[str], bytes]]:
+    """The classifiers of each family as (name, classes, weights), and those between families under no name."""
+    family_of = {lang: name for name, members in families.items() for lang in members}
+    kin = np.array([family_of.get(lang, lang) for lang in labels], object)
+    names = sorted(set(kin))
+    found = [(None, names, _fit_pairs(matrix, kin, names).tobytes())]
+    for name in names:
+        own = kin == name
+        members = sorted(set(labels[own]))
+        found.append((name, members, _fit_pairs(matrix[own], labels[own], members).tobytes()))
+    return found
+
+
 def train_language_model(
     labelled: DataFrame,
     per_language: int = 600,
+    most_texts: int = 12_000,
     families: dict[str, tuple[str, ...]] = FAMILIES,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Fit the classifiers on about ``per_language`` labelled texts of each language.
+    """Fit the classifiers on about ``per_language`` labelled texts of each language, and about ``most_texts`` in all.
 
-    The sample follows a hash of the id, so repeated runs learn the same model.
-    Rows without a language or without letters teach nothing. The trigram
-    features are computed by the executors; only those of the sample, 16 KB per
-    text, reach the driver.
+    The sample follows a hash of id and text, so repeated runs learn the same
+    model. Rows without a language or without letters teach nothing. The trigram
+    features, 16 KB per text, are computed by many tasks and fitted in one;
+    twice ``most_texts`` are the most it ever gets. Only weights reach the
+    driver.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = rows.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count"))
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
-    sample = rows.join(F.broadcast(sizes.select("lang", "share")), "lang").filter(drawn < F.col("share"))  # one row per language
+    wanted = F.least(F.lit(float(per_language)), most_texts / F.count("*").over(Window.partitionBy()))
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_texts).withColumn("share", wanted / F.col("count"))
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_003)) / 1_000_003
+    sample = rows.join(F.broadcast(sizes.select("lang", "share")), "lang").filter(drawn < F.col("share")).limit(2 * most_texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = pa.array([text_features(text.as_py()).tobytes() for text in batch.column("text")], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), values], ["id", "lang", "features"])
 
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("id", "ascending"), ("lang", "ascending"), ("features", "ascending")])
+        matrix = np.frombuffer(b"".join(table.column("features").to_pylist()), np.float32).reshape(-1, _WIDTH)
+        found = _fit(np.array(table.column("lang").to_pylist(), object), matrix, families)
+        return pa.table(dict(zip(("family", "classes", "weights"), map(list, zip(*found, strict=True)), strict=True)), _CLASSIFIERS)
+
     kind = sample.schema["id"].dataType.simpleString()
-    found = sample.select("id", "lang", "text").mapInArrow(features, f"id {kind}, lang string, features binary").toArrow().sort_by("id")
-    labels = np.array(found.column("lang").to_pylist(), object)
-    matrix = np.frombuffer(b"".join(found.column("features").to_pylist()), np.float32).reshape(-1, _WIDTH)
-    family_of = {lang: name for name, members in families.items() for lang in members}
-    kin = np.array([family_of.get(lang, lang) for lang in labels], object)
-    names = sorted(set(kin))
-    languages = {}
-    for name in names:
-        members = sorted(set(labels[kin == name]))
-        languages[name] = members, _fit_pairs(matrix[kin == name], labels[kin == name], members)
-    return LanguageModel((names, _fit_pairs(matrix, kin, names)), languages)
+    sent = sample.select("id", "lang", "text").mapInArrow(features, f"id {kind}, lang string, features binary")
+    fitted = sent.groupBy().applyInArrow(fit, "family string, classes array<string>, weights binary").collect()
+    found = {row.family: (list(row.classes), np.frombuffer(row.weights).reshape(-1, _WIDTH)) for row in fitted}
+    return LanguageModel(found.pop(None, ([], np.empty((0, _WIDTH)))), found)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns of every document with ``lang_pred`` and ``score`` (0 to 1), from its whole text.
+def predict_languages(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text", lang_name: str = "lang_pred", score_name: str = "score"
+) -> DataFrame:
+    """The ``keep`` columns of every document with its language and a score (0 to 1), from its whole text.
 
     A null text, a text without letters and a model that learned no language
-    give ``und`` with score 0. Columns of ``docs`` that are called like the two
-    new ones are replaced.
+    give ``und`` with score 0. The new columns are called ``lang_name`` and
+    ``score_name``; kept columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -144,11 +162,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
             for at in range(0, len(known), 500):
                 some = known[at : at + 500]
                 lang[some], score[some] = classify([texts[k] for k in some])
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lang, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(lang, pa.string()), pa.array(score)], [*kept, lang_name, score_name])
 
-    kept = [name for name in keep if name not in ("lang_pred", "score")]
+    kept = [name for name in keep if name not in (lang_name, score_name)]
     rows = docs.select(F.col(text_col).alias("text to classify"), *kept)
-    schema = StructType(rows.schema.fields[1:]).add("lang_pred", "string").add("score", "double")
+    schema = StructType(rows.schema.fields[1:]).add(lang_name, "string").add(score_name, "double")
     return rows.mapInArrow(predict, schema)
 
 
