@@ -25,9 +25,9 @@ ROW_KEY = "row key"
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents written in a language, which excludes those without letters, and fill in a missing ``lang``."""
-    found = predict_languages(docs, train_language_model(docs), keep=docs.columns)
-    known = found.filter((F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = predict_languages(docs, train_language_model(docs), keep=docs.columns, lang_name="found language", score_name="language score")
+    known = found.filter((F.col("found language") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+    return known.withColumn("lang", F.coalesce("lang", "found language")).select(docs.columns)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes near its share of the mix."""
     rows = with_row_keys(docs)
     copies = mix_documents(rows, row_col=ROW_KEY).select(ROW_KEY, F.col("copies").alias("copies to take")).filter(F.col("copies to take") > 0)
-    taken = rows.join(copies, ROW_KEY).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies to take"))))
+    taken = rows.join(copies, ROW_KEY).withColumn("number of copy", F.explode(F.sequence(F.lit(1), F.col("copies to take"))))
     return taken.select(docs.columns)
 
 
