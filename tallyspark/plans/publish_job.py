@@ -44,11 +44,15 @@ def publish_dashboard(clean: DataFrame, out_dir: str, order_by: Sequence[str] =
     ``clean`` carries the ``order_by`` columns, which sort the channel options.
     Returns one row per table: ``table_name``, ``row_count`` and ``revenue``.
     """
-    spark = clean.sparkSession
+    return publish_sums(sales_sums(clean), panels.filter_options(clean, order_by), out_dir)
+
+
+def publish_sums(sums: DataFrame, filter_options: DataFrame, out_dir: str) -> DataFrame:
+    """Publish the panels that ``sums`` (see ``sales_sums``) give, with the filter options, as one set."""
+    spark = sums.sparkSession
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    sums = sales_sums(clean)
     tables = {
-        "filter_options": panels.filter_options(clean, order_by),
+        "filter_options": filter_options,
         "dashboard_all_slices": slices.kpi_all_slices(sums),
         "monthly_trend_all_slices": slices.monthly_trend_all_slices(sums),
         "category_share_all_slices": slices.category_share_all_slices(sums),

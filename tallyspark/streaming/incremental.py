@@ -137,16 +137,24 @@ class TransactionStreamTables:
         """One sales row per transaction id: the first delivered across all batches."""
         return self._first_sales(max(self._folders("sales"), default=-1))
 
-    def _first_sales(self, last: int) -> DataFrame:
-        """The first line per id of all batches up to number ``last``."""
+    def _sales_folders(self, last: int) -> tuple[list[str], bool]:
+        """Folders that together hold the first line per id up to batch ``last``, and whether ids may repeat in them."""
         bases = {n: path for n, path in self._folders("base").items() if n <= last}
         covered = max(bases, default=-1)
         newer = [path for n, path in self._folders("sales").items() if covered < n <= last]
-        paths = newer + ([bases[covered]] if bases else [])
+        return newer + ([bases[covered]] if bases else []), bool(newer)
+
+    def sales_lines(self, last: int) -> DataFrame:
+        """Sales up to batch ``last``, among them the first line of every id."""
+        paths, _ = self._sales_folders(last)
         if not paths:
             return self.spark.createDataFrame([], self._sales_schema())
-        sales = self.spark.read.schema(self._sales_schema()).parquet(*paths)
-        return first_per_key(sales, "transaction_id", list(self.order_by)) if newer else sales
+        return self.spark.read.schema(self._sales_schema()).parquet(*paths)
+
+    def _first_sales(self, last: int) -> DataFrame:
+        """The first line per id of all batches up to number ``last``."""
+        sales = self.sales_lines(last)
+        return first_per_key(sales, "transaction_id", list(self.order_by)) if self._sales_folders(last)[1] else sales
 
     def compact(self, last: int) -> DataFrame:
         """Write the first line per id of all batches up to ``last`` as the new base, unless it exists."""

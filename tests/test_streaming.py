@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import random
 
 from fixtures import raw_frame, raw_row
 from pyspark.sql import functions as F
+from rowcompare import diff_rows
 
-from tallyspark.operators import cleaning
+from tallyspark.operators import cleaning, slices
+from tallyspark.plans.publish_job import publish_dashboard, published_tables
 from tallyspark.schema import CLEAN_COLUMNS, LOADED_RAW_SCHEMA, RAW_COLUMNS
 from tallyspark.sources import landing
 from tallyspark.sources.tables import landing_lines, raw_transactions
 from tallyspark.streaming.incremental import TransactionStreamTables, start_landing_stream, start_transaction_stream
+from tallyspark.streaming.live_dashboard import LiveDashboard, start_dashboard_stream
 
 
 def _same(a, b):
@@ -90,3 +94,44 @@ def test_base_follows_the_batches_and_old_snapshots_go(spark, scratch_dir):
         tables.write_batch(raw_frame(spark, [raw_row(300 + batch, f"T{batch + 1}", "2023-01-04", 5000.0)]), batch)
     assert tables.clean_table().where("transaction_id = 'T8'").count() == 1
     assert len(os.listdir(os.path.join(scratch_dir, "clean"))) == 2
+
+
+def test_live_dashboard_equals_a_fresh_one_after_every_batch(spark, scratch_dir):
+    """Replaced sales, repeated lines, returns, missing ids, moving trim bounds and a replayed batch."""
+    schema = raw_frame(spark, []).schema
+    live = LiveDashboard(TransactionStreamTables(spark, scratch_dir, schema, compact_after=2))
+    rng, seen = random.Random(8), []
+    for batch in range(5):
+        rows = []
+        for k in range(60):
+            seq = 1000 * (5 - batch) + k if k % 3 else 10_000 * batch + k  # a third comes in order, the others replace earlier ones
+            revenue = rng.choice([None, -5000.0, 0.0, 1e6 * batch, 1000.0 * rng.randrange(50)])
+            rows.append(raw_row(
+                seq, rng.choice([None, *(f"T{n}" for n in range(80))]), f"2023-{1 + k % 12:02d}-{1 + k % 28:02d}", revenue,
+                category=rng.choice([None, "Beauty", "Fashion"]), channel=rng.choice(["Email", "Organic", "Marketplace"][: 1 + batch]),
+            ))
+        rows += rng.sample(seen, min(5, len(seen)))
+        seen += rows
+        live.write_batch(raw_frame(spark, rows), batch)
+        if batch == 3:
+            live.write_batch(raw_frame(spark, rows), batch)
+        if batch in (0, 3, 4):
+            fresh = os.path.join(scratch_dir, f"fresh {batch}")
+            publish_dashboard(cleaning.clean_transactions(raw_frame(spark, seen)).clean, fresh)
+            for name, want in published_tables(spark, fresh).items():
+                got = live.published()[name]
+                assert got.columns == want.columns
+                only_live, only_fresh = diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+                assert not only_live and not only_fresh, (batch, name, only_live[:3], only_fresh[:3])
+
+
+def test_live_dashboard_stream_survives_a_restart(spark, small_dir, scratch_dir):
+    raw = raw_transactions(spark, small_dir).select(*LOADED_RAW_SCHEMA.fieldNames())
+    source, folders = os.path.join(scratch_dir, "arrivals"), [os.path.join(scratch_dir, name) for name in ("tables", "checkpoint")]
+    for part in range(2):
+        raw.where(F.pmod("ingest_seq", F.lit(2)) == part).coalesce(1).write.mode("append").parquet(source)
+        query, live = start_dashboard_stream(spark, source, raw.schema, *folders)
+        query.awaitTermination()
+    want = slices.kpi_all_slices(cleaning.clean_transactions(raw).clean)
+    only_live, only_batch = diff_rows([tuple(r) for r in live.published()["dashboard_all_slices"].collect()], [tuple(r) for r in want.collect()])
+    assert not only_live and not only_batch
