@@ -199,29 +199,26 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed_rows(checked), quarantined(checked)
 
 
-def infer_schema(lines: DataFrame) -> DataFrame:
-    """One inferred type per header column over all twelve-field data lines.
+def infer_types(cells: DataFrame) -> DataFrame:
+    """The type that all values of each column fit, from ``column_name``, ``value`` and ``n``, how often it occurs.
 
     A value is missing when empty or one of NA, NaN, null, n/a. The type is the
     first of INT, BIGINT, DOUBLE, DATE that every non-missing value fits, else
     STRING; a column without values is STRING.
     """
-    mapped = data_lines(lines).where(F.col("n_fields") == FIELD_COUNT)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in RAW_COLUMNS])
-    cells = mapped.select(F.inline(pairs))
-    v = F.col("v")
-    missing = v.isNull() | v.isin(*MISSING_TOKENS)
+    value = F.col("value")
+    missing = is_missing(value)
 
     def fits(test: Column) -> Column:
         return F.bool_and(missing | test)
 
     per = cells.groupBy("column_name").agg(
-        F.count_if(missing).cast("bigint").alias("missing_count"),
-        F.count_if(~missing).cast("bigint").alias("value_count"),
-        fits(is_integer(v, "int")).alias("_int"),
-        fits(is_integer(v, "bigint")).alias("_bigint"),
-        fits(is_number(v)).alias("_double"),
-        fits(is_iso_date(v)).alias("_date"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("bigint").alias("missing_count"),
+        F.coalesce(F.sum(F.when(~missing, F.col("n"))), F.lit(0)).cast("bigint").alias("value_count"),
+        fits(is_integer(value, "int")).alias("_int"),
+        fits(is_integer(value, "bigint")).alias("_bigint"),
+        fits(is_number(value)).alias("_double"),
+        fits(is_iso_date(value)).alias("_date"),
     )
     inferred = (
         F.when(F.col("value_count") == 0, F.lit("STRING"))
@@ -231,11 +228,18 @@ def infer_schema(lines: DataFrame) -> DataFrame:
         .when(F.col("_date"), F.lit("DATE"))
         .otherwise(F.lit("STRING"))
     )
+    return per.select("column_name", inferred.alias("inferred_type"), "missing_count", "value_count")
+
+
+def is_missing(value: Column) -> Column:
+    """True for a text that a schema-inferring reader takes as missing."""
+    return value.isNull() | value.isin("", *MISSING_TOKENS)
+
+
+def infer_schema(lines: DataFrame) -> DataFrame:
+    """One inferred type per header column over all twelve-field data lines (see ``infer_types``)."""
+    mapped = data_lines(lines).where(F.col("n_fields") == FIELD_COUNT)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RAW_COLUMNS])
+    types = infer_types(mapped.select(F.inline(pairs), F.lit(1).alias("n")))
     names = lines.sparkSession.createDataFrame([(c,) for c in RAW_COLUMNS], "column_name string")
-    full = names.join(per, "column_name", "left").withColumns(
-        {
-            "missing_count": F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint"),
-            "value_count": F.coalesce(F.col("value_count"), F.lit(0)).cast("bigint"),
-        }
-    )
-    return full.select("column_name", inferred.alias("inferred_type"), "missing_count", "value_count")
+    return names.join(types, "column_name", "left").fillna({"inferred_type": "STRING", "missing_count": 0, "value_count": 0})
