@@ -8,14 +8,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import customers, forecast, ledger
+from tallyspark.operators import as_reported, customers, forecast, ledger, repeat_orders
 from tallyspark.plans.merge_job import run_feed_merge
 from tallyspark.queries.cleaning import CLEAN_TRANSACTIONS_SQL, clean_table
-from tallyspark.session import run_folder
+from tallyspark.session import run_folder, stage
 from tallyspark.sources.tables import landing_lines, product_catalog, raw_transactions
 
 _CLEAN = f"WITH c AS ({CLEAN_TRANSACTIONS_SQL})"
 
+REVENUE_AS_REPORTED_SQL = """
+WITH t AS (SELECT DISTINCT CAST(date_trunc('month', loaded_at) + INTERVAL 1 MONTH AS DATE) AS as_of FROM txn_raw),
+l AS (SELECT DISTINCT ingest_seq, transaction_id, date, revenue, loaded_at FROM txn_raw WHERE revenue >= 0 AND NOT isnan(revenue)),
+k AS (SELECT as_of, date, revenue FROM t JOIN l ON l.loaded_at < t.as_of
+      QUALIFY row_number() OVER (PARTITION BY as_of, transaction_id ORDER BY ingest_seq) = 1),
+b AS (SELECT as_of, quantile_cont(revenue, 0.01) AS lower, quantile_cont(revenue, 0.99) AS upper FROM k GROUP BY as_of),
+s AS (SELECT as_of, CAST(date_trunc('month', date) AS DATE) AS sales_month, sum(revenue) AS revenue, count(*) AS orders
+      FROM k JOIN b USING (as_of) WHERE revenue BETWEEN lower AND upper GROUP BY ALL),
+p AS (SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS previous FROM t)
+SELECT s.as_of, s.sales_month, s.revenue, s.orders, s.revenue - coalesce(o.revenue, 0) AS revenue_change
+FROM s JOIN p USING (as_of) LEFT JOIN s AS o ON o.as_of = p.previous AND o.sales_month = s.sales_month
+"""
+
 TRANSACTION_LEDGER_SQL = """
 WITH l AS (SELECT DISTINCT transaction_id, ingest_seq, date, revenue FROM txn_raw
            WHERE transaction_id IS NOT NULL AND revenue IS NOT NULL AND NOT isnan(revenue)),
@@ -91,3 +104,19 @@ def merge_sales_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transactions and landed exports as one clean table (quarantine and returns written)."""
     lines, catalog = landing_lines(spark, data_dir), product_catalog(spark, data_dir)
     return run_feed_merge(raw_transactions(spark, data_dir), lines, catalog, run_folder(spark, "merged_feeds"))
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as known at the end of every month."""
+    return as_reported.revenue_as_reported(raw_transactions(spark, data_dir))
+
+
+def customer_repeat_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders expected from each customer in the next 90 days, with a backtest."""
+    return repeat_orders.repeat_forecast(stage(clean_table(spark, data_dir, ("customer_id", "date")), "customer_dates"))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, min_pct: float = 5.0) -> DataFrame:
+    """Product sequences that many customers follow."""
+    clean = stage(clean_table(spark, data_dir, ("customer_id", "product_name", "date")), "customer_products")
+    return repeat_orders.purchase_sequences(clean, min_pct)

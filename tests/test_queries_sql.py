@@ -68,6 +68,7 @@ PAIRS = {
     "transaction_ledger": (customers.transaction_ledger, customers.TRANSACTION_LEDGER_SQL),
     "customer_rfm": (customers.customer_rfm, customers.CUSTOMER_RFM_SQL),
     "customer_cohort_retention": (customers.customer_cohort_retention, customers.CUSTOMER_COHORT_RETENTION_SQL),
+    "revenue_as_reported": (customers.revenue_as_reported, customers.REVENUE_AS_REPORTED_SQL),
     "product_affinity": (customers.product_affinity, customers.PRODUCT_AFFINITY_SQL),
 }
 
