@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.operators.shaping import bounded_broadcast
+from tallyspark.session import stage
 
 
-def _one_shorter(texts: Column) -> Column:
-    """Every text with each of its characters left out in turn, and the texts themselves."""
-
-    def shortened(text: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.length(text)), lambda at: at > 0)
-        return F.transform(places, lambda at: F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text))))
-
-    return F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, shortened))))
+def _one_shorter(rows: DataFrame) -> DataFrame:
+    """``rows`` with each ``key`` as it is and with each of its characters left out in turn, every result once."""
+    spread = rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("key"))))
+    rest = F.concat(F.substring("key", F.lit(1), F.col("at") - 1), F.substring("key", F.col("at") + 1, F.length("key")))
+    return spread.withColumn("key", F.when(F.col("at") == 0, F.col("key")).otherwise(rest)).drop("at").distinct()
 
 
 def nearest_names(names: DataFrame, known: DataFrame, most_edits: int = 2) -> DataFrame:
@@ -31,13 +29,13 @@ def nearest_names(names: DataFrame, known: DataFrame, most_edits: int = 2) -> Da
     longest = known.agg(F.max(F.length("name"))).first()[0] or 0
 
     def keyed(rows: DataFrame, called: str) -> DataFrame:
-        lower = F.lower("name")
-        shortened = F.array(lower)
+        rows = rows.where(F.length(F.lower("name")) <= longest + most_edits).select(F.col("name").alias(called), F.lower("name").alias("key")).distinct()
         for _ in range(most_edits):
-            shortened = _one_shorter(shortened)
-        return rows.where(F.length(lower) <= longest + most_edits).distinct().select(F.col("name").alias(called), F.explode(shortened).alias("key"))
+            rows = _one_shorter(rows)
+        return rows
 
-    pairs = keyed(names, "name").join(bounded_broadcast(keyed(known, "nearest")), "key").select("name", "nearest").distinct()
+    right = stage(keyed(known, "nearest"), "known_names")
+    pairs = keyed(names, "name").join(bounded_broadcast(right), "key").select("name", "nearest").distinct()
     near = pairs.withColumn("distance", F.levenshtein(F.lower("name"), F.lower("nearest"))).where(F.col("distance") <= most_edits)
     best = near.groupBy("name").agg(F.min(F.struct("distance", "nearest")).alias("best"))
     return best.select("name", "best.nearest", "best.distance")
@@ -45,6 +43,6 @@ def nearest_names(names: DataFrame, known: DataFrame, most_edits: int = 2) -> Da
 
 def repair_names(lines: DataFrame, known: DataFrame, typed_col: str = "typed_name") -> DataFrame:
     """``lines`` with the ``product_name`` behind their typed name and its ``distance``, both null without a match."""
-    found = nearest_names(lines.select(F.col(typed_col).alias("name")).distinct(), known)
+    found = stage(nearest_names(lines.select(F.col(typed_col).alias("name")).distinct(), known), "nearest_names")
     found = found.withColumnsRenamed({"name": "found name", "nearest": "product_name"})
     return lines.join(bounded_broadcast(found), F.col(typed_col) == F.col("found name"), "left").drop("found name")
