@@ -9,7 +9,7 @@ from tallyspark.sources.tables import read_table
 
 BEGIN, END = "<|turn|>", "<|end|>"
 _CONTROL = r"(?=\|(?:turn|end)\|>|/?s>|/?INST\])"
-_TURN_COST = 4  # tokens of a turn's role and marks
+_TURN_COST = 3  # tokens of a turn's two marks and the line break after its role
 
 
 def escape(text: Column) -> Column:
@@ -27,10 +27,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*){_CONTROL}", "$1$2")
 
 
+def most_tokens(text: Column, letters_per_token: float) -> Column:
+    """Tokens that a byte-level tokenizer makes of a text at most.
+
+    No token is shorter than a byte, so every byte counts as one, except that
+    ``letters_per_token`` unaccented letters and spaces share one. At 1 the
+    bound holds for every text and tokenizer.
+    """
+    letters = F.length(F.regexp_replace(text, "[^A-Za-z ]+", ""))
+    return F.octet_length(text) - letters + F.ceil(letters / letters_per_token)
+
+
 def format_conversations(
     turns: DataFrame,
     budget: int = 2048,
     history: int = 256,
+    letters_per_token: float = 2,
     learn_from: str = "assistant",
     id_col: str = "conv_id",
     turn_col: str = "turn",
@@ -39,12 +51,14 @@ def format_conversations(
 ) -> DataFrame:
     """Cut conversations into windows of whole turns and format each as one string.
 
-    Token counts are estimated at four bytes a token. Prefix sums of them
-    assign every turn to one window, so that a window holds at most ``budget``
-    tokens together with what it repeats: the conversation's first turn if it
-    is a system turn, and as many of the preceding window's last turns as fit
-    in ``history`` tokens. A turn that needs more than half the room gets a
-    window to itself, longer than the budget if need be: turns are never cut.
+    Tokens are counted by the upper bound ``most_tokens``; the marks of a turn
+    should be single tokens of the tokenizer. Prefix sums assign every turn to
+    one window, so that a window holds at most ``budget`` tokens together with
+    what it repeats: the conversation's first turn if it is a system turn, and
+    as many of the preceding window's last turns as fit in ``history`` tokens.
+    A turn that needs more than half of what these leave gets a window to
+    itself. Turns are never cut, so a window is longer than the budget if its
+    only new turn needs more than they leave, or the system turn does.
 
     Returns one row per window: ``conv_id``, ``window`` (from 0), ``text``,
     ``n_repeated`` (leading turns that earlier windows hold already) and
@@ -55,17 +69,23 @@ def format_conversations(
     """
     text, role = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(role_col), F.lit(""))
     rows = turns.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))
-    rows = rows.withColumn("tokens", F.ceil(F.octet_length("text") / 4) + _TURN_COST)
+    bound = most_tokens(escape(F.col("text")), letters_per_token) + most_tokens(escape(F.col("role")), letters_per_token)
+    rows = rows.withColumn("tokens", bound + _TURN_COST)
     talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = talk.rowsBetween(Window.unboundedPreceding, -1)
     first = F.first(F.struct("role", "text", "tokens")).over(talk)
     rows = rows.withColumns({"place": F.row_number().over(talk), "first": first, "sum_before": F.coalesce(F.sum("tokens").over(before), F.lit(0))})
     system = F.col("first.role") == "system"
-    room = F.greatest((budget - history - F.when(system, F.col("first.tokens")).otherwise(0)) / 2, F.lit(1))
-    rows = rows.withColumns({"large": F.col("tokens") > room, "stretch": F.floor(F.col("sum_before") / room)})
-    # A window starts where the prefix sum enters a new stretch, and on both sides of a large turn.
-    last = F.lag(F.struct("large", "stretch")).over(talk)
-    starts = F.col("large") | last["large"] | (last["stretch"] != F.col("stretch"))
+    room = F.greatest(budget - history - F.when(system, F.col("first.tokens")).otherwise(0), F.lit(2))
+    rows = rows.withColumns({"room": room, "large": F.col("tokens") > room / 2})
+    alone = F.col("large") | F.coalesce(F.lag("large").over(talk), F.lit(False))
+    widest = F.max(F.when(~F.col("large"), F.col("tokens"))).over(Window.partitionBy("conv_id"))
+    rows = rows.withColumns({"alone": alone, "widest": F.coalesce(widest, F.lit(0))})
+    # Prefix sums begin anew on both sides of a large turn. A window takes the turns that begin in one stretch of
+    # them, which is shorter than the room by the widest of these turns, since the last one may reach beyond it.
+    since = F.coalesce(F.max(F.when(F.col("alone"), F.col("sum_before"))).over(talk), F.lit(0))
+    rows = rows.withColumn("stretch", F.floor((F.col("sum_before") - since) / (F.col("room") - F.col("widest"))))
+    starts = F.col("alone") | (F.lag("stretch").over(talk) != F.col("stretch"))
     rows = rows.withColumn("window", F.sum(F.when(F.coalesce(starts, F.lit(False)) & (F.col("place") > 1), 1).otherwise(0)).over(talk))
     rest = Window.partitionBy("conv_id", "window").orderBy(F.desc("place"))
     rows = rows.withColumns({"to_end": F.sum("tokens").over(rest), "windows": F.max("window").over(Window.partitionBy("conv_id"))})

@@ -3,7 +3,9 @@
 A window is a fixed number of consecutive symbols (words or bytes) of one
 document. Its minimiser is the run of a few symbols in it with the smallest
 hash. Neighbouring windows mostly share one, so they travel together as one
-segment, and equal windows always meet in the same bucket.
+segment, and equal windows always meet in the same bucket. Where a minimiser is
+so common that its bucket would be too large, windows are dealt by more of what
+they hold.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.session import stage
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _BYTES_AT_ONCE = 6_000_000
@@ -26,6 +30,7 @@ _PLACE = np.uint64((1 << 31) - 1)
 _COLUMNS = ("content", "lengths", "marks", "classes", "docs", "starts")
 _SENT = "bucket long, " + ", ".join(f"{name} binary" for name in _COLUMNS)
 _RANGES = "id long, start long, stop long"
+_CROWDED = 3  # times the mean size of a bucket
 
 
 class Segments(NamedTuple):
@@ -80,7 +85,7 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def shared_minimisers(grams: np.ndarray, size: int, stops: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one minimiser: first window, number of windows, and the minimiser's hash.
+    """Runs of windows with one minimiser: first window, number of windows, and the minimiser's position.
 
     ``grams`` hashes the symbols from each position on, ``size`` is the number
     of symbols, and ``stops`` gives the end of the document at each position.
@@ -89,15 +94,15 @@ def shared_minimisers(grams: np.ndarray, size: int, stops: np.ndarray, window: i
     """
     count = size - window + 1
     if count <= 0:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 3
     keyed = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     place = (_sliding_least(keyed, len(grams) - count + 1) & _PLACE).astype(np.int64)
     inside = np.flatnonzero(np.arange(window, size + 1) <= stops[:count])
     if not len(inside):
-        return inside, inside, np.empty(0, np.uint64)
+        return (inside,) * 3
     place = place[inside]
     new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (inside[1:] != inside[:-1] + 1)])
-    return inside[new], np.diff(np.r_[new, len(inside)]), mixed(grams[place[new]])
+    return inside[new], np.diff(np.r_[new, len(inside)]), place[new]
 
 
 def merged_ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
@@ -153,24 +158,98 @@ class Rules(NamedTuple):
     judge: Callable[[Segments], pa.Table]
 
 
-def _send(
-    reading: Reading, at: int, stops: np.ndarray, ids: np.ndarray, offsets: np.ndarray, rules: Rules, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Rows for the buckets, from one part of the input that begins at symbol ``at``.
+class Part(NamedTuple):
+    """One part of the input, which begins at symbol ``at``, with each position's end of document, document and place in it."""
+
+    reading: Reading
+    at: int
+    stops: np.ndarray
+    ids: np.ndarray
+    offsets: np.ndarray
 
-    ``stops``, ``ids`` and ``offsets`` tell each position's end of document,
-    document and place in it.
+    @property
+    def symbols(self) -> np.ndarray:
+        return self.reading.symbols[self.at : self.at + len(self.ids)]
+
+
+def _parts(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[Part]:
+    for batch in batches:
+        bytes_before = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // _BYTES_AT_ONCE
+        edges = np.flatnonzero(np.r_[True, bytes_before[1:] != bytes_before[:-1], True]) if len(batch) else [0]
+        for low_row, high_row in zip(edges[:-1], edges[1:], strict=True):
+            rows = batch.slice(low_row, high_row - low_row)
+            reading = rules.read(rows.column("text").to_pylist())
+            names, ends = rows.column("id").to_numpy(), np.cumsum(reading.sizes)
+            for at in range(0, len(reading.symbols), rules.part):
+                stop = min(at + rules.part + rules.window - 1, len(reading.symbols))
+                low, high = np.searchsorted(ends, [at, stop - 1], side="right")
+                inside = np.diff(np.r_[at, np.minimum(ends[low : high + 1], stop)])
+                doc = np.repeat(np.arange(low, high + 1), inside)
+                yield Part(reading, at, ends[doc] - at, names[doc], np.arange(at, stop) - (ends - reading.sizes)[doc])
+
+
+def _dealt(part: Part, rules: Rules, buckets: int, crowded: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """First symbol, length and bucket of every segment, the first of each kind of equal segments, and every segment's kind.
+
+    A bucket is chosen by the minimiser. The windows of a bucket that is
+    ``crowded`` are dealt again by the stretch that all windows share in which
+    the minimiser stands at a similar place: about three quarters of a window
+    the first time, whole windows the second time.
     """
-    symbols = reading.symbols[at : at + len(ids)]
-    first, windows, key = shared_minimisers(rules.grams(symbols), len(symbols), stops, rules.window)
-    if not len(first):
-        return
+    symbols = part.symbols
+    grams = rules.grams(symbols)
+    first, windows, anchor = shared_minimisers(grams, len(symbols), part.stops, rules.window)
+
+    def place(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+
+    bucket = place(mixed(grams[anchor]))
+    for hot, step in zip(crowded, (rules.window // 4, 1), strict=False):
+        again = hot[bucket]
+        counts = windows[again]
+        at, least = spread_out(first[again], counts), np.repeat(anchor[again], counts)
+        shift, owner = (least - at) // step, np.repeat(np.arange(len(counts)), counts)
+        new = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1])]) if len(at) else at
+        begin = least[new] - shift[new] * step
+        shared = place(mixed(rules.hashes(symbols, begin, begin + rules.window - step + 1)))
+        first, windows = np.r_[first[~again], at[new]], np.r_[windows[~again], np.diff(np.r_[new, len(at)])]
+        anchor, bucket = np.r_[anchor[~again], least[new]], np.r_[bucket[~again], shared]
     lengths = windows + rules.window - 1
     hashes = rules.hashes(symbols, first, first + lengths) + lengths.astype(np.uint64)
-    _, one, classes = np.unique(hashes, return_index=True, return_inverse=True)
-    docs, starts = ids[first], offsets[first]
+    return first, lengths, bucket, *np.unique(hashes, return_index=True, return_inverse=True)[1:]
+
+
+def crowded_buckets(docs: DataFrame, rules: Rules, buckets: int) -> list[np.ndarray]:
+    """Which buckets get far more symbols than the mean one: first by minimisers, then after those are dealt again.
+
+    Each answer is one byte a bucket, and a bucket stands for megabytes of text.
+    """
+    crowded: list[np.ndarray] = []
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, rules):
+            _, lengths, bucket, one, _ = _dealt(part, rules, buckets, crowded)
+            names, at = np.unique(bucket[one], return_inverse=True)
+            sizes = np.bincount(at, weights=lengths[one], minlength=len(names)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(sizes)], ["bucket", "size"])
+
+    while buckets > _CROWDED and len(crowded) < 2:
+        sizes = stage(docs.select("id", "text").mapInArrow(measure, "bucket long, size long").groupBy("bucket").agg(F.sum("size").alias("size")), "segments")
+        most = _CROWDED * (sizes.agg(F.sum("size")).first()[0] or 0) / buckets
+        over = [row.bucket for row in sizes.filter(F.col("size") > most).select("bucket").collect()]
+        if not over:
+            break
+        crowded.append(np.isin(np.arange(buckets), over))
+    return crowded
+
+
+def _send(part: Part, rules: Rules, buckets: int, crowded: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows for the buckets, from one part of the input."""
+    first, lengths, bucket, one, classes = _dealt(part, rules, buckets, crowded)
+    if not len(first):
+        return
+    docs, starts = part.ids[first], part.offsets[first]
     marks, settled = rules.combine(classes, docs, len(one))
-    bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket[one], kind="stable")
     number = np.empty(len(one), np.int64)
     number[order] = np.arange(len(one))
@@ -185,7 +264,7 @@ def _send(
     for k in range(len(edges) - 1):
         own = one[edges[k] : edges[k + 1]]
         occurs = slice(owned[k], owned[k + 1])
-        content = zstandard.compress(reading.content(at + first[own], lengths[own]), 3)
+        content = zstandard.compress(part.reading.content(part.at + first[own], lengths[own]), 3)
         places = still_open[occurs]
         values = lengths[own], marks[edges[k] : edges[k + 1]], owner[occurs] - edges[k], docs[places], starts[places]
         rows.append((int(where[edges[k]]), content, *map(_packed, values)))
@@ -197,28 +276,23 @@ def _send(
     yield pa.RecordBatch.from_pylist([dict(zip(("bucket", *_COLUMNS), row, strict=True)) for row in rows])
 
 
-def repeated_ranges(docs: DataFrame, rules: Rules, buckets: int) -> DataFrame:
-    """Ranges to remove, ``id``, ``start`` and ``stop`` in symbols, for documents with ``id`` and ``text`` (binary, not null).
+def sent_segments(docs: DataFrame, rules: Rules, buckets: int) -> DataFrame:
+    """The texts' segments, packed in one row for each part of the input and bucket.
 
     Equal segments of one part of the input are combined before they are sent,
     so a passage that many documents share arrives once from each part.
     """
+    crowded = crowded_buckets(docs, rules, buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bytes_before = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // _BYTES_AT_ONCE
-            edges = np.flatnonzero(np.r_[True, bytes_before[1:] != bytes_before[:-1], True]) if len(batch) else [0]
-            for low_row, high_row in zip(edges[:-1], edges[1:], strict=True):
-                rows = batch.slice(low_row, high_row - low_row)
-                reading = rules.read(rows.column("text").to_pylist())
-                names, ends = rows.column("id").to_numpy(), np.cumsum(reading.sizes)
-                for at in range(0, len(reading.symbols), rules.part):
-                    stop = min(at + rules.part + rules.window - 1, len(reading.symbols))
-                    low, high = np.searchsorted(ends, [at, stop - 1], side="right")
-                    inside = np.diff(np.r_[at, np.minimum(ends[low : high + 1], stop)])
-                    doc = np.repeat(np.arange(low, high + 1), inside)
-                    offsets = np.arange(at, stop) - (ends - reading.sizes)[doc]
-                    yield from _send(reading, at, ends[doc] - at, names[doc], offsets, rules, buckets)
+        for part in _parts(batches, rules):
+            yield from _send(part, rules, buckets, crowded)
+
+    return docs.select("id", "text").mapInArrow(send, _SENT)
+
+
+def repeated_ranges(docs: DataFrame, rules: Rules, buckets: int) -> DataFrame:
+    """Ranges to remove, ``id``, ``start`` and ``stop`` in symbols, for documents with ``id`` and ``text`` (binary, not null)."""
 
     def judge(table: pa.Table) -> pa.Table:
         found, settled = [], []
@@ -237,7 +311,7 @@ def repeated_ranges(docs: DataFrame, rules: Rules, buckets: int) -> DataFrame:
             parts.append(rules.judge(segments))
         return pa.concat_tables(parts)
 
-    return docs.select("id", "text").mapInArrow(send, _SENT).groupBy("bucket").applyInArrow(judge, _RANGES)
+    return sent_segments(docs, rules, buckets).groupBy("bucket").applyInArrow(judge, _RANGES)
 
 
 def distinct_segments(segments: Segments, hashes_of: Callable) -> tuple[Segments, np.ndarray]:

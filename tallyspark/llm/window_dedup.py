@@ -78,6 +78,13 @@ def repeated_windows(segments: Segments, window: int) -> np.ndarray:
     return flags
 
 
+def word_rules(window: int) -> Rules:
+    """How texts are read as words, and judged by windows of them."""
+    return Rules(
+        window, 1_000_000, _read_words, lambda content: _hashed(content.split()), _word_grams, range_hashes, _combine, partial(_judge, window=window)
+    )
+
+
 def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start anywhere else.
 
@@ -91,9 +98,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, id_col: str = "do
     with that of another.
     """
     ship_package(docs.sparkSession)
-    rules = Rules(
-        window, 1_000_000, _read_words, lambda content: _hashed(content.split()), _word_grams, range_hashes, _combine, partial(_judge, window=window)
-    )
+    rules = word_rules(window)
     texts, names = keyed_texts(docs, id_col, text_col)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     ranges = stage(repeated_ranges(texts, rules, bucket_count(size, _BYTES_PER_BUCKET)), "window_dedup")

@@ -160,6 +160,42 @@ def test_conversations_read_back_exactly(spark, budget):
     assert format_conversations(turns.limit(0)).count() == 0
 
 
+def test_windows_keep_the_budget_and_repeat_history(spark):
+    """Dialogues in three kinds of writing, made up for the test."""
+    rng, rows = random.Random(8), []
+    words = "the people of this small town often walk along the river before they have dinner with their friends".split()
+    signs = [chr(0x4E00 + 37 * k) for k in range(400)]
+    kinds = [lambda: " ".join(rng.choices(words, k=rng.randrange(5, 60))), lambda: "".join(rng.choices(signs, k=rng.randrange(5, 90))), lambda: str(rng.randrange(10**150))]
+    for talk in range(9):
+        roles = ["system"] * (talk % 2) + ["user", "assistant"] * 60
+        rows += [(talk, turn, role, kinds[talk % 3]()) for turn, role in enumerate(roles)]
+    rows += [(20, 0, "user", "short"), (20, 1, "assistant", "9" * 5000), (20, 2, "user", "short"), (20, 3, "assistant", "short")]
+    tokenize, budget, history = load_tokenizer(RANKS), 2048, 256
+    windows = format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("conv_id", "window").collect()
+
+    def bound(turn):
+        letters = len(re.findall("[A-Za-z ]", turn[1])), len(turn[0])
+        return len("".join(turn).encode()) - sum(letters) + sum(-(-n // 2) for n in letters) + 3
+
+    done, fill = {}, []
+    for row in windows:
+        turns = [tuple(part.removeprefix("<|turn|>").split("\n", 1)) for part in row.text.split("<|end|>")[:-1]]
+        own = [(role, text) for talk, _, role, text in rows if talk == row.conv_id]
+        real = sum(len(tokenize(f"{role}\n{text}")) + 2 for role, text in turns)
+        assert real <= budget and sum(map(bound, turns)) <= budget or turns[-1][1] == "9" * 5000
+        before = done.setdefault(row.conv_id, [])
+        again, new = turns[: row.n_repeated], turns[row.n_repeated :]
+        lead = 1 if before and own[0][0] == "system" else 0
+        assert again[:lead] == own[:lead] and again[lead:] == before[len(before) - len(again) + lead :]
+        assert sum(map(bound, again[lead:])) <= history
+        assert [row.text[span.start : span.start + span.length] for span in row.loss] == [text for role, text in new if role == "assistant"]
+        before += new
+        if row.conv_id % 3 == 0 and len(before) < len(own):
+            fill.append(sum(map(bound, turns)) / budget)
+    assert done == {talk: [(role, text) for other, _, role, text in rows if other == talk] for talk in done} and len(done) == 10
+    assert min(fill) > 0.7 and np.mean(fill) > 0.75
+
+
 def test_pipeline_keeps_columns_and_packs(spark, corpus):
     docs = corpus.withColumn("n_chars", F.length("text").cast("long"))
     for name, apply in corpus_pipeline.STAGES[:-1]:

@@ -6,11 +6,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from llm.conftest import prose
+from tallyspark.llm import suffix_dedup, window_dedup
+from tallyspark.llm.segments import crowded_buckets, sent_segments
 from tallyspark.llm.simhash import near_duplicates, simhash
 from tallyspark.llm.suffix_dedup import remove_earlier_strings, suffix_buckets
-from tallyspark.llm.window_dedup import remove_repeated_windows
+from tallyspark.llm.window_dedup import remove_repeated_windows, word_rules
 
 
 def covered(size, starts, length):
@@ -31,6 +34,33 @@ def test_repeated_windows_match_brute_force(corpus):
         assert (got[doc_id].n_words, got[doc_id].n_removed, bytes(got[doc_id].kept)) == (len(words), gone.sum(), kept)
 
 
+@pytest.fixture()
+def common_phrase(spark):
+    """Documents in which one phrase, the minimiser of all windows that hold it, stands every 80 words between others."""
+    phrases = [prose(seed, 3) for seed in range(4000)]
+    hashes = [int(window_dedup._word_grams(window_dedup._hashed(phrase.encode().split()))[0]) for phrase in phrases]
+    phrase = phrases[int(np.argmin(hashes))]
+    texts = [" ".join(f"{prose(1000 * k + part, 77)} {phrase}" for part in range(12)) for k in range(60)]
+    texts += [f"{prose(1, 9)} {' '.join(text.split()[60:130])} {prose(2, 9)}" for text in texts[:20]]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+
+
+def test_windows_of_a_common_minimiser_are_spread(common_phrase):
+    texts = common_phrase.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+    rules, buckets = word_rules(35), 200
+    hot = crowded_buckets(texts, rules, buckets)
+    assert hot and hot[0].sum() < 10
+    sizes = [row.size for row in sent_segments(texts, rules, buckets).groupBy("bucket").agg(F.sum(F.length("content")).alias("size")).collect()]
+    assert max(sizes) < 0.05 * sum(sizes)
+
+
+def test_common_minimisers_leave_results_as_they_are(common_phrase, monkeypatch):
+    for module in (window_dedup, suffix_dedup):
+        monkeypatch.setattr(module, "_BYTES_PER_BUCKET", 2000)
+    test_repeated_windows_match_brute_force(common_phrase)
+    test_earlier_strings_match_brute_force(common_phrase)
+
+
 def test_earlier_strings_match_brute_force(corpus):
     docs = {row.doc_id: (row.text or "").encode() for row in corpus.collect()}
     first: dict[bytes, int] = {}
