@@ -104,10 +104,8 @@ def _links(vectors: DataFrame, threshold: float, tables: int, probes: int, scale
                 label = column_values(part, "label").astype(np.int64).view(np.uint64)
                 keys = lattice_cells(directions(matrix(part, "vector")), tables, probes, scale)
                 keys = ((keys ^ (label[:, None] * _MIX)) * _MIX).ravel()
-                rows = pa.array(np.repeat(np.arange(len(part)), width))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), *(part.column(x).take(rows) for x in ("id", "vector"))], ["cell", "id", "vector"]
-                )
+                lists = pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, width, dtype=np.int32), pa.array(keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("vector"), lists], ["id", "vector", "cells"])
 
     def near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a @ b.T >= threshold).any(axis=0)
@@ -130,7 +128,9 @@ def _links(vectors: DataFrame, threshold: float, tables: int, probes: int, scale
         return pa.table({"a": links[0], "b": links[1]})
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    sent = vectors.select("id", "label", "vector").mapInArrow(cells, f"cell long, id long, vector {kind}")
+    # Written, since the cells are counted before their vectors are sent: each vector is hashed once.
+    keyed = stage(vectors.select("id", "label", "vector").mapInArrow(cells, f"id long, vector {kind}, cells array<long>"), "lattice_dedup")
+    sent = keyed.select("id", "vector", F.explode("cells").alias("cell"))
     return block_pairs(sent, "cell").groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
 
 

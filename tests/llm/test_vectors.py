@@ -42,6 +42,16 @@ def test_near_duplicate_vectors_match_brute_force(vectors, monkeypatch, rows_per
     assert all(got[k].n_links == 0 and got[k].kept for k in (1000, 1001, 1002, 1003, 1004, 2000))
 
 
+def test_vectors_are_hashed_once(vectors, monkeypatch):
+    """What is compared comes from written cells, so counting them does not hash the vectors again."""
+    df, _, _ = vectors
+    plans = []
+    deal = lattice_dedup.block_pairs
+    monkeypatch.setattr(lattice_dedup, "block_pairs", lambda rows, key: plans.append(rows._jdf.queryExecution().toString()) or deal(rows, key))
+    near_duplicate_vectors(df).count()
+    assert len(plans) == 2 and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_a_large_group_is_cut_and_all_its_pairs_meet(spark, monkeypatch):
     monkeypatch.setattr(lattice_dedup, "_ROWS_PER_BUCKET", 50)
     rows = spark.range(400).select("id", F.when(F.col("id") < 300, 0).otherwise(F.col("id")).alias("cell"))
