@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm import lattice_dedup
+from tallyspark.llm import cross_polytope, lattice_dedup
 from tallyspark.llm.common import connected_components
-from tallyspark.llm.cross_polytope import nearest_neighbours
+from tallyspark.llm.cross_polytope import cells_to_search, nearest_neighbours
 from tallyspark.llm.lattice_dedup import near_duplicate_vectors, nearest_e8
 
 SCHEMA = "vec_id long, embedding array<double>, label int, cell string"
@@ -73,6 +73,29 @@ def test_nearest_neighbours_match_brute_force_for_vectors_of_unequal_length(vect
         assert [row.vec_id for row in found if row.query_id == ids[query]] == want
 
 
+@pytest.mark.parametrize("total, per_part", [(1_500, 4_000), (15_000, 4_000), (15_000, 60)])
+def test_nearest_neighbours_are_found_in_small_and_large_tables(spark, monkeypatch, total, per_part):
+    monkeypatch.setattr(cross_polytope, "_ROWS_PER_SLICE", per_part)
+    points = np.random.default_rng(7).normal(size=(total, 32))
+    points[: total // 3] = points[0] + 0.01 * points[: total // 3]  # a third of all vectors share a cell
+    rows = spark.createDataFrame([(k, point.tolist(), 0, "x") for k, point in enumerate(points)], SCHEMA)
+    asked = np.arange(0, total, total // 60)
+    found = nearest_neighbours(rows, F.col("vec_id").isin(asked.tolist()), top=20).toPandas()
+    assert len(found) == len(asked) * 20 and not found.duplicated(["query_id", "vec_id"]).any()
+    scores = points[asked] @ points.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    least = dict(zip(asked.tolist(), np.partition(scores, -20, axis=1)[:, -20], strict=True))
+    assert (found.score >= found.query_id.map(least) - 1e-9).mean() >= 0.9
+
+
+def test_cells_are_searched_in_order_until_they_hold_enough():
+    scores = np.array([[5.0, 4.0, 3.0, 2.0, 1.0], [1.0, 2.0, 3.0, 4.0, 5.0]])
+    held = np.array([9, 0, 1, 3, 1])
+    assert cells_to_search(scores, held, probes=2, least=0).tolist() == [[True, False, False, False, False], [False, False, False, True, True]]
+    assert cells_to_search(scores, held, probes=1, least=5).tolist() == [[True, False, False, False, False], [False, False, True, True, True]]
+    assert cells_to_search(scores, held, probes=1, least=99).tolist() == [[True, False, True, True, True]] * 2
+
+
 def test_few_vectors_give_all_others(spark):
     rows = spark.createDataFrame([(k, [1.0, float(k)], 0, "x") for k in range(5)], SCHEMA)
     assert nearest_neighbours(rows, F.lit(True), top=20).count() == 20
