@@ -138,9 +138,13 @@ def mix_documents(
     targets = stage(source_targets(sizes, weights, growth, most_copies), "mixing")
     rates = balance_rates(classes.groupBy("source", "size").agg(F.sum("n").alias("n")), targets, most_copies)
 
-    along = Window.partitionBy("source").orderBy("size", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Documents stand in order of size, then slice: sum the smaller sizes first, then the earlier slices of the same size.
+    smaller = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source", "size").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    rates = rates.withColumn("below", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(smaller), F.lit(0.0)))
     placed = _with_matches(classes, rates.drop("n"), "source", "size")
-    placed = placed.withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(along), F.lit(0.0)))
+    before = F.col("below") + F.col("rate") * F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    placed = placed.withColumn("before", before).drop("below")
     placed = stage(_with_matches(placed, targets, "source"), "mixing")
 
     def copies_up_to(turn: Column) -> Column:
