@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import patterns
 from tallyspark.operators.cleaning import dedup_sales
+from tallyspark.operators.double_charges import repeated_charges
 from tallyspark.operators.returned_goods import match_returns, unclaimed_lines
 from tallyspark.plans.product_job import run_price_history
 from tallyspark.queries.cleaning import CLEAN_TRANSACTIONS_SQL, DEDUP_SALES_SQL, clean_table
@@ -50,6 +51,16 @@ SELECT category, date, revenue, expected_revenue, deviation / nullif(spread, 0)
 FROM v JOIN m USING (category)
 """
 
+DOUBLE_CHARGES_SQL = f"""
+WITH s AS ({DEDUP_SALES_SQL}),
+p AS (SELECT ingest_seq, lag(ingest_seq) OVER w AS earlier_seq, customer_id, category, product_name, revenue,
+             date, lag(date) OVER w AS earlier_date
+      FROM s WHERE revenue > 0
+      WINDOW w AS (PARTITION BY customer_id, category, product_name, revenue ORDER BY date, ingest_seq))
+SELECT *, CAST(date_diff('day', earlier_date, date) AS INT) AS days_between
+FROM p WHERE date_diff('day', earlier_date, date) <= 3
+"""
+
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's price periods, with the off-price sales written alongside."""
@@ -66,6 +77,12 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_returns(*unclaimed_lines(returns, stage(dedup_sales(raw, columns=columns), "dedup")))
 
 
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that repeat the customer, product and amount of another within three days, for review before a refund."""
+    columns = ("transaction_id", "date", "customer_id", "product_name", "category", "revenue")
+    return repeated_charges(dedup_sales(raw_transactions(spark, data_dir), columns=columns), days=3)
+
+
 def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a category sold unusually much or little."""
     return patterns.revenue_anomalies(clean_table(spark, data_dir, ("category", "date", "revenue")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rowcompare import diff_rows, duckdb_rows
 
 from tallyspark.operators import patterns
+from tallyspark.operators.double_charges import repeated_charges
 from tallyspark.operators.names import nearest_names
 from tallyspark.operators.returned_goods import match_returns
 from tallyspark.plans.product_job import run_price_history
@@ -22,7 +23,11 @@ from tallyspark.queries import products
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(
     "query, sql",
-    [(products.product_price_history, products.PRODUCT_PRICE_HISTORY_SQL), (products.revenue_anomalies, products.REVENUE_ANOMALIES_SQL)],
+    [
+        (products.product_price_history, products.PRODUCT_PRICE_HISTORY_SQL),
+        (products.revenue_anomalies, products.REVENUE_ANOMALIES_SQL),
+        (products.double_charges, products.DOUBLE_CHARGES_SQL),
+    ],
 )
 def test_query_matches_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
@@ -59,6 +64,23 @@ def test_returned_units_take_the_earliest_sold_ones(spark):
     assert len(got) == len(want) and {tuple(row)[:4]: row.units for row in got} == want
 
 
+@pytest.mark.parametrize("days", [0, 1, 4])
+def test_repeated_charges_equal_those_of_looking_back(spark, days):
+    rng = random.Random(8)
+    rows = [
+        (seq, dt.date(1969, 12, 20) + dt.timedelta(rng.randrange(40)), rng.choice(["guest", "guest", "c", None]), rng.choice("xy"), None, rng.choice([5.0, 7.0, 0.0, None]))
+        for seq in range(400)
+    ]
+    want = {}
+    for seq, date, *charge in rows:
+        earlier = [(other[1], other[0]) for other in rows if list(other[2:]) == charge and (other[1], other[0]) < (date, seq)]
+        if charge[-1] and earlier and (date - max(earlier)[0]).days <= days:
+            want[seq] = max(earlier)[1]
+    schema = "ingest_seq long, date date, customer_id string, product_name string, category string, revenue double"
+    got = repeated_charges(spark.createDataFrame(rows, schema).repartition(3), days).collect()
+    assert want and len(got) == len(want) and {row.ingest_seq: row.earlier_seq for row in got} == want
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
