@@ -195,8 +195,9 @@ def nearest_neighbours(
     pairs = dealt(queries, "asking", "stored").groupBy(*group).cogroup(dealt(stored, "stored", "asking").groupBy(*group))
     found = pairs.applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    best = found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    return best.select("query_id", "rank", "vec_id", "score")
+    # Several tables may find a pair; its equal rows share one dense rank, so each task cuts its finds before they are shuffled.
+    best = found.withColumn("rank", F.dense_rank().over(order)).filter(F.col("rank") <= top)
+    return best.select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
