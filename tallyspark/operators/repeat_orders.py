@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,35 +69,86 @@ def repeat_forecast(clean: DataFrame) -> DataFrame:
     return rows.select("customer_id", "past_orders", "expected_orders", tested.alias("backtest_actual"), "backtest_expected")
 
 
+def _longer(frequent: Collection[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """Sequences one product longer that can be frequent: both their start and their end are in ``frequent``."""
+    after = defaultdict(list)
+    for known in frequent:
+        after[known[:-1]].append(known[-1])
+    return [(*start, name) for start in frequent for name in after.get(start[1:], ())]
+
+
+def _count_followers(wanted: list[tuple[str, ...]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts, over batches of customers with all their purchases, who follows each of the ``wanted`` sequences.
+
+    Sequences that begin alike share the search for their start. It keeps the
+    earliest date on which each customer can reach it: whoever can go on from a
+    later one can go on from the earliest.
+    """
+    names = sorted({name for sequence in wanted for name in sequence})
+    code = {name: k for k, name in enumerate(names)}
+    tree = {}
+    for position, sequence in enumerate(wanted):
+        node = tree
+        for name in sequence[:-1]:
+            node = node.setdefault(code[name], {})
+        node[code[sequence[-1]]] = position
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        followers = np.zeros(len(wanted), np.int64)
+
+        def search(node: dict, until: np.ndarray, bought: list[np.ndarray]) -> None:
+            for product, below in node.items():
+                days = bought[product]
+                found = days[np.searchsorted(days, until, side="right")]
+                found = found[found >> 32 == until >> 32]
+                if isinstance(below, dict):
+                    if len(found):
+                        search(below, found, bought)
+                else:
+                    followers[below] += len(found)
+
+        for batch in batches:
+            purchases = batch.column("purchases")
+            customer = np.repeat(np.arange(len(purchases)), pc.list_value_length(purchases))
+            product, date = purchases.flatten().flatten()
+            product = pc.fill_null(pc.index_in(product, pa.array(names, product.type)), -1).to_numpy(zero_copy_only=False)
+            day = date.cast(pa.int32()).to_numpy(zero_copy_only=False).astype(np.int64)
+            # A customer's number and a day, counted from 1, in one integer; the last entry of a list belongs to nobody.
+            when = (customer << 32) + day - day.min(initial=0) + 1
+            nobody = np.array([len(purchases) << 32])
+            search(tree, np.arange(len(purchases)) << 32, [np.append(np.sort(when[product == k]), nobody) for k in range(len(names))])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(wanted)), pa.int32()), pa.array(followers)], ["position", "customers"])
+
+    return count
+
+
 def purchase_sequences(clean: DataFrame, min_pct: float = 5.0) -> DataFrame:
     """Sequences of two or more products that at least ``min_pct`` percent of customers bought in that order, on separate dates.
 
-    Sequences grow by one product a round, only from those frequent enough. For
-    each customer a round keeps the earliest date on which a sequence can end:
-    whoever can go on from a later end can go on from the earliest. A product
-    bought often is one list of dates, so busy customers cost no more rows than
-    there are products. ``next_pct`` is the share of those who followed the
+    Sequences grow by one product a round, only from those frequent enough.
+    Each customer's purchases are brought together once; a round reads them and
+    shuffles only counts. The frequent sequences themselves are kept in memory:
+    their number depends on the products and ``min_pct``, not on how many
+    customers there are. ``next_pct`` is the share of those who followed the
     sequence up to its last product.
     """
-    bought = clean.where(F.col("product_name").isNotNull()).select("customer_id", "product_name", "date").distinct()
-    bought = stage(bought.groupBy("customer_id", "product_name").agg(F.collect_list("date").alias("dates")), "purchases")
+    spark = clean.sparkSession
+    bought = stage(clean.where(F.col("product_name").isNotNull()).select("customer_id", "product_name", "date").distinct(), "purchases")
     everyone = clean.agg(F.count_distinct("customer_id")).first()[0]
-    enough = 100 * F.col("customers") >= F.lit(float(min_pct)) * everyone
-
-    def frequent(ends: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sequences that enough customers follow, and who follows them until when."""
-        ends = stage(ends, "sequence_ends")
-        counts = stage(ends.groupBy("products").agg(F.count("*").alias("customers")).where(enough), "sequences")
-        return counts, ends.join(counts.select("products"), "products", "left_semi")
-
-    counts, ends = frequent(bought.select(F.array("product_name").alias("products"), "customer_id", F.array_min("dates").alias("until")))
-    common = bought.join(counts.select(F.col("products")[0].alias("product_name")), "product_name", "left_semi")
-    found = counts.select("products", "customers", F.lit(0.0).alias("next_pct")).limit(0)
-    while counts.limit(1).count():
-        later = ends.join(common, "customer_id").withColumn("next", F.array_min(F.filter("dates", lambda day: day > F.col("until"))))
-        longer = F.concat("products", F.array("product_name")).alias("products")
-        before = counts.select(F.col("products").alias("start"), F.col("customers").alias("started"))
-        counts, ends = frequent(later.where(F.col("next").isNotNull()).select(longer, "customer_id", F.col("next").alias("until")))
-        start = F.slice("products", F.lit(1), F.size("products") - 1)
-        found = found.union(counts.join(before, start == F.col("start")).select("products", "customers", 100.0 * F.col("customers") / F.col("started")))
-    return found
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.where(100 * F.col("customers") >= F.lit(float(min_pct)) * everyone)
+
+    buyers = bought.select("customer_id", "product_name").distinct().groupBy("product_name").agg(F.count("*").alias("customers"))
+    known = {(row.product_name,): row.customers for row in frequent(buyers).collect()}
+    common = bought.where(F.col("product_name").isin([name for name, in known]) & F.col("customer_id").isNotNull() & F.col("date").isNotNull())
+    purchases = common.groupBy("customer_id").agg(F.collect_list(F.struct("product_name", "date")).alias("purchases"))
+    purchases = stage(purchases.select("purchases"), "customer_purchases")
+    found = []
+    while wanted := _longer(known):
+        counts = purchases.mapInArrow(_count_followers(wanted), "position int, customers long")
+        counts = frequent(counts.groupBy("position").agg(F.sum("customers").alias("customers"))).collect()
+        longer = {wanted[row.position]: row.customers for row in counts if row.customers}
+        found += [(list(names), customers, 100.0 * customers / known[names[:-1]]) for names, customers in longer.items()]
+        known = longer
+    return spark.createDataFrame(found, "products array<string>, customers bigint, next_pct double")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators import repeat_orders
 from tallyspark.operators.repeat_orders import _evenness, purchase_sequences, repeat_forecast
 from tallyspark.queries import customers
 
@@ -40,6 +41,15 @@ def test_sequences_equal_those_of_trying_all(spark, min_pct):
     assert purchase_sequences(spark.createDataFrame([], SALES)).count() == 0
 
 
+def test_sequences_are_counted_without_writing_a_row_for_each_follower(spark, monkeypatch):
+    written, write = [], repeat_orders.stage
+    monkeypatch.setattr(repeat_orders, "stage", lambda df, job: written.append(write(df, job)) or written[-1])
+    rows = [(f"C{k}", name, FIRST + dt.timedelta(days=day)) for k in range(5) for day in range(4) for name in "abc"]
+    got = purchase_sequences(spark.createDataFrame(rows, SALES), 50.0)
+    assert got.count() == 3**2 + 3**3 + 3**4 and {row.customers for row in got.collect()} == {5}
+    assert sum(df.count() for df in written) <= 2 * len(rows)
+
+
 def test_the_spread_of_rates_is_recovered():
     counts = np.bincount(np.random.default_rng(5).poisson(np.random.default_rng(6).gamma(1.5, 4 / 1.5, 20_000)))
     mean, shape = _evenness([(x, int(n)) for x, n in enumerate(counts) if n])
