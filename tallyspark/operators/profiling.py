@@ -26,10 +26,15 @@ def table_shape(df: DataFrame) -> DataFrame:
 def duplicate_count(df: DataFrame, cols: Sequence[str] = tuple(RAW_COLUMNS)) -> DataFrame:
     """One row: ``duplicate_rows``, the rows that repeat an earlier row in ``cols``.
 
-    Null equals null and NaN equals NaN, as in grouping. The per-row counts are
-    combined map-side, so a row repeated a billion times costs one row per task.
+    Null equals null and NaN equals NaN, as in grouping. Rows are compared by
+    two 64-bit hashes, of the columns in either order, so that only 16 bytes a
+    row are kept and shuffled; two different rows practically never share both.
+    Counts are combined map-side, so a row repeated a billion times costs one
+    row per task.
     """
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # A hash skips nulls; which columns are null is hashed as well.
+    values = [*(F.col(c) for c in cols), *(F.col(c).isNull() for c in cols)]
+    counts = df.groupBy(F.xxhash64(*values).alias("_h"), F.xxhash64(*reversed(values)).alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
     return counts.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 

@@ -121,6 +121,14 @@ def test_dedup_keeps_smallest_ingest_seq_whatever_the_order(spark):
     assert [r.ingest_seq for r in cleaning.dedup_sales(raw).collect()] == [3]
 
 
+def test_duplicate_count_shuffles_hashes_and_tells_apart_where_nulls_are(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), (None, "a"), (None, None)], "x string, y string")
+    found = profiling.duplicate_count(rows, ["x", "y"])
+    assert found.first().duplicate_rows == 1
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("(x#" in line for line in shuffles)
+
+
 def test_duplicate_count_treats_null_and_nan_as_equal(spark):
     rows = [
         raw_row(1, "T1", "2023-05-01", float("nan"), city=None),
