@@ -31,6 +31,10 @@ MARGIN_RATE = 0.25
 TRIM_PROBS = (0.01, 0.99)
 DELIVERY_ORDER = ("ingest_seq",)
 
+# Marks for repeated keys, and how many of them one row of Spark's bitmaps holds.
+_MARKS = 2**27
+_MARKS_A_ROW = 32768
+
 
 def known_revenue(col: str = "revenue") -> Column:
     """Revenue with NaN turned into null."""
@@ -75,6 +79,32 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame
     return ranked.where(F.col("_first_rank") == 1).drop("_first_rank")
 
 
+def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` no other row has, and the rest; null keys are one key.
+
+    Only hashes of the keys are shuffled. Those that occur again are marked in
+    a bitmap of at most 16 MB, which every task gets. A key that shares its
+    mark with a repeated one lands in the second part, too. ``df`` is read
+    three times, so it should come from stored rows.
+    """
+    hashes = df.select(F.xxhash64(key).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    mark = F.pmod(F.col("_hash"), F.lit(_MARKS))
+    marks = hashes.select(F.floor(mark / _MARKS_A_ROW).alias("_row"), (mark % _MARKS_A_ROW).alias("_mark"))
+    marks = marks.repartition("_row").groupBy("_row").agg(F.bitmap_construct_agg("_mark").alias("_marks"))
+
+    mark = F.pmod(F.xxhash64(key), F.lit(_MARKS))
+    looked_up = df.join(F.broadcast(marks), F.floor(mark / _MARKS_A_ROW) == F.col("_row"), "left")
+    byte = F.substring("_marks", F.floor(mark % _MARKS_A_ROW / 8).cast("int") + 1, F.lit(1))
+    marked = F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (mark % 8).cast("int")) == 1, F.lit(False))
+    return looked_up.where(~marked).select(*df.columns), looked_up.where(marked).select(*df.columns)
+
+
+def first_per_id(sales: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
+    """The first of the stored ``sales`` per transaction id; only those whose id is repeated are shuffled."""
+    single, repeated = split_repeated(sales, "transaction_id")
+    return single.union(first_per_key(repeated, "transaction_id", list(order_by)))
+
+
 def narrow_quantity(df: DataFrame) -> DataFrame:
     """Quantity as an 8-bit integer; a value out of range fails the job."""
     return df.withColumn("quantity", F.col("quantity").cast("tinyint"))
@@ -109,18 +139,22 @@ def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
 
 
 def dedup_sales(
-    raw: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER, columns: Sequence[str] = tuple(RAW_COLUMNS)
+    raw: DataFrame,
+    order_by: Sequence[str] = DELIVERY_ORDER,
+    columns: Sequence[str] = tuple(RAW_COLUMNS),
+    read_once: bool = False,
 ) -> DataFrame:
     """Sales before the trim: city filled, first line per transaction id kept.
 
     Columns: ``columns`` of the raw table (quantity as TINYINT) followed by
     the ``order_by`` columns. Passing only the columns a report needs keeps the
-    scan and the dedup shuffle narrow.
+    scan and the dedup shuffle narrow. Lines whose id comes once, nearly all,
+    are not shuffled; with ``read_once``, which suits few lines, all are.
     """
     sales = keep_sales(raw.select(*columns, *order_by))
     if "city" in columns:
         sales = fill_city(sales)
-    first = first_per_key(sales, "transaction_id", list(order_by))
+    first = first_per_key(sales, "transaction_id", list(order_by)) if read_once else first_per_id(sales, order_by)
     return narrow_quantity(first) if "quantity" in columns else first
 
 

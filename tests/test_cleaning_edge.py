@@ -193,3 +193,11 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     a = cleaning.clean_transactions(raw).table()
     b = cleaning.clean_transactions(raw.repartition(7, F.rand(3))).table()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_only_lines_with_repeated_ids_are_set_apart(spark):
+    ids = [f"T{k}" for k in range(1000)] + ["T1", "T7", "T7", None, None]
+    lines = spark.createDataFrame([(name, k) for k, name in enumerate(ids)], "transaction_id string, ingest_seq bigint")
+    single, repeated = cleaning.split_repeated(lines, "transaction_id")
+    assert sorted(r.transaction_id or "" for r in repeated.collect()) == ["", "", "T1", "T1", "T7", "T7", "T7"]
+    assert {r.ingest_seq for r in single.collect()} == set(range(1000)) - {1, 7}
