@@ -6,7 +6,8 @@ spaces are kept, a null is an empty field and an empty string is ``""``.
 Spark's reader would turn both back into null, so a quoted empty field is read
 as a marker character and mapped back to the empty string. Line breaks are
 written as ``\\n`` and ``\\r`` and backslashes doubled, so that every record is
-one line and large files can be read in parts.
+one line. Files are compressed with gzip, and a long table is split into several
+files that can be read side by side.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# How files are written: a gzipped file is read by one task, so it holds a bounded number of records.
+FILES = {"compression": "gzip", "maxRecordsPerFile": "500000"}
+
 # Stands for a quoted empty field while reading; a NUL never occurs in the text.
 _EMPTY_MARK = "\u0000"
 
@@ -51,7 +55,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.withColumns({name: _one_line(F.col(name)) for name in _text_columns(df)})
         .write.mode("overwrite")
-        .options(**_COMMON)
+        .options(**_COMMON, **FILES)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')

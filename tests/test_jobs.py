@@ -106,3 +106,11 @@ def test_report_job_fails_when_a_segment_is_missing(spark, scratch_dir):
     clean = cleaning.clean_transactions(edge_frame(spark)).table()
     with pytest.raises(Exception, match="segment has no rows"):
         run_sales_report(clean, scratch_dir)
+
+
+def test_written_csv_is_compressed(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "csv")
+    csv_io.write_csv(spark.range(2000).selectExpr("id", "'a longer text' AS text"), path)
+    files = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert spark.read.option("header", "true").csv(path).count() == 2000
