@@ -40,7 +40,7 @@ from tallyspark.operators.cleaning import (
     DELIVERY_ORDER,
     dedup_sales,
     enrich,
-    first_per_key,
+    first_per_id,
     split_returns,
     trim_bounds,
 )
@@ -110,7 +110,7 @@ class TransactionStreamTables:
     def _publish(self, df: DataFrame, name: str, version: int) -> DataFrame:
         """Write ``df`` to a new folder of table ``name`` and remove the oldest one written here beyond ``keep_versions``."""
         path = os.path.join(self.table_dir, name, f"version={version}.{uuid.uuid4().hex}")
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         written = self._written.setdefault(name, [])
         written.append(path)
         if len(written) > self.keep_versions:
@@ -120,8 +120,8 @@ class TransactionStreamTables:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch: write its returns and sales, then a new base or clean snapshot when due."""
-        split_returns(batch).write.mode("overwrite").parquet(_batch_path(self.table_dir, "returns", batch_id))
-        dedup_sales(batch, self.order_by).write.mode("overwrite").parquet(
+        split_returns(batch).write.mode("overwrite").option("compression", "zstd").parquet(_batch_path(self.table_dir, "returns", batch_id))
+        dedup_sales(batch, self.order_by, read_once=True).write.mode("overwrite").option("compression", "zstd").parquet(
             _batch_path(self.table_dir, "sales", batch_id)
         )
         covered = max(self._folders("base"), default=-1) + 1
@@ -154,7 +154,7 @@ class TransactionStreamTables:
     def _first_sales(self, last: int) -> DataFrame:
         """The first line per id of all batches up to number ``last``."""
         sales = self.sales_lines(last)
-        return first_per_key(sales, "transaction_id", list(self.order_by)) if self._sales_folders(last)[1] else sales
+        return first_per_id(sales, self.order_by) if self._sales_folders(last)[1] else sales
 
     def compact(self, last: int) -> DataFrame:
         """Write the first line per id of all batches up to ``last`` as the new base, unless it exists."""
@@ -209,8 +209,8 @@ class LandingStreamTables:
         """Parse one micro-batch of whole files and write its typed rows and rejected lines."""
         checked = landing.with_reasons(batch).persist()
         try:
-            landing.typed_rows(checked).write.mode("overwrite").parquet(_batch_path(self.table_dir, "typed", batch_id))
-            landing.quarantined(checked).write.mode("overwrite").parquet(
+            landing.typed_rows(checked).write.mode("overwrite").option("compression", "zstd").parquet(_batch_path(self.table_dir, "typed", batch_id))
+            landing.quarantined(checked).write.mode("overwrite").option("compression", "zstd").parquet(
                 _batch_path(self.table_dir, "quarantine", batch_id)
             )
         finally:
@@ -237,10 +237,16 @@ def start_landing_stream(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    bytes_per_batch: int | None = None,
 ) -> tuple[StreamingQuery, LandingStreamTables]:
-    """Start the feed ingest stream; each source file must hold whole export files."""
+    """Start the feed ingest stream; each source file must hold whole export files.
+
+    ``bytes_per_batch`` bounds a batch by the size of its
+    files instead of their number, so that many small files take few batches.
+    """
     tables = LandingStreamTables(spark, table_dir, line_schema)
-    stream = spark.readStream.schema(line_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    stream = spark.readStream.schema(line_schema).option(*limit).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(tables.write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(), tables

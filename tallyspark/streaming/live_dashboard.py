@@ -112,7 +112,7 @@ class LiveDashboard:
         tables.write_batch(batch, batch_id)
         arrived = spark.read.schema(tables._sales_schema()).parquet(_batch_path(tables.table_dir, "sales", batch_id))
         cells = to_cells(replaced_sales(arrived, tables.sales_lines(batch_id - 1)))
-        cells.write.mode("overwrite").parquet(_batch_path(tables.table_dir, "cells", batch_id))
+        cells.write.mode("overwrite").option("compression", "zstd").parquet(_batch_path(tables.table_dir, "cells", batch_id))
         covered = max(tables._folders("merged_cells"), default=-1) + 1
         if batch_id + 1 - covered >= max(tables.compact_after, covered) and batch_id not in tables._folders("merged_cells"):
             tables._publish(self.cells(batch_id), "merged_cells", batch_id)

@@ -75,6 +75,16 @@ def test_landing_stream_whole_files(spark, small_dir, scratch_dir):
     assert _same(tables.quarantine_table(), quarantine)
 
 
+def test_landing_batches_can_be_bounded_by_size(spark, small_dir, scratch_dir):
+    lines = landing_lines(spark, small_dir)
+    source, out = os.path.join(scratch_dir, "arrivals"), os.path.join(scratch_dir, "tables")
+    lines.repartition(4, "file_path").write.parquet(source)
+    query, tables = start_landing_stream(spark, source, lines.schema, out, os.path.join(scratch_dir, "checkpoint"), bytes_per_batch=2**25)
+    query.awaitTermination()
+    assert [name for name in os.listdir(os.path.join(out, "typed")) if name.startswith("batch_id")] == ["batch_id=0"]
+    assert _same(tables.typed_table(), landing.ingest(lines)[0])
+
+
 def test_base_follows_the_batches_and_old_snapshots_go(spark, scratch_dir):
     empty = raw_frame(spark, [])
     tables = TransactionStreamTables(spark, scratch_dir, empty.schema, compact_after=2)
