@@ -79,19 +79,24 @@ def first_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame
     return ranked.where(F.col("_first_rank") == 1).drop("_first_rank")
 
 
-def split_repeated(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """``df`` in two parts: rows whose ``key`` no other row has, and the rest; null keys are one key.
-
-    Only hashes of the keys are shuffled. Those that occur again are marked in
-    a bitmap of at most 16 MB, which every task gets. A key that shares its
-    mark with a repeated one lands in the second part, too. ``df`` is read
-    three times, so it should come from stored rows.
-    """
+def repeated_marks(df: DataFrame, key: str) -> DataFrame:
+    """A bitmap of at most 16 MB, in rows, that marks the hashes of keys which several rows of ``df`` have."""
     hashes = df.select(F.xxhash64(key).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     mark = F.pmod(F.col("_hash"), F.lit(_MARKS))
     marks = hashes.select(F.floor(mark / _MARKS_A_ROW).alias("_row"), (mark % _MARKS_A_ROW).alias("_mark"))
-    marks = marks.repartition("_row").groupBy("_row").agg(F.bitmap_construct_agg("_mark").alias("_marks"))
+    return marks.repartition("_row").groupBy("_row").agg(F.bitmap_construct_agg("_mark").alias("_marks"))
+
 
+def split_repeated(df: DataFrame, key: str, marks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose ``key`` no other row has, and the rest; null keys are one key.
+
+    Only hashes of the keys are shuffled. Those that occur again are marked in
+    a bitmap, which every task gets. A key that shares its mark with a repeated
+    one lands in the second part, too. ``df`` is read three times, so it should
+    come from stored rows. Pass stored ``repeated_marks`` if the parts are used
+    in separate jobs, which would each build them.
+    """
+    marks = repeated_marks(df, key) if marks is None else marks
     mark = F.pmod(F.xxhash64(key), F.lit(_MARKS))
     looked_up = df.join(F.broadcast(marks), F.floor(mark / _MARKS_A_ROW) == F.col("_row"), "left")
     byte = F.substring("_marks", F.floor(mark % _MARKS_A_ROW / 8).cast("int") + 1, F.lit(1))

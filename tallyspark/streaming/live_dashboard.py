@@ -24,8 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyspark.operators import panels
-from tallyspark.operators.cleaning import TRIM_PROBS, TrimBounds, enrich, first_per_key
-from tallyspark.operators.shaping import bounded_broadcast
+from tallyspark.operators.cleaning import TRIM_PROBS, TrimBounds, enrich, first_per_key, repeated_marks, split_repeated
 from tallyspark.plans.publish_job import publish_sums, published_tables
 from tallyspark.session import stage
 from tallyspark.streaming.incremental import TransactionStreamTables, _batch_path
@@ -40,17 +39,21 @@ _CELL_SCHEMA = (
 def replaced_sales(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """Sales that enter or leave the kept ones when ``arrived`` sales join ``earlier`` ones, with ``change`` 1 or -1.
 
-    Both hold sales with ``transaction_id`` and ``ingest_seq``, ``arrived`` one
-    per id. Missing ids are one group. A line delivered again changes nothing.
+    Both are stored sales with ``transaction_id`` and ``ingest_seq``. Missing ids
+    are one group. A line delivered again changes nothing. Only sales whose id
+    is repeated are compared, so the others are not shuffled.
     """
+    both = arrived.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+    single, repeated = split_repeated(both, "transaction_id", stage(repeated_marks(both, "transaction_id"), "repeated_ids"))
+    repeated = stage(repeated, "repeated_sales")
+    arrived, known = (stage(first_per_key(repeated.where(side).drop("new"), "transaction_id", ["ingest_seq"]), "first_sales") for side in ("new", "NOT new"))
     ids = arrived.select(F.col("transaction_id").alias("new_id"), F.col("ingest_seq").alias("new_seq"))
     same = F.col("transaction_id").eqNullSafe(F.col("new_id"))
-    known = first_per_key(earlier.join(bounded_broadcast(ids.select("new_id")), same, "left_semi"), "transaction_id", ["ingest_seq"])
-    known = stage(known, "kept_before")
     left = known.join(ids, same & (F.col("new_seq") < F.col("ingest_seq")), "left_semi").withColumn("change", F.lit(-1))
     blocking = known.select(F.col("transaction_id").alias("old_id"), F.col("ingest_seq").alias("old_seq"))
     stays = F.col("transaction_id").eqNullSafe(F.col("old_id")) & (F.col("old_seq") <= F.col("ingest_seq"))
-    return arrived.join(blocking, stays, "left_anti").withColumn("change", F.lit(1)).unionByName(left)
+    entered = single.where("new").drop("new").unionByName(arrived.join(blocking, stays, "left_anti"))
+    return entered.withColumn("change", F.lit(1)).unionByName(left)
 
 
 def to_cells(changes: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyspark.schema import CLEAN_COLUMNS, LOADED_RAW_SCHEMA, RAW_COLUMNS
 from tallyspark.sources import landing
 from tallyspark.sources.tables import landing_lines, raw_transactions
 from tallyspark.streaming.incremental import TransactionStreamTables, start_landing_stream, start_transaction_stream
-from tallyspark.streaming.live_dashboard import LiveDashboard, start_dashboard_stream
+from tallyspark.streaming.live_dashboard import LiveDashboard, replaced_sales, start_dashboard_stream
 
 
 def _same(a, b):
@@ -145,3 +145,13 @@ def test_live_dashboard_stream_survives_a_restart(spark, small_dir, scratch_dir)
     want = slices.kpi_all_slices(cleaning.clean_transactions(raw).clean)
     only_live, only_batch = diff_rows([tuple(r) for r in live.published()["dashboard_all_slices"].collect()], [tuple(r) for r in want.collect()])
     assert not only_live and not only_batch
+
+
+def test_replaced_sales_take_repeated_ids_on_both_sides(spark):
+    def sales(*pairs):
+        return spark.createDataFrame(pairs, "transaction_id string, ingest_seq bigint")
+
+    earlier = sales(("A", 5), ("A", 7), ("B", 2), (None, 9), ("C", 4))
+    arrived = sales(("A", 3), ("A", 6), ("B", 8), (None, 1), (None, 9), ("D", 10), ("D", 11))
+    changes = {tuple(row) for row in replaced_sales(arrived, earlier).collect()}
+    assert changes == {("A", 3, 1), ("A", 5, -1), (None, 1, 1), (None, 9, -1), ("D", 10, 1)}
