@@ -143,23 +143,25 @@ def raw_columns_for(columns: Sequence[str] | None) -> list[str]:
     return [c for c in RAW_COLUMNS if c in wanted]
 
 
+def filled_sales(raw: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER, columns: Sequence[str] = tuple(RAW_COLUMNS)) -> DataFrame:
+    """All sales lines with the city filled, repeated transaction ids included: ``columns``, then ``order_by``."""
+    sales = keep_sales(raw.select(*columns, *order_by))
+    return fill_city(sales) if "city" in columns else sales
+
+
 def dedup_sales(
     raw: DataFrame,
     order_by: Sequence[str] = DELIVERY_ORDER,
     columns: Sequence[str] = tuple(RAW_COLUMNS),
-    read_once: bool = False,
 ) -> DataFrame:
     """Sales before the trim: city filled, first line per transaction id kept.
 
     Columns: ``columns`` of the raw table (quantity as TINYINT) followed by
     the ``order_by`` columns. Passing only the columns a report needs keeps the
     scan and the dedup shuffle narrow. Lines whose id comes once, nearly all,
-    are not shuffled; with ``read_once``, which suits few lines, all are.
+    are not shuffled.
     """
-    sales = keep_sales(raw.select(*columns, *order_by))
-    if "city" in columns:
-        sales = fill_city(sales)
-    first = first_per_key(sales, "transaction_id", list(order_by)) if read_once else first_per_id(sales, order_by)
+    first = first_per_id(filled_sales(raw, order_by, columns), order_by)
     return narrow_quantity(first) if "quantity" in columns else first
 
 

@@ -12,8 +12,8 @@ each, which readers see once it is complete.
 Tables (under ``table_dir``):
 
 * ``returns``: every arriving return line, appended per batch.
-* ``sales``: each batch's sales, reduced to the first line per transaction
-  id within the batch.
+* ``sales``: each batch's sales as they came, city filled. Nothing is shuffled
+  for them; repeated ids are settled with those of other batches.
 * ``base``: the first line per id over all batches up to a number. A new base
   is written when as many batches came since as the last one covers, so the
   work stays in proportion to the arriving lines. ``dedup_table`` resolves the
@@ -38,9 +38,10 @@ from pyspark.sql.types import StructType
 
 from tallyspark.operators.cleaning import (
     DELIVERY_ORDER,
-    dedup_sales,
     enrich,
+    filled_sales,
     first_per_id,
+    narrow_quantity,
     split_returns,
     trim_bounds,
 )
@@ -99,7 +100,7 @@ class TransactionStreamTables:
 
     def _sales_schema(self) -> StructType:
         probe = self.spark.createDataFrame([], self.raw_schema)
-        return dedup_sales(probe, self.order_by).schema
+        return filled_sales(probe, self.order_by).schema
 
     def _returns_schema(self) -> StructType:
         return split_returns(self.spark.createDataFrame([], self.raw_schema)).schema
@@ -121,7 +122,7 @@ class TransactionStreamTables:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch: write its returns and sales, then a new base or clean snapshot when due."""
         split_returns(batch).write.mode("overwrite").option("compression", "zstd").parquet(_batch_path(self.table_dir, "returns", batch_id))
-        dedup_sales(batch, self.order_by, read_once=True).write.mode("overwrite").option("compression", "zstd").parquet(
+        filled_sales(batch, self.order_by).write.mode("overwrite").option("compression", "zstd").parquet(
             _batch_path(self.table_dir, "sales", batch_id)
         )
         covered = max(self._folders("base"), default=-1) + 1
@@ -135,7 +136,7 @@ class TransactionStreamTables:
 
     def dedup_table(self) -> DataFrame:
         """One sales row per transaction id: the first delivered across all batches."""
-        return self._first_sales(max(self._folders("sales"), default=-1))
+        return narrow_quantity(self._first_sales(max(self._folders("sales"), default=-1)))
 
     def _sales_folders(self, last: int) -> tuple[list[str], bool]:
         """Folders that together hold the first line per id up to batch ``last``, and whether ids may repeat in them."""
@@ -163,7 +164,7 @@ class TransactionStreamTables:
 
     def refresh_clean(self, last: int) -> DataFrame:
         """Write and return a clean snapshot of all batches up to ``last``."""
-        dedup = self.compact(last)
+        dedup = narrow_quantity(self.compact(last))
         clean = enrich(dedup.where(trim_bounds(dedup).keeps())).select(*CLEAN_COLUMNS)
         return self._publish(clean, "clean", last)
 
@@ -171,7 +172,7 @@ class TransactionStreamTables:
         """The clean table as of the newest sales batch (refreshed first if it is behind)."""
         last, snapshots = max(self._folders("sales"), default=-1), self._folders("clean")
         if last < 0:
-            return enrich(self._first_sales(last)).select(*CLEAN_COLUMNS)
+            return enrich(self.dedup_table()).select(*CLEAN_COLUMNS)
         if max(snapshots, default=-1) < last:
             return self.refresh_clean(last)
         return self.spark.read.parquet(snapshots[max(snapshots)])

@@ -147,6 +147,14 @@ def test_live_dashboard_stream_survives_a_restart(spark, small_dir, scratch_dir)
     assert not only_live and not only_batch
 
 
+def test_batches_keep_repeated_ids_until_they_are_read(spark, scratch_dir):
+    rows = [raw_row(2, "T1", "2023-01-02", 2000.0), raw_row(1, "T1", "2023-01-02", 1000.0), raw_row(3, "T2", "2023-01-02", 3000.0)]
+    tables = TransactionStreamTables(spark, scratch_dir, raw_frame(spark, []).schema)
+    tables.write_batch(raw_frame(spark, rows), 0)
+    assert tables.sales_lines(0).count() == 3
+    assert sorted(row.ingest_seq for row in tables.dedup_table().collect()) == [1, 3]
+
+
 def test_replaced_sales_take_repeated_ids_on_both_sides(spark):
     def sales(*pairs):
         return spark.createDataFrame(pairs, "transaction_id string, ingest_seq bigint")
