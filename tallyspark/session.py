@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +61,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "tallyspark", job, uuid.uuid4().hex)
 
 
+@contextmanager
+def small_reads(spark: SparkSession, size: str = "16m") -> Iterator[None]:
+    """Jobs that run inside this block read at most ``size`` of files in a task, or one file that can't be split.
+
+    For steps that keep much more in memory than they read, such as one entry
+    for each value of a compressed file.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 

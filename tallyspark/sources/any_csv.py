@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.text import iso_date
-from tallyspark.session import stage
+from tallyspark.session import small_reads, stage
 from tallyspark.sources.landing import infer_types, is_missing
 
 
@@ -56,7 +56,8 @@ def load_csv(spark: SparkSession, path: str, out_path: str, one_line_records: bo
     Missing values become null. Returns one row per column, as ``profile_columns``.
     """
     rows = read_text_columns(spark, path, one_line_records)
-    profile = stage(profile_columns(rows), "csv_profile")
+    with small_reads(spark):  # a task holds each different value that it reads
+        profile = stage(profile_columns(rows), "csv_profile")
     kinds = {row.position: row.inferred_type for row in profile.select("position", "inferred_type").collect()}  # one row per column
     typed = [F.when(~is_missing(_named(name)), _named(name)).cast(kinds[k + 1]).alias(name) for k, name in enumerate(rows.columns)]
     rows.select(typed).write.mode("overwrite").parquet(out_path)

@@ -7,6 +7,8 @@ import subprocess
 import sys
 import tempfile
 
+from tallyspark.session import small_reads
+
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 SCRIPT = """
@@ -34,3 +36,16 @@ def test_local_session_without_checkpoint_setting():
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert "ok" in done.stdout
+
+
+def test_small_reads_bound_what_a_task_reads(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "files")
+    spark.range(0, 64, 1, 64).write.parquet(path)
+
+    def tasks():
+        return spark.read.parquet(path).rdd.getNumPartitions()
+
+    before = tasks()
+    with small_reads(spark, "1k"):
+        assert tasks() == 64 > before
+    assert tasks() == before
