@@ -36,8 +36,10 @@ def run_feed_merge(raw: DataFrame, export_lines: DataFrame, catalog: DataFrame,
     landed = run_landing_ingest(export_lines, os.path.join(out_dir, "ingest")).typed
     first = raw.select(*RAW_COLUMNS, "ingest_seq").withColumn("feed_position", F.lit(0))
     second = landed.select(*RAW_COLUMNS, *FILE_ORDER).withColumn("feed_position", F.lit(1))
-    merged = one_spelling(first.unionByName(second, allowMissingColumns=True), catalog)
+    merged = first.unionByName(second, allowMissingColumns=True)
     feed = F.element_at(F.lit(list(FEEDS)), F.col("feed_position") + 1).alias("feed")
-    write_table(merged.where(F.col("revenue") < 0).select(*RAW_COLUMNS, feed), os.path.join(out_dir, "returns"))
-    clean = clean_transactions(merged, MERGED_ORDER).clean
+    returns = one_spelling(merged.where(F.col("revenue") < 0), catalog)
+    write_table(returns.select(*RAW_COLUMNS, feed), os.path.join(out_dir, "returns"))
+    # No cleaning rule looks at the category, so only lines that stay are respelled.
+    clean = one_spelling(clean_transactions(merged, MERGED_ORDER).clean, catalog)
     return write_table(clean.select(*CLEAN_COLUMNS, feed), os.path.join(out_dir, "clean"))
