@@ -104,9 +104,12 @@ def split_repeated(df: DataFrame, key: str, marks: DataFrame | None = None) -> t
     return looked_up.where(~marked).select(*df.columns), looked_up.where(marked).select(*df.columns)
 
 
-def first_per_id(sales: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
-    """The first of the stored ``sales`` per transaction id; only those whose id is repeated are shuffled."""
-    single, repeated = split_repeated(sales, "transaction_id")
+def first_per_id(sales: DataFrame, order_by: Sequence[str] = DELIVERY_ORDER, marks: DataFrame | None = None) -> DataFrame:
+    """The first of the stored ``sales`` per transaction id; only those whose id is repeated are shuffled.
+
+    ``marks`` are the stored ``repeated_marks`` of the ids, of ``sales`` or of more lines.
+    """
+    single, repeated = split_repeated(sales, "transaction_id", marks)
     return single.union(first_per_key(repeated, "transaction_id", list(order_by)))
 
 
@@ -153,15 +156,16 @@ def dedup_sales(
     raw: DataFrame,
     order_by: Sequence[str] = DELIVERY_ORDER,
     columns: Sequence[str] = tuple(RAW_COLUMNS),
+    marks: DataFrame | None = None,
 ) -> DataFrame:
     """Sales before the trim: city filled, first line per transaction id kept.
 
     Columns: ``columns`` of the raw table (quantity as TINYINT) followed by
     the ``order_by`` columns. Passing only the columns a report needs keeps the
     scan and the dedup shuffle narrow. Lines whose id comes once, nearly all,
-    are not shuffled.
+    are not shuffled. ``marks`` are stored ``repeated_marks`` of the raw ids.
     """
-    first = first_per_id(filled_sales(raw, order_by, columns), order_by)
+    first = first_per_id(filled_sales(raw, order_by, columns), order_by, marks)
     return narrow_quantity(first) if "quantity" in columns else first
 
 

@@ -4,12 +4,17 @@ Outputs under ``out_dir`` (Parquet folders, each replaced on a rerun):
 
 * ``profile/shape``, ``profile/duplicates``, ``profile/nulls``, ``profile/negatives``
 * ``returns``, written before any repair
+* ``stage/repeated_ids``, marks for the transaction ids that several lines have
 * ``stage/dedup``, the deduplicated sales before the trim
 * ``clean``, the nineteen-column clean table
 * ``report/outliers``, ``report/summary``
 * ``filter_options``, the choices of the dashboard's filters. They are the same
   for every choice, and only here is the order of delivery known that sorts them
 
+Lines with a repeated id are few, and only they can repeat an earlier line or
+be dropped for one. They are marked once, so that counting duplicates and
+keeping the first sale per id shuffle no other lines.
+
 The deduplicated sales are written once; the percentile bounds (which read
 only the revenue column) and the clean table are computed from that stage
 table, so the dedup shuffle runs once per job.
@@ -36,11 +41,14 @@ from tallyspark.operators.cleaning import (
     TrimBounds,
     dedup_sales,
     enrich,
+    repeated_marks,
+    split_repeated,
     split_returns,
     trim_bounds,
 )
 from tallyspark.operators.synth import SEED, generate_transactions
 from tallyspark.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
+from tallyspark.session import small_reads
 from tallyspark.sources.csv_io import read_csv, write_csv
 from tallyspark.sources.raw_csv import LINE_ORDER, read_csv_export, read_raw_csv
 
@@ -89,9 +97,13 @@ def run_cleaning(
     def path(*parts: str) -> str:
         return os.path.join(out_dir, *parts)
 
+    with small_reads(raw.sparkSession):  # a task holds each different id that it reads
+        marks = write_table(repeated_marks(raw, "transaction_id"), path("stage", "repeated_ids"))
+
     def write_profiles() -> None:
         tables = {os.path.join("profile", name): table for name, table in profiling.raw_profile(raw).items()}
-        tables[os.path.join("profile", "duplicates")] = profiling.duplicate_count(raw, list(raw_columns))
+        lines = split_repeated(raw, "transaction_id", marks)[1] if "transaction_id" in raw_columns else raw
+        tables[os.path.join("profile", "duplicates")] = profiling.duplicate_count(lines, list(raw_columns))
         write_tables(tables, out_dir)
 
     # The profiles only read the raw lines, so their jobs run alongside the
@@ -99,7 +111,7 @@ def run_cleaning(
     with ThreadPoolExecutor(max_workers=1) as pool:
         profiles = pool.submit(write_profiles)
         returns = write_table(split_returns(raw), path("returns"))
-        dedup = write_table(dedup_sales(raw, order_by), path("stage", "dedup"))
+        dedup = write_table(dedup_sales(raw, order_by, marks=marks), path("stage", "dedup"))
         bounds = trim_bounds(dedup)
         clean = write_table(enrich(dedup.where(bounds.keeps())).select(*CLEAN_COLUMNS), path("clean"))
         clean_rows = clean.count()

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from fixtures import edge_frame, raw_frame, raw_row
-from tallyspark.operators import cleaning
+from tallyspark.operators import cleaning, profiling
 from tallyspark.plans.cleaning_job import run_cleaning
 from tallyspark.plans.dashboard_job import run_dashboard
 from tallyspark.plans.landing_job import run_landing_cleaning
@@ -33,6 +33,23 @@ def test_cleaning_job_outputs_and_rerun(spark, small_dir, scratch_dir):
     assert second.returns.count() == cleaning.split_returns(raw).count()
 
 
+def test_duplicates_are_sought_only_among_repeated_ids(spark, scratch_dir, monkeypatch):
+    rows = [raw_row(k, f"T{k}", "2023-01-02", 1000.0) for k in range(50)]
+    rows += [raw_row(60, "T1", "2023-01-02", 1000.0), raw_row(61, "T2", "2023-01-03", 7000.0), raw_row(62, "T3", "2023-01-02", -1000.0)]
+    rows += [raw_row(63 + k, None, "2023-01-04", 5000.0) for k in range(3)]
+    compared, count = [], profiling.duplicate_count
+
+    def counted(lines, cols):
+        compared.append(lines.count())
+        return count(lines, cols)
+
+    monkeypatch.setattr(profiling, "duplicate_count", counted)
+    run = run_cleaning(raw_frame(spark, rows), scratch_dir)
+    assert compared == [9]  # two lines each of T1, T2 and T3, and three without an id
+    assert run.table("profile/duplicates").first().duplicate_rows == 3
+    assert {r.transaction_id: r.ingest_seq for r in run.table("stage/dedup").collect()} == {None: 63} | {f"T{k}": k for k in range(50)}
+
+
 def test_report_and_dashboard_jobs(spark, small_dir, scratch_dir):
     clean = cleaning.clean_transactions(raw_transactions(spark, small_dir)).table()
     insights = run_sales_report(clean, os.path.join(scratch_dir, "report"))
